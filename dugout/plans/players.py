@@ -40,5 +40,5 @@ def player_dim(pitch_feed: DataFrame, people_docs: DataFrame, as_of: dt.date) ->
         completed_years(F.col("birth_date"), as_of).alias("age"),
         "height", "weight", "position_code",
         F.when(F.col("player_id").isNotNull(), F.coalesce("draft_year", F.lit(0))).alias("draft_year"),
-        "mlb_debut_date",
+        "mlb_debut_date", F.col("primary_position").alias("primary_position_abbr"),
     )
