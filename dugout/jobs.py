@@ -14,8 +14,8 @@ from dugout.plans import analytics, boxscores, context, facts, gamelogs, pitches
 from dugout.plans.warehouse import Warehouse
 
 
-def _wh(spark: SparkSession, root: str) -> Warehouse:
-    return Warehouse(spark, root)
+def _wh(spark: SparkSession, root: str, materialize_shared: bool = False) -> Warehouse:
+    return Warehouse(spark, root, materialize_shared=materialize_shared)
 
 
 def _cast(df: DataFrame, spec: str) -> DataFrame:
@@ -29,7 +29,7 @@ def _cast(df: DataFrame, spec: str) -> DataFrame:
 
 # ------------------------------------------------------------------ pitches
 
-def statcast_staging(spark: SparkSession, root: str) -> DataFrame:
+def statcast_staging_load(spark: SparkSession, root: str) -> DataFrame:
     """Staged pitches: one row per game, PA and pitch."""
     return _cast(_wh(spark, root).staged_pitches,
                  "game_pk bigint, game_counter bigint, pitch_number int, game_date date, pitcher bigint, "
@@ -404,3 +404,291 @@ def probable_pitchers(spark: SparkSession, root: str) -> DataFrame:
 def coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
     return _cast(schedule.coverage_gaps(_wh(spark, root).dim_game),
                  "season int, month int, league_level string")
+
+
+def schedule_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Schedule dimension: major-league games of types R, F, D, L and W."""
+    return schedule_dim(spark, root)
+
+
+# ------------------------------------------------------------ teams, minors
+
+def team_ingest(spark: SparkSession, root: str) -> DataFrame:
+    from dugout.plans.minors import team_dim
+    return _cast(team_dim(_wh(spark, root).landed("team_docs")),
+                 "team_id int, team_name string, abbreviation string, league string, division_id int, "
+                 "venue_id int, venue_name string, location_name string")
+
+
+def milb_team_orgs(spark: SparkSession, root: str) -> DataFrame:
+    return _cast(_wh(spark, root).affiliates,
+                 "season int, team_id int, team_name string, sport_id int, level string, "
+                 "parent_org_id int, parent_org_name string")
+
+
+def milb_batting_logs(spark: SparkSession, root: str) -> DataFrame:
+    """Typed minor-league batting logs of final games with level and parent org."""
+    return _cast(_wh(spark, root).milb_batting,
+                 "game_pk bigint, player_id bigint, team_id int, game_date date, season int, sport_id int, "
+                 "level string, parent_org_id int, at_bats int, hits int, doubles int, triples int, "
+                 "home_runs int, walks int, strikeouts int, stolen_bases int")
+
+
+def milb_pitching_logs(spark: SparkSession, root: str) -> DataFrame:
+    return _cast(_wh(spark, root).milb_pitching,
+                 "game_pk bigint, player_id bigint, team_id int, game_date date, season int, level string, "
+                 "parent_org_id int, innings_pitched double, hits int, runs int, earned_runs int, walks int, "
+                 "strikeouts int, home_runs int, batters_faced int, pitches int, started boolean, "
+                 "complete_game boolean, shutout boolean, finished boolean")
+
+
+def player_game_milb(spark: SparkSession, root: str) -> DataFrame:
+    from dugout.plans.minors import PLAYER_GAME_MILB_COLUMNS
+    return _cast(_wh(spark, root).player_game_milb, PLAYER_GAME_MILB_COLUMNS)
+
+
+# ---------------------------------------------------------------- prospects
+
+def prospect_ingest(spark: SparkSession, root: str) -> DataFrame:
+    from dugout.plans.prospects import PROSPECT_COLUMNS
+    return _cast(_wh(spark, root).prospects, PROSPECT_COLUMNS)
+
+
+def prospect_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    from dugout.plans.prospects import prospect_snapshot as snapshot
+    wh = _wh(spark, root)
+    return _cast(snapshot(wh.prospects, wh.milb_batting, wh.milb_pitching),
+                 "player_id bigint, season int, full_name string, level string, parent_org_id int, "
+                 "age int, games int")
+
+
+def prospect_transitions(spark: SparkSession, root: str) -> DataFrame:
+    from dugout.plans.prospects import prospect_transitions as transitions
+    return _cast(transitions(_wh(spark, root).prospects),
+                 "player_id bigint, event_date date, from_level string, to_level string, "
+                 "from_sport_id int, to_sport_id int, transition_type string")
+
+
+def id_crosswalk(spark: SparkSession, root: str) -> DataFrame:
+    return _cast(_wh(spark, root).crosswalk, "external_id string, player_id bigint")
+
+
+def rankings_ingest(spark: SparkSession, root: str) -> DataFrame:
+    return _cast(_wh(spark, root).rankings,
+                 "player_id bigint, season int, source string, overall_rank int, org_rank int, "
+                 "future_value int, eta int, risk string, position string, current_level string")
+
+
+def org_depth(spark: SparkSession, root: str) -> DataFrame:
+    from dugout.plans.prospects import org_depth as depth
+    wh = _wh(spark, root)
+    return _cast(depth(wh.player_game_milb, wh.rankings),
+                 "parent_org_id int, season int, month_start date, level string, players bigint, "
+                 "batters bigint, pitchers bigint, games bigint, avg double, bb_rate double, k_rate double, "
+                 "home_runs bigint, stolen_bases bigint, era double, ranked_at_level bigint, "
+                 "ranked_in_org bigint, avg_future_value double")
+
+
+def active_rosters(spark: SparkSession, root: str) -> DataFrame:
+    return _cast(_wh(spark, root).active_rosters,
+                 "player_id bigint, roster_type string, season int, full_name string, org_id int, "
+                 "team_id int, position string, status_code string, jersey_number string")
+
+
+# -------------------------------------------------------------- CSV loads
+
+def fielding_ingest(spark: SparkSession, root: str) -> DataFrame:
+    from dugout.plans.csvfiles import fielding_oaa
+    return _cast(fielding_oaa(_wh(spark, root).landed("landed_csv_lines")),
+                 "player_id bigint, season int, position string, team_name string, "
+                 "outs_above_average int, fielding_runs_prevented int, oaa_infront int, "
+                 "oaa_lateral_3b int, oaa_lateral_1b int, oaa_behind int, oaa_vs_rhh int, oaa_vs_lhh int, "
+                 "actual_success_rate double, expected_success_rate double, success_rate_diff double")
+
+
+def sprint_speed_load(spark: SparkSession, root: str) -> DataFrame:
+    from dugout.plans.csvfiles import sprint_speed
+    return _cast(sprint_speed(_wh(spark, root).landed("landed_csv_lines")),
+                 "season int, player_id bigint, team_id int, position string, age int, "
+                 "competitive_runs int, bolts int, hp_to_1b double, sprint_speed double")
+
+
+# ------------------------------------------------------------- transactions
+
+def transactions_ingest(spark: SparkSession, root: str) -> DataFrame:
+    from dugout.plans.transactions import TRANSACTION_COLUMNS
+    return _cast(_wh(spark, root).transactions, TRANSACTION_COLUMNS)
+
+
+def status_timeline(spark: SparkSession, root: str) -> DataFrame:
+    return _cast(_wh(spark, root).status_timeline,
+                 "player_id bigint, status_start_date date, status_type string, team_id int, "
+                 "transaction_id bigint, status_end_date date, duration_days int, season int")
+
+
+# ------------------------------------------------------------------ rosters
+#
+# The roster is built for the season of the warehouse's as-of date; its
+# off-season moves and the next season's active-roster snapshot are overlaid.
+
+def _roster_season(wh: Warehouse) -> int:
+    return wh.as_of.year
+
+
+def _universe(wh: Warehouse) -> DataFrame:
+    from dugout.plans.roster import roster_universe as universe
+    return universe(wh.player_game_mlb, wh.player_game_milb, wh.players, wh.milb_batting,
+                    wh.milb_pitching, _roster_season(wh))
+
+
+def roster_universe(spark: SparkSession, root: str) -> DataFrame:
+    return _cast(_universe(_wh(spark, root, True)),
+                 "player_id bigint, name string, last_game_pk bigint, last_game_date date, team_id int, "
+                 "level string")
+
+
+def roster_positions(spark: SparkSession, root: str) -> DataFrame:
+    from dugout.plans.roster import roster_positions as positions
+    wh = _wh(spark, root, True)
+    return _cast(positions(wh.lineups, wh.milb_batting),
+                 "player_id bigint, primary_position string, secondary_positions array<string>")
+
+
+def pitcher_roles(spark: SparkSession, root: str) -> DataFrame:
+    from dugout.plans.roster import pitcher_roles as roles
+    wh = _wh(spark, root, True)
+    return _cast(roles(wh.player_game_mlb, wh.player_game_milb, _roster_season(wh)),
+                 "player_id bigint, appearances bigint, starts bigint, role string")
+
+
+def current_status(spark: SparkSession, root: str) -> DataFrame:
+    from dugout.plans.roster import current_status as status
+    wh = _wh(spark, root, True)
+    return _cast(status(_universe(wh), wh.status_timeline, _roster_season(wh)),
+                 "player_id bigint, status string, status_date date")
+
+
+def _base_roster(wh: Warehouse) -> DataFrame:
+    from dugout.plans import roster
+    season = _roster_season(wh)
+    universe = _universe(wh)
+    return roster.base_roster(
+        universe, roster.roster_positions(wh.lineups, wh.milb_batting),
+        roster.pitcher_roles(wh.player_game_mlb, wh.player_game_milb, season),
+        roster.current_status(universe, wh.status_timeline, season), wh.players)
+
+
+def replay_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """The base-season roster after its off-season moves."""
+    from dugout.plans import roster
+    wh = _wh(spark, root, True)
+    out = roster.replay_transactions(_base_roster(wh), wh.transactions, wh.players, _roster_season(wh))
+    return out.select(*roster.ROSTER_COLUMNS)
+
+
+def overlay_roster_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """The replayed roster with the next season's active-roster snapshot laid over it."""
+    from dugout.plans import roster
+    wh = _wh(spark, root, True)
+    season = _roster_season(wh)
+    r = roster.replay_transactions(_base_roster(wh), wh.transactions, wh.players, season)
+    return roster.overlay_roster_snapshot(r, wh.active_rosters, season + 1, wh.as_of).select(
+        *roster.ROSTER_COLUMNS)
+
+
+def roster_build(spark: SparkSession, root: str) -> DataFrame:
+    """Current roster: one row per player of orgs 108..158."""
+    from dugout.plans import roster
+    wh = _wh(spark, root, True)
+    season = _roster_season(wh)
+    return roster.dim_roster(_base_roster(wh), wh.transactions, wh.players, wh.player_game_mlb,
+                             wh.active_rosters, season, wh.as_of)
+
+
+# ----------------------------------------------------------------- quality
+
+def statcast_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    from dugout.plans import quality
+    return _cast(quality.statcast_quality_report(_wh(spark, root).pitch_feed),
+                 "check string, violations bigint, share double")
+
+
+def boxscore_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    from dugout.plans import quality
+    wh = _wh(spark, root)
+    return _cast(quality.boxscore_quality_report(wh.raw_batting, wh.raw_pitching),
+                 "check string, column string, violations bigint")
+
+
+def numeric_text_violations(spark: SparkSession, root: str) -> DataFrame:
+    from dugout.plans import quality
+    wh = _wh(spark, root)
+    return _cast(quality.numeric_text_violations(wh.raw_batting, wh.raw_pitching),
+                 "column string, value string, game_pk bigint, player_id bigint, total bigint")
+
+
+def orphan_keys(spark: SparkSession, root: str) -> DataFrame:
+    from dugout.plans import quality
+    wh = _wh(spark, root)
+    return quality.orphan_keys(wh.fact_pa, wh.fact_pitch, wh.staged_pitches, wh.batting_lines,
+                               wh.dim_game, wh.players)
+
+
+# ---------------------------------------------------------------- backfill
+
+def run_value_backfill(spark: SparkSession, root: str) -> DataFrame:
+    from dugout.plans.backfill import run_value_backfill as backfill
+    return _cast(backfill(_wh(spark, root).pitch_feed),
+                 "game_pk bigint, at_bat_number int, pitch_number int, delta_run_exp double, "
+                 "woba_value double, woba_denom int")
+
+
+# -------------------------------------------------------------------- live
+
+def _live_root(spark: SparkSession, root: str) -> str:
+    from dugout.sources.landed import landed_path
+    from dugout.streaming import live
+    return live.run_live_ingest(spark, landed_path(root, "live_snapshots"))
+
+
+def live_feed_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Staged live pitches from the streamed snapshot events."""
+    from dugout.streaming import live
+    events = live.read_events(spark, _live_root(spark, root), "pitch_events")
+    return _cast(live.live_pitches(events),
+                 "game_pk bigint, at_bat_index int, pitch_number int, game_date date, inning int, "
+                 "half_inning string, batter_id bigint, pitcher_id bigint, call_code string, "
+                 "pitch_type string, start_speed double, zone int, is_whiff boolean, is_foul boolean, "
+                 "is_in_play boolean, is_swing boolean, is_called_strike boolean, launch_speed double, "
+                 "launch_angle double, event_type string")
+
+
+def live_batted_balls(spark: SparkSession, root: str) -> DataFrame:
+    from dugout.streaming import live
+    events = live.read_events(spark, _live_root(spark, root), "batted_events")
+    return _cast(live.live_batted_balls(events),
+                 "game_pk bigint, at_bat_index int, batter_id bigint, batting_team_id int, "
+                 "launch_speed double, launch_angle double, total_distance double, event_type string")
+
+
+def live_game_state(spark: SparkSession, root: str) -> DataFrame:
+    from dugout.streaming import live
+    headers = live.read_events(spark, _live_root(spark, root), "headers")
+    return _cast(live.live_game_state(headers),
+                 "game_pk bigint, home_team_id int, away_team_id int, status string, "
+                 "last_ingested_at timestamp, is_active boolean")
+
+
+# ------------------------------------------------------------------- build
+
+def warehouse_build(spark: SparkSession, root: str) -> DataFrame:
+    """Build every warehouse table into a new folder under the shared
+    checkpoint folder; the result lists each table with its stored row count."""
+    import uuid
+
+    from dugout.plans.build import build_warehouse, table_counts
+    from dugout.session import scratch_path
+    wh = _wh(spark, root)
+    out = scratch_path(spark, f"warehouse-{uuid.uuid4().hex[:12]}")
+    written = build_warehouse(wh, out)
+    return _cast(table_counts(wh, written), "layer string, table string, rows bigint")

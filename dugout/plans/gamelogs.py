@@ -46,8 +46,9 @@ def player_game_mlb(mlb_batting: DataFrame, mlb_pitching: DataFrame, games: Data
     """One log per player, game and role for games of types other than E and S.
 
     Batter lines are summed across teams (highest team id kept) with AVG, OBP
-    (without sacrifice flies) and SLG to 3 places; pitcher lines keep one row
-    per line with ERA and WHIP to 2 places.  Extra columns (runs, RBI, HBP, SB,
+    (without sacrifice flies) and SLG to 3 places; pitcher lines are one per
+    line, and a pitcher listed for both teams of a game is summed the same way,
+    with ERA and WHIP to 2 places.  Extra columns (runs, RBI, HBP, SB,
     SF, earned runs...) feed rolling form and streaks."""
     g = games.where(not_type(EXHIBITION, SPRING)).select("game_pk", "game_date", "season")
     b = mlb_batting.join(g, "game_pk").groupBy("player_id", "game_pk", "game_date", "season").agg(
@@ -66,18 +67,17 @@ def player_game_mlb(mlb_batting: DataFrame, mlb_pitching: DataFrame, games: Data
                              F.col("ab") + F.col("walks") + F.col("hbp")), 3),
         "slg": F.round(ratio(tb, "ab"), 3),
     })
-    p = mlb_pitching.join(g, "game_pk").select(
-        "player_id", "game_pk", "game_date", "season", "team_id", F.lit("pitcher").alias("role"),
-        F.col("hits").cast("bigint").alias("hits"),
-        F.col("home_runs").cast("bigint").alias("home_runs"),
-        F.col("walks").cast("bigint").alias("walks"),
-        F.col("strikeouts").cast("bigint").alias("strikeouts"),
-        "innings_pitched",
-        F.col("earned_runs").cast("bigint").alias("earned_runs"),
-        F.round(ratio(9 * F.col("earned_runs"), "innings_pitched"), 2).alias("era"),
-        F.round(ratio(F.col("hits") + F.col("walks"), "innings_pitched"), 2).alias("whip"),
-        "started",
-    )
+    p = mlb_pitching.join(g, "game_pk").groupBy("player_id", "game_pk", "game_date", "season").agg(
+        F.max("team_id").alias("team_id"),
+        *[F.sum(c).cast("bigint").alias(c) for c in ("hits", "home_runs", "walks", "strikeouts",
+                                                     "earned_runs")],
+        F.sum("innings_pitched").alias("innings_pitched"),
+        F.bool_or("started").alias("started"))
+    p = p.withColumns({
+        "role": F.lit("pitcher"),
+        "era": F.round(ratio(9 * F.col("earned_runs"), "innings_pitched"), 2),
+        "whip": F.round(ratio(F.col("hits") + F.col("walks"), "innings_pitched"), 2),
+    })
     return b.unionByName(p, allowMissingColumns=True)
 
 
@@ -94,7 +94,6 @@ def rolling_form(player_games: DataFrame, sizes=(15, 30)) -> DataFrame:
     bat_sums = ["ab", "hits", "doubles", "triples", "home_runs", "runs", "rbi", "walks",
                 "strikeouts", "hbp", "sb", "sf"]
     pit_sums = ["innings_pitched", "hits", "earned_runs", "walks", "strikeouts", "home_runs"]
-    frames = []
     base = player_games.select("player_id", "game_pk", "role", "game_date", *set(bat_sums + pit_sums))
     cols = {}
     for n in sizes:
@@ -103,37 +102,41 @@ def rolling_form(player_games: DataFrame, sizes=(15, 30)) -> DataFrame:
             cols[f"{c}_{n}"] = F.sum(c).over(w)
         cols[f"games_{n}"] = F.count(F.lit(1)).over(w)
     wide = base.select("player_id", "game_pk", "role", "game_date", *[v.alias(k) for k, v in cols.items()])
-    for n in sizes:
-        s = {c: F.col(f"{c}_{n}") for c in set(bat_sums + pit_sums)}
-        is_bat = F.col("role") == "batter"
-        tb = (s["hits"] - s["doubles"] - s["triples"] - s["home_runs"]) + 2 * s["doubles"] \
-            + 3 * s["triples"] + 4 * s["home_runs"]
-        avg = ratio(s["hits"], s["ab"])
-        obp = ratio(s["hits"] + s["walks"] + s["hbp"], s["ab"] + s["walks"] + s["hbp"])
-        ip = s["innings_pitched"]
-        frames.append(wide.select(
-            "player_id", "game_pk", "role", F.lit(n).alias("window"), "game_date",
-            F.col(f"games_{n}").cast("int").alias("games_in_window"),
-            F.when(is_bat, s["ab"]).alias("ab"),
-            s["hits"].cast("bigint").alias("hits"),
-            s["home_runs"].cast("bigint").alias("home_runs"),
-            s["walks"].cast("bigint").alias("walks"),
-            s["strikeouts"].cast("bigint").alias("strikeouts"),
-            F.when(is_bat, F.round(avg, 3)).alias("avg"),
-            F.when(is_bat, F.round(obp, 3)).alias("obp"),
-            F.when(is_bat, F.round(ratio(tb, s["ab"]), 3)).alias("slg"),
-            F.when(is_bat, F.round(avg + obp, 3)).alias("ops"),
-            F.when(~is_bat, ip).alias("ip"),
-            F.when(~is_bat, s["earned_runs"]).cast("bigint").alias("earned_runs"),
-            F.when(~is_bat, F.round(ratio(9 * s["earned_runs"], ip), 2)).alias("era"),
-            F.when(~is_bat, F.round(ratio(s["hits"] + s["walks"], ip), 2)).alias("whip"),
-            F.when(~is_bat, F.round(ratio(9 * s["strikeouts"], ip), 2)).alias("k9"),
-            F.when(~is_bat, F.round(ratio(9 * s["walks"], ip), 2)).alias("bb9"),
-        ))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    wide = wide.withColumn("window", F.explode(F.array(*[F.lit(n) for n in sizes])))
+
+    def pick(name: str) -> Column:
+        expr = None
+        for n in sizes:
+            expr = (F.when(F.col("window") == n, F.col(f"{name}_{n}")) if expr is None
+                    else expr.when(F.col("window") == n, F.col(f"{name}_{n}")))
+        return expr
+
+    s = {c: pick(c) for c in set(bat_sums + pit_sums)}
+    is_bat = F.col("role") == "batter"
+    tb = (s["hits"] - s["doubles"] - s["triples"] - s["home_runs"]) + 2 * s["doubles"] \
+        + 3 * s["triples"] + 4 * s["home_runs"]
+    avg = ratio(s["hits"], s["ab"])
+    obp = ratio(s["hits"] + s["walks"] + s["hbp"], s["ab"] + s["walks"] + s["hbp"])
+    ip = s["innings_pitched"]
+    return wide.select(
+        "player_id", "game_pk", "role", F.col("window").cast("int").alias("window"), "game_date",
+        pick("games").cast("int").alias("games_in_window"),
+        F.when(is_bat, s["ab"]).alias("ab"),
+        s["hits"].cast("bigint").alias("hits"),
+        s["home_runs"].cast("bigint").alias("home_runs"),
+        s["walks"].cast("bigint").alias("walks"),
+        s["strikeouts"].cast("bigint").alias("strikeouts"),
+        F.when(is_bat, F.round(avg, 3)).alias("avg"),
+        F.when(is_bat, F.round(obp, 3)).alias("obp"),
+        F.when(is_bat, F.round(ratio(tb, s["ab"]), 3)).alias("slg"),
+        F.when(is_bat, F.round(avg + obp, 3)).alias("ops"),
+        F.when(~is_bat, ip).alias("ip"),
+        F.when(~is_bat, s["earned_runs"]).cast("bigint").alias("earned_runs"),
+        F.when(~is_bat, F.round(ratio(9 * s["earned_runs"], ip), 2)).alias("era"),
+        F.when(~is_bat, F.round(ratio(s["hits"] + s["walks"], ip), 2)).alias("whip"),
+        F.when(~is_bat, F.round(ratio(9 * s["strikeouts"], ip), 2)).alias("k9"),
+        F.when(~is_bat, F.round(ratio(9 * s["walks"], ip), 2)).alias("bb9"),
+    )
 
 
 STREAK_COLUMNS = ["player_id", "game_pk", "role", "season", "games_to_date", "z_avg", "z_obp",

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from dugout.functions.numeric import bool_flag, lenient_double, lenient_int, strip_placeholders
 from dugout.operators.dedup import dedup_by_key
-from dugout.plans.boxscores import first_boxscores
 from dugout.plans.schedule import LEVEL_BY_SPORT_ID, level_of, milb_final_games
-from dugout.sources.documents import boxscore_players, team_rows
+from dugout.sources.documents import team_rows
 
 # League ids of the two major leagues and their short names.
 LEAGUE_NAMES = {103: "AL", 104: "NL"}
@@ -35,17 +34,22 @@ def team_dim(team_docs: DataFrame) -> DataFrame:
                     "venue_id", "venue_name", "location_name")
 
 
-def _milb_players(boxscore_docs: DataFrame, schedule_docs: DataFrame, team_docs: DataFrame):
+def _milb_players(box_players: DataFrame, schedule_docs: DataFrame, affiliates: DataFrame):
+    """Boxscore player entries of final minor-league games with level and parent org."""
     games = milb_final_games(schedule_docs)
-    players = boxscore_players(first_boxscores(boxscore_docs)).where(F.col("player_id").isNotNull())
-    orgs = milb_team_orgs(team_docs).select("season", "team_id", "parent_org_id")
+    players = box_players.where(F.col("player_id").isNotNull())
+    orgs = affiliates.select("season", "team_id", "parent_org_id")
     p = players.join(games.select("game_pk", "game_date", "season", "sport_id", "level"), "game_pk")
     return p.join(orgs, ["season", "team_id"], "left")
 
 
-def milb_batting_logs(boxscore_docs: DataFrame, schedule_docs: DataFrame, team_docs: DataFrame) -> DataFrame:
-    """Typed minor-league batting logs of final games; first write per key wins."""
-    p = _milb_players(boxscore_docs, schedule_docs, team_docs).where(F.size("batting") > 0)
+def milb_batting_logs(box_players: DataFrame, schedule_docs: DataFrame, affiliates: DataFrame) -> DataFrame:
+    """Typed minor-league batting logs of final games; first write per key wins.
+
+    ``box_players`` are the player entries of the first boxscore per game
+    (:func:`dugout.sources.documents.boxscore_players`); ``affiliates`` is
+    :func:`milb_team_orgs`."""
+    p = _milb_players(box_players, schedule_docs, affiliates).where(F.size("batting") > 0)
     stats = {"at_bats": "atBats", "hits": "hits", "doubles": "doubles", "triples": "triples",
              "home_runs": "homeRuns", "walks": "baseOnBalls", "strikeouts": "strikeOuts",
              "stolen_bases": "stolenBases", "hit_by_pitch": "hitByPitch", "sac_flies": "sacFlies",
@@ -57,9 +61,9 @@ def milb_batting_logs(boxscore_docs: DataFrame, schedule_docs: DataFrame, team_d
                         keep="first")
 
 
-def milb_pitching_logs(boxscore_docs: DataFrame, schedule_docs: DataFrame, team_docs: DataFrame) -> DataFrame:
+def milb_pitching_logs(box_players: DataFrame, schedule_docs: DataFrame, affiliates: DataFrame) -> DataFrame:
     """Typed minor-league pitching logs with four 0/1 flags as booleans."""
-    p = _milb_players(boxscore_docs, schedule_docs, team_docs).where(F.size("pitching") > 0)
+    p = _milb_players(box_players, schedule_docs, affiliates).where(F.size("pitching") > 0)
     ints = {"hits": "hits", "runs": "runs", "earned_runs": "earnedRuns", "walks": "baseOnBalls",
             "strikeouts": "strikeOuts", "home_runs": "homeRuns", "batters_faced": "battersFaced",
             "pitches": "numberOfPitches"}

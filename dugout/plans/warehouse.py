@@ -24,11 +24,21 @@ DEFAULT_AS_OF = dt.date(2025, 9, 28)
 class Warehouse:
     """Lazily built warehouse tables over one landed root."""
 
-    def __init__(self, spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF):
+    def __init__(self, spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF,
+                 materialize_shared: bool = False):
         self.spark = spark
         self.root = root
         self.as_of = as_of
-        self._overrides: dict[str, DataFrame] = {}
+        self.materialize_shared = materialize_shared
+
+    def _shared(self, df: DataFrame) -> DataFrame:
+        """A table many later plans reuse: checkpointed when the warehouse is
+        built with ``materialize_shared`` (jobs that join a dozen derived
+        tables), else left lazy."""
+        if not self.materialize_shared:
+            return df
+        from dugout.session import materialize
+        return materialize(df)
 
     def landed(self, name: str) -> DataFrame:
         return read_landed(self.spark, self.root, name)
@@ -60,7 +70,7 @@ class Warehouse:
     # --------------------------------------------------------------- games
     @cached_property
     def dim_game(self) -> DataFrame:
-        return schedule.dim_game(self.landed("schedule_docs"))
+        return self._shared(schedule.dim_game(self.landed("schedule_docs")))
 
     @cached_property
     def fact_pa(self) -> DataFrame:
@@ -76,7 +86,7 @@ class Warehouse:
 
     @cached_property
     def players(self) -> DataFrame:
-        return players.player_dim(self.pitch_feed, self.landed("people_docs"), self.as_of)
+        return self._shared(players.player_dim(self.pitch_feed, self.landed("people_docs"), self.as_of))
 
     @cached_property
     def pitch_shape_features(self) -> DataFrame:
@@ -90,7 +100,7 @@ class Warehouse:
     @cached_property
     def box_players(self) -> DataFrame:
         from dugout.sources.documents import boxscore_players
-        return boxscore_players(self.first_boxscores)
+        return self._shared(boxscore_players(self.first_boxscores))
 
     @cached_property
     def raw_batting(self) -> DataFrame:
@@ -103,11 +113,11 @@ class Warehouse:
     @cached_property
     def batting_lines(self) -> DataFrame:
         """Staged batting lines of all games (major and minor)."""
-        return boxscores.stage_batting(self.raw_batting)
+        return self._shared(boxscores.stage_batting(self.raw_batting))
 
     @cached_property
     def pitching_lines(self) -> DataFrame:
-        return boxscores.stage_pitching(self.raw_pitching)
+        return self._shared(boxscores.stage_pitching(self.raw_pitching))
 
     @cached_property
     def mlb_batting(self) -> DataFrame:
@@ -123,12 +133,67 @@ class Warehouse:
 
     @cached_property
     def player_game_mlb(self) -> DataFrame:
-        return gamelogs.player_game_mlb(self.mlb_batting, self.mlb_pitching, self.dim_game)
+        return self._shared(gamelogs.player_game_mlb(self.mlb_batting, self.mlb_pitching, self.dim_game))
 
     @cached_property
     def lineups(self) -> DataFrame:
-        return boxscores.lineups(self.first_boxscores)
+        return self._shared(boxscores.lineups(self.first_boxscores))
 
     @cached_property
     def venue_names(self) -> DataFrame:
         return boxscores.venue_names(self.first_boxscores, self.dim_game)
+
+    # -------------------------------------------------------------- minors
+    @cached_property
+    def affiliates(self) -> DataFrame:
+        from dugout.plans.minors import milb_team_orgs
+        return milb_team_orgs(self.landed("team_docs"))
+
+    @cached_property
+    def milb_batting(self) -> DataFrame:
+        from dugout.plans.minors import milb_batting_logs
+        return self._shared(milb_batting_logs(self.box_players, self.landed("schedule_docs"),
+                                                   self.affiliates))
+
+    @cached_property
+    def milb_pitching(self) -> DataFrame:
+        from dugout.plans.minors import milb_pitching_logs
+        return self._shared(milb_pitching_logs(self.box_players, self.landed("schedule_docs"),
+                                                    self.affiliates))
+
+    @cached_property
+    def player_game_milb(self) -> DataFrame:
+        from dugout.plans.minors import player_game_milb
+        return self._shared(player_game_milb(self.milb_batting, self.milb_pitching))
+
+    # ------------------------------------------------------------ prospects
+    @cached_property
+    def prospects(self) -> DataFrame:
+        from dugout.plans.prospects import prospect_dim
+        return prospect_dim(self.landed("roster_docs"), self.affiliates, self.landed("people_docs"))
+
+    @cached_property
+    def crosswalk(self) -> DataFrame:
+        from dugout.plans.csvfiles import id_crosswalk
+        return id_crosswalk(self.landed("landed_csv_lines"))
+
+    @cached_property
+    def rankings(self) -> DataFrame:
+        from dugout.plans.prospects import prospect_rankings
+        return prospect_rankings(self.landed("landed_csv_lines"), self.crosswalk, self.prospects)
+
+    @cached_property
+    def active_rosters(self) -> DataFrame:
+        from dugout.plans.prospects import active_rosters
+        return active_rosters(self.landed("roster_docs"))
+
+    # --------------------------------------------------------- transactions
+    @cached_property
+    def transactions(self) -> DataFrame:
+        from dugout.plans.transactions import transactions
+        return self._shared(transactions(self.landed("transaction_docs")))
+
+    @cached_property
+    def status_timeline(self) -> DataFrame:
+        from dugout.plans.transactions import status_timeline
+        return self._shared(status_timeline(self.transactions))

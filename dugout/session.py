@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -67,3 +67,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A path under the shared checkpoint folder for intermediate tables."""
     return os.path.join(checkpoint_dir(spark), name)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut a DataFrame's lineage with a reliable checkpoint in the shared
+    checkpoint folder, so plans that reuse it many times read stored rows
+    and a lost executor does not recompute its whole history."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
