@@ -186,3 +186,147 @@ def observed_players(pitch_feed: DataFrame) -> DataFrame:
     """Distinct non-NULL ids seen as pitcher or batter."""
     ids = pitch_feed.select(F.explode(F.array("pitcher", "batter")).alias("player_id"))
     return ids.where(F.col("player_id").isNotNull()).distinct()
+
+
+# ------------------------------------------------------------ reference SQL
+#
+# DuckDB statements of the staging results over the landed ``pitch_feed``
+# table, written independently of the DataFrame plans above; tests compare the
+# two.
+
+_PITCH_CLASS_SQL = """
+    CASE WHEN lower(description) IS NULL THEN NULL
+         WHEN lower(description) IN ('swinging_strike', 'swinging_strike_blocked', 'foul_tip') THEN 'whiff'
+         WHEN lower(description) = 'called_strike' THEN 'called_strike'
+         WHEN lower(description) = 'automatic_strike' THEN 'automatic_strike'
+         WHEN lower(description) IN ('ball', 'blocked_ball', 'automatic_ball') THEN 'ball'
+         WHEN lower(description) = 'hit_into_play' THEN 'in_play'
+         WHEN lower(description) = 'foul' THEN 'foul'
+         WHEN lower(description) = 'hit_by_pitch' THEN 'hit_by_pitch'
+         WHEN lower(description) IN ('bunt_foul_tip', 'foul_bunt', 'missed_bunt') THEN 'bunt_strike'
+         ELSE 'others' END"""
+
+_PITCH_FLAGS_SQL = """
+    coalesce(lower(description) IN ('swinging_strike', 'swinging_strike_blocked', 'foul_tip'), false) AS is_whiff,
+    coalesce(lower(description) IN ('swinging_strike', 'swinging_strike_blocked', 'foul_tip', 'hit_into_play',
+                                    'foul', 'bunt_foul_tip', 'foul_bunt', 'missed_bunt'), false) AS is_swing,
+    coalesce(lower(description) = 'called_strike', false) AS is_called_strike,
+    coalesce(lower(description) IN ('ball', 'blocked_ball', 'automatic_ball'), false) AS is_ball,
+    coalesce(lower(description) = 'hit_into_play', false) AS is_bip,
+    coalesce(lower(description) = 'foul', false) AS is_foul,
+    coalesce(lower(events) IN ('walk', 'intent_walk'), false) AS is_walk,
+    coalesce(lower(events) IN ('strikeout', 'strikeout_double_play'), false) AS is_strikeout,
+    coalesce(lower(events) = 'home_run', false) AS is_homerun"""
+
+CLASSIFY_PITCHES_SQL = f"""
+SELECT extract_file, file_row, {_PITCH_CLASS_SQL} AS pitch_class, {_PITCH_FLAGS_SQL}
+FROM pitch_feed
+"""
+
+OBSERVED_PLAYERS_SQL = """
+SELECT DISTINCT player_id FROM (
+    SELECT pitcher AS player_id FROM pitch_feed UNION ALL SELECT batter FROM pitch_feed
+) WHERE player_id IS NOT NULL
+"""
+
+
+def _nan(c: str) -> str:
+    return f"CASE WHEN isnan({c}) OR {c}::VARCHAR ILIKE '%nan' THEN NULL ELSE {c} END"
+
+
+def _bound(expr: str, lo, hi) -> str:
+    return f"CASE WHEN ({expr}) BETWEEN {lo} AND {hi} THEN ({expr}) END"
+
+
+_MERGED_COLUMNS = [
+    "game_date", "pitcher", "batter", "stand", "p_throws", "description", "events", "pitch_type",
+    "release_speed", "effective_speed", "release_spin_rate", "plate_x", "plate_z", "sz_top", "sz_bot",
+    "zone", "balls", "strikes", "delta_run_exp", "bat_score", "post_bat_score", "launch_speed",
+    "launch_angle", "hit_distance_sc", "hc_x", "hc_y", "bb_type", "estimated_ba_using_speedangle",
+    "estimated_woba_using_speedangle", "estimated_slg_using_speedangle",
+]
+
+_STAGED_ALL_SQL = f"""
+WITH typed AS (
+    SELECT game_pk, CAST(at_bat_number AS BIGINT) AS game_counter, pitch_number, extract_file, file_row,
+           game_date, pitcher, batter, stand, p_throws, description, events, pitch_type,
+           {_bound(_nan('release_speed'), 20, 108)} AS release_speed,
+           {_bound(_nan('effective_speed'), 60, 110)} AS effective_speed,
+           {_bound(_nan('release_spin_rate'), 500, 3500)} AS release_spin_rate,
+           {_bound(_nan('plate_x'), -3, 3)} AS plate_x,
+           {_bound(_nan('plate_z'), 0, 7)} AS plate_z,
+           {_nan('sz_top')} AS sz_top, {_nan('sz_bot')} AS sz_bot,
+           {_bound('zone', 1, 14)} AS zone, {_bound('balls', 0, 3)} AS balls,
+           {_bound('strikes', 0, 2)} AS strikes,
+           {_nan('delta_run_exp')} AS delta_run_exp, bat_score, post_bat_score,
+           {_nan('launch_speed')} AS launch_speed, {_nan('launch_angle')} AS launch_angle,
+           {_nan('hit_distance_sc')} AS hit_distance_sc, {_nan('hc_x')} AS hc_x, {_nan('hc_y')} AS hc_y,
+           bb_type,
+           {_nan('estimated_ba_using_speedangle')} AS estimated_ba_using_speedangle,
+           {_nan('estimated_woba_using_speedangle')} AS estimated_woba_using_speedangle,
+           {_nan('estimated_slg_using_speedangle')} AS estimated_slg_using_speedangle
+    FROM pitch_feed
+), ruled AS (
+    SELECT * REPLACE (
+        CASE WHEN bad_zone THEN NULL ELSE sz_top END AS sz_top,
+        CASE WHEN bad_zone THEN NULL ELSE sz_bot END AS sz_bot,
+        CASE WHEN abs(effective_speed - release_speed) > 6 THEN NULL ELSE effective_speed END AS effective_speed)
+    FROM (SELECT *, coalesce(sz_bot > sz_top OR NOT (sz_top BETWEEN 2 AND 5.5)
+                             OR NOT (sz_bot BETWEEN 0.5 AND 3.5)
+                             OR NOT ((sz_top - sz_bot) BETWEEN 0.5 AND 5), false) AS bad_zone
+          FROM typed)
+)
+SELECT DISTINCT game_pk, game_counter, pitch_number,
+    {", ".join(f"first_value({c} IGNORE NULLS) OVER w AS {c}" for c in _MERGED_COLUMNS)}
+FROM ruled
+WINDOW w AS (PARTITION BY game_pk, game_counter, pitch_number ORDER BY extract_file, file_row
+             ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
+"""
+
+STAGED_PITCHES_SQL = f"""
+WITH merged AS ({_STAGED_ALL_SQL})
+SELECT game_pk, game_counter, pitch_number, try_strptime(game_date, '%Y-%m-%d')::DATE AS game_date,
+       pitcher, batter, stand, p_throws, description, events, {_PITCH_CLASS_SQL} AS pitch_result,
+       pitch_type, release_speed, effective_speed, release_spin_rate, plate_x, plate_z, sz_top, sz_bot,
+       zone, balls, strikes, delta_run_exp
+FROM merged
+"""
+
+STAGED_BATTED_BALLS_SQL = f"""
+WITH merged AS ({_STAGED_ALL_SQL})
+SELECT game_pk, game_counter, pitch_number, batter,
+       {_bound('launch_speed', 0, 130)} AS launch_speed, {_bound('launch_angle', -90, 90)} AS launch_angle,
+       hit_distance_sc, hc_x, hc_y, bb_type, estimated_ba_using_speedangle AS xba,
+       estimated_woba_using_speedangle AS xwoba, estimated_slg_using_speedangle AS xslg, events,
+       coalesce(lower(events) = 'home_run', false) AS is_homerun
+FROM merged WHERE lower(description) = 'hit_into_play'
+"""
+
+AT_BATS_SQL = f"""
+WITH merged AS ({_STAGED_ALL_SQL}),
+flags AS (SELECT *, {_PITCH_FLAGS_SQL} FROM merged),
+pa AS (
+    SELECT game_pk, game_counter,
+           arg_max_null(pitcher, pitch_number) AS pitcher, arg_max_null(batter, pitch_number) AS batter,
+           arg_max_null(events, pitch_number) AS events, max(pitch_number) AS last_pitch_number,
+           count(*)::INT AS pitch_count, count_if(is_whiff)::INT AS whiffs,
+           count_if(is_called_strike)::INT AS called_strikes, count_if(is_swing)::INT AS swings,
+           count_if(is_foul)::INT AS fouls,
+           arg_max_null(post_bat_score - bat_score, pitch_number) AS score_change,
+           arg_max_null(description, pitch_number) AS last_description
+    FROM flags GROUP BY game_pk, game_counter
+)
+SELECT game_pk, game_counter, pitcher, batter, events, last_pitch_number, pitch_count, whiffs,
+       called_strikes, swings, fouls,
+       row_number() OVER (PARTITION BY game_pk, pitcher ORDER BY game_counter)::INT AS pitcher_pa_number,
+       coalesce(greatest(score_change, 0), 0)::INT AS rbi,
+       (CASE WHEN lower(events) = 'triple_play' THEN 3
+             WHEN lower(events) IN ('double_play', 'strikeout_double_play', 'grounded_into_double_play') THEN 2
+             WHEN lower(events) IN ('field_out', 'strikeout', 'force_out', 'sac_bunt', 'sac_fly',
+                                    'fielders_choice', 'fielders_choice_out') THEN 1
+             ELSE 0 END)::INT AS outs,
+       coalesce(lower(last_description) = 'hit_into_play', false) AS is_bip,
+       coalesce(lower(events) IN ('walk', 'intent_walk'), false) AS is_walk,
+       coalesce(lower(events) IN ('strikeout', 'strikeout_double_play'), false) AS is_strikeout
+FROM pa
+"""

@@ -200,3 +200,47 @@ def orphan_keys(fact_pa: DataFrame, fact_pitch: DataFrame, staged_pitches: DataF
     for c in checks[1:]:
         out = out.unionByName(c)
     return out.select("check", F.col("key").cast("bigint").alias("key"))
+
+
+def _range_sql(c: str, lo, hi) -> str:
+    v = f"CASE WHEN isnan({c}) OR {c}::VARCHAR ILIKE '%nan' THEN NULL ELSE {c} END"
+    return f"count_if(NOT ({v} BETWEEN {lo} AND {hi})) AS range_{c}"
+
+
+# DuckDB statement of the pitch quality report over the landed ``pitch_feed``
+# table, written independently of the plan above; tests compare the two.
+STATCAST_QUALITY_REPORT_SQL = f"""
+WITH seq AS (
+    SELECT *, lead(pitch_number) OVER (PARTITION BY game_pk, at_bat_number ORDER BY pitch_number) AS nxt,
+           CASE WHEN isnan(launch_speed) OR launch_speed::VARCHAR ILIKE '%nan' THEN NULL ELSE launch_speed END AS ls,
+           CASE WHEN isnan(launch_angle) OR launch_angle::VARCHAR ILIKE '%nan' THEN NULL ELSE launch_angle END AS la
+    FROM pitch_feed
+), counts AS (
+    SELECT count(*) AS n_rows,
+           count_if(pitcher IS NULL OR pitcher <= 0 OR batter IS NULL OR batter <= 0) AS null_ids,
+           count_if(nxt IS NOT NULL AND nxt - pitch_number <> 1) AS sequence_gaps,
+           {", ".join(_range_sql(c, lo, hi) for c, (lo, hi) in RAW_PITCH_RANGES.items())},
+           count_if(coalesce(starts_with(description, 'hit_into_play'), false)
+                    AND (ls IS NULL OR la IS NULL)) AS bip_incomplete,
+           count_if(coalesce(events IN ('single', 'double', 'triple', 'home_run'), false)
+                    AND NOT coalesce(starts_with(description, 'hit_into_play'), false)) AS hit_not_in_play,
+           count_if(coalesce(events = 'walk', false)
+                    AND NOT coalesce(description IN ('ball', 'blocked_ball', 'automatic_ball'), false))
+               AS walk_not_ball,
+           count_if(coalesce(events = 'strikeout', false)
+                    AND NOT coalesce(contains(description, 'strike')
+                                     OR description IN ('foul_tip', 'missed_bunt'), false))
+               AS strikeout_not_strike
+    FROM seq
+), dups AS (
+    SELECT count(*) AS duplicate_keys FROM (
+        SELECT 1 FROM pitch_feed GROUP BY game_pk, at_bat_number, pitch_number HAVING count(*) > 1)
+)
+SELECT u.check, u.violations::BIGINT AS violations, u.violations / n_rows AS share
+FROM counts, dups,
+LATERAL (SELECT unnest([
+    {", ".join(f"{{'check': '{n}', 'violations': {n}}}" for n in
+               ["duplicate_keys", "null_ids", "sequence_gaps", *[f"range_{c}" for c in RAW_PITCH_RANGES],
+                "bip_incomplete", "hit_not_in_play", "walk_not_ball", "strikeout_not_strike"])}
+], recursive := true)) AS u
+"""
