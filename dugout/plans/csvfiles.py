@@ -39,15 +39,15 @@ def _blank_trim(c: str):
 
 
 def id_crosswalk(landed: DataFrame) -> DataFrame:
-    """External ranking id to player id; the last register line per external id wins."""
+    """External ranking id to player id; the last register line per external id
+    wins.  Lines with either id blank are dropped; an id that is not a number
+    becomes NULL."""
     r = csv_lines(landed, "register", REGISTER_FIELDS)
     r = r.select("file_name", "line_number", _blank_trim("key_fangraphs").alias("external_id"),
                  _blank_trim("key_mlbam").alias("mlbam"))
     r = r.where(F.col("external_id").isNotNull() & F.col("mlbam").isNotNull())
-    r = r.select("file_name", "line_number", "external_id", lenient_int("mlbam", "bigint").alias("player_id"))
-    r = r.where(F.col("player_id").isNotNull())
-    return dedup_by_key(r, ["external_id"], ["file_name", "line_number"], keep="last").select(
-        "external_id", "player_id")
+    last = dedup_by_key(r, ["external_id"], ["file_name", "line_number"], keep="last")
+    return last.select("external_id", lenient_int("mlbam", "bigint").alias("player_id"))
 
 
 def _percent(c: str):

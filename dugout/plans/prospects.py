@@ -9,7 +9,7 @@ from dugout.functions.numeric import lenient_int, ratio, try_cast
 from dugout.operators.dedup import dedup_by_key
 from dugout.plans.csvfiles import ranking_lines
 from dugout.plans.players import latest_people
-from dugout.plans.schedule import LEVEL_BY_SPORT_ID, level_of
+from dugout.plans.schedule import level_of
 from dugout.sources.documents import roster_entries
 
 # Biography fields that a fetched people record overwrites on hydration.
@@ -18,23 +18,8 @@ HYDRATED_FIELDS = ("first_name", "last_name", "bats", "throws", "birth_date", "c
 # Roster types of the major-league roster snapshot.
 ACTIVE_ROSTER_TYPES = ("40Man", "nonRosterInvitees")
 MAJOR_SPORT_ID = 1
-
-# Club abbreviations to a fragment of the parent org's name, used to pick among
-# prospects who share a name.
-ORG_ALIASES = {
-    "AZ": "arizona", "ARI": "arizona", "ATL": "atlanta", "BAL": "baltimore",
-    "BOS": "boston", "CHC": "cubs", "CHW": "white sox", "CWS": "white sox",
-    "CIN": "cincinnati", "CLE": "cleveland", "COL": "colorado",
-    "DET": "detroit", "HOU": "houston", "KC": "kansas city", "KCR": "kansas city",
-    "LAA": "angels", "LAD": "dodgers", "MIA": "miami", "MIL": "milwaukee",
-    "MIN": "minnesota", "NYM": "mets", "NYY": "yankees",
-    "OAK": "oakland", "ATH": "athletics", "PHI": "philadelphia",
-    "PIT": "pittsburgh", "SD": "san diego", "SDP": "san diego",
-    "SF": "san francisco", "SFG": "san francisco",
-    "SEA": "seattle", "STL": "st. louis", "TB": "tampa bay", "TBR": "tampa bay",
-    "TEX": "texas", "TOR": "toronto", "WSN": "washington", "WAS": "washington",
-}
-
+# Sport ids of minor-league rosters.
+MINOR_SPORT_RANGE = (11, 16)
 
 def prospect_dim(roster_docs: DataFrame, affiliates: DataFrame, people_docs: DataFrame) -> DataFrame:
     """One row per (player_id, season) from minor-league rosters.
@@ -43,7 +28,7 @@ def prospect_dim(roster_docs: DataFrame, affiliates: DataFrame, people_docs: Dat
     the latest response.  Players with a missing birth date in any season and a
     fetched people record get ten biography fields from that record in all
     their seasons."""
-    r = roster_entries(roster_docs).where(F.col("sport_id").isin(*LEVEL_BY_SPORT_ID)
+    r = roster_entries(roster_docs).where(F.col("sport_id").between(*MINOR_SPORT_RANGE)
                                           & F.col("player_id").isNotNull())
     r = dedup_by_key(r, ["player_id", "season"], ["sport_id", "ingested_at", "request_id", "pos"], keep="last")
     orgs = affiliates.select("season", F.col("team_id").alias("roster_team_id"), "parent_org_id",
@@ -104,17 +89,17 @@ def resolve_player_ids(rows: DataFrame, crosswalk: DataFrame, prospects: DataFra
 
     Exact external id through the crosswalk; else the only prospect whose
     trimmed lower-cased name matches; else the first candidate (by player id)
-    whose parent org name contains the org hint; else the first candidate;
+    whose parent org name contains the row's org text (case-insensitive); else
+    the first candidate;
     rows with no candidate get NULL."""
     r = rows.withColumn("_row", F.struct("file_name", "line_number"))
     r = r.withColumns({
         "_ext": F.trim("player_ext_id"),
         "_name_key": F.lower(F.trim(F.col("name"))),
-        "_org_text": F.trim(F.col("org")),
+        "_org_hint": F.coalesce(F.lower(F.trim(F.col("org"))), F.lit("")),
     })
-    alias = F.create_map(*[F.lit(x) for kv in ORG_ALIASES.items() for x in kv])
-    r = r.withColumn("_org_hint", F.coalesce(F.try_element_at(alias, F.upper("_org_text")), F.lower("_org_text")))
-    xw = crosswalk.select(F.col("external_id").alias("_ext"), F.col("player_id").alias("_xw_id"))
+    xw = crosswalk.where(F.col("player_id").isNotNull()).select(
+        F.col("external_id").alias("_ext"), F.col("player_id").alias("_xw_id"))
     r = r.join(xw, "_ext", "left")
     cand = prospects.where(F.col("full_name").isNotNull()).select(
         F.lower(F.trim("full_name")).alias("_name_key"), F.col("player_id").alias("_cand_id"),
@@ -130,7 +115,7 @@ def resolve_player_ids(rows: DataFrame, crosswalk: DataFrame, prospects: DataFra
                        .otherwise(F.coalesce("_org_id", "_first_id")).alias("_name_id"))
     out = r.join(pick, "_row", "left")
     return out.withColumn("player_id", F.coalesce("_xw_id", "_name_id")).drop(
-        "_row", "_ext", "_name_key", "_org_text", "_org_hint", "_xw_id", "_name_id")
+        "_row", "_ext", "_name_key", "_org_hint", "_xw_id", "_name_id")
 
 
 def prospect_rankings(landed_csv: DataFrame, crosswalk: DataFrame, prospects: DataFrame) -> DataFrame:
