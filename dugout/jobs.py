@@ -692,3 +692,13 @@ def warehouse_build(spark: SparkSession, root: str) -> DataFrame:
     out = scratch_path(spark, f"warehouse-{uuid.uuid4().hex[:12]}")
     written = build_warehouse(wh, out)
     return _cast(table_counts(wh, written), "layer string, table string, rows bigint")
+
+
+def extract_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Manifest of landed pitch extracts: date range, rows and layout hash."""
+    return pitches.extract_manifest(_wh(spark, root).pitch_feed)
+
+
+def staging_conformance_report(spark: SparkSession, root: str) -> DataFrame:
+    """Bound, rule and NULL violations that pitch staging corrects or rejects."""
+    return pitches.conformance_report(_wh(spark, root).pitch_feed)

@@ -330,3 +330,55 @@ SELECT game_pk, game_counter, pitcher, batter, events, last_pitch_number, pitch_
        coalesce(lower(events) IN ('strikeout', 'strikeout_double_play'), false) AS is_strikeout
 FROM pa
 """
+
+
+# --------------------------------------------------------- landing and checks
+
+def extract_manifest(pitch_feed: DataFrame) -> DataFrame:
+    """One manifest row per landed extract: game-date range, row count and a
+    SHA-256 of the extract's ``name:type`` column list.
+
+    Landed extracts share one table, so the column list is the table's; the
+    hash changes when an extract arrives with a different layout."""
+    layout = ",".join(f"{f.name}:{f.dataType.simpleString()}" for f in pitch_feed.schema.fields)
+    return pitch_feed.groupBy("extract_file").agg(
+        F.min("game_date").alias("start_date"),
+        F.max("game_date").alias("end_date"),
+        F.count(F.lit(1)).alias("row_count"),
+    ).select("extract_file", F.try_to_date("start_date", "yyyy-MM-dd").alias("start_date"),
+             F.try_to_date("end_date", "yyyy-MM-dd").alias("end_date"), "row_count",
+             F.sha2(F.lit(layout), 256).alias("schema_hash"))
+
+
+# Columns every landed pitch row must carry.
+REQUIRED_PITCH_COLUMNS = ("game_pk", "at_bat_number", "pitch_number", "pitcher", "batter", "game_date")
+
+
+def conformance_report(pitch_feed: DataFrame) -> DataFrame:
+    """Counts of what staging changes or rejects, one row per (check, column):
+    values nulled by bounds, rows whose zone or effective speed the rules null,
+    and NULLs in required columns.  One aggregation pass over the landed rows."""
+    doubles = {f.name for f in pitch_feed.schema.fields if f.dataType.typeName() == "double"}
+
+    def value(c):
+        return nan_to_null(c) if c in doubles else F.col(c)
+
+    t, b = value("sz_top"), value("sz_bot")
+    zone_checks = {
+        "inverted": b > t,
+        "absolute": (~t.between(*SZ_TOP_RANGE)) | (~b.between(*SZ_BOT_RANGE)),
+        "height": ~(t - b).between(*SZ_HEIGHT_RANGE),
+    }
+    eff = between_or_null(value("effective_speed"), *PITCH_BOUNDS["effective_speed"])
+    rel = between_or_null(value("release_speed"), *PITCH_BOUNDS["release_speed"])
+    checks = [("bound", c, value(c).isNotNull() & ~value(c).between(lo, hi))
+              for c, (lo, hi) in PITCH_BOUNDS.items()]
+    checks += [(f"strike_zone_{k}", "sz_top,sz_bot", v) for k, v in zone_checks.items()]
+    checks += [("effective_speed_gap", "effective_speed", F.abs(eff - rel) > EFFECTIVE_SPEED_MAX_GAP)]
+    checks += [("null", c, F.col(c).isNull()) for c in REQUIRED_PITCH_COLUMNS]
+    counts = pitch_feed.agg(*[F.count_if(F.coalesce(cond, F.lit(False))).alias(f"_{i}")
+                              for i, (_, _, cond) in enumerate(checks)])
+    return counts.select(F.explode(F.array(*[
+        F.struct(F.lit(kind).alias("check"), F.lit(col_name).alias("column"),
+                 F.col(f"_{i}").cast("bigint").alias("violations"))
+        for i, (kind, col_name, _) in enumerate(checks)])).alias("r")).select("r.*")
