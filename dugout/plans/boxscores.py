@@ -58,10 +58,14 @@ STAGED_PITCHING_COLUMNS = [
 
 
 def first_boxscores(boxscore_docs: DataFrame) -> DataFrame:
-    """The first parseable response per game, with its parsed document."""
+    """The first parseable response per game, with its parsed document.
+
+    Parseable responses sort first within the game, and the malformed test is
+    applied after the window so that each payload is parsed once."""
     p = parsed_boxscores(boxscore_docs)
-    w = Window.partitionBy("game_pk").orderBy("ingested_at", "load_id")
-    return p.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    w = Window.partitionBy("game_pk").orderBy(F.col("is_malformed").asc(), "ingested_at", "load_id")
+    first = p.withColumn("_rn", F.row_number().over(w))
+    return first.where((F.col("_rn") == 1) & ~F.col("is_malformed")).drop("_rn")
 
 
 def _stat(m: str, key: str) -> F.Column:

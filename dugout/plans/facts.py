@@ -37,24 +37,30 @@ def not_type(*types: str):
     return ~F.coalesce(F.col("game_type").isin(*types), F.lit(False))
 
 
+def fact_games(games: DataFrame) -> DataFrame:
+    """Games whose plate appearances become facts: known and not exhibition."""
+    return games.where(not_type(EXHIBITION)).select(
+        "game_pk", "season", "game_date", "game_type", "venue_id", "home_team_id", "away_team_id")
+
+
 def fact_pa(at_bats: DataFrame, games: DataFrame) -> DataFrame:
     """PAs of known games whose type is not exhibition, with surrogate ids."""
-    g = games.select("game_pk", "season", "game_date", "game_type", "venue_id",
-                     "home_team_id", "away_team_id")
-    pa = at_bats.join(g, "game_pk").where(not_type(EXHIBITION))
+    pa = at_bats.join(fact_games(games), "game_pk")
     return pa.withColumn("pa_id", F.col("game_pk") * 1000 + F.col("game_counter"))
 
 
-def fact_pitch(staged: DataFrame, fact_pa_df: DataFrame) -> DataFrame:
+def fact_pitch(staged: DataFrame, games: DataFrame) -> DataFrame:
     """Pitches of the fact PAs with ids, flags, stance and PA context.
 
-    Both inputs are clustered by ``game_pk`` from staging, so this join runs
-    without a new shuffle of the pitch rows."""
-    pa = fact_pa_df.select("game_pk", "game_counter", "pa_id", "season", "game_date", "game_type",
-                           "venue_id")
-    p = staged.drop("game_date", "game_type").join(pa, ["game_pk", "game_counter"])
+    Every staged pitch belongs to a PA of the PA summary, so "the pitch's PA
+    is a fact" is the same as "the pitch's game is a fact game": the pitches
+    join the (small) game dimension directly instead of the PA table, and the
+    landed pitch rows are shuffled only once, by ``game_pk``, for staging."""
+    p = staged.drop("game_date", "game_type").join(fact_games(games), "game_pk")
+    pa_id = F.col("game_pk") * 1000 + F.col("game_counter")
     return p.withColumns({
-        "pitch_id": F.col("pa_id") * 1000 + F.col("pitch_number"),
+        "pa_id": pa_id,
+        "pitch_id": pa_id * 1000 + F.col("pitch_number"),
         "batter_stand": F.col("stand"),
     })
 

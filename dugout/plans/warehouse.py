@@ -78,7 +78,7 @@ class Warehouse:
 
     @cached_property
     def fact_pitch(self) -> DataFrame:
-        return facts.fact_pitch(self.staged_pitches, self.fact_pa)
+        return facts.fact_pitch(self.staged_pitches, self.dim_game)
 
     @cached_property
     def fact_batted_balls(self) -> DataFrame:

@@ -5,8 +5,14 @@ request context.  Payloads are parsed with ``from_json`` against narrow
 declared schemas (only the fields the warehouse uses), scalars mostly as text so
 that numbers sent as strings, decimal seasons and placeholders are cast
 leniently afterwards.  A malformed payload is kept in ``_corrupt_record`` by
-Spark's permissive parser; flatteners drop such rows and the counts are
-available from :func:`malformed_counts`.
+Spark's permissive parser with every other field NULL, so exploding its
+arrays yields no rows: flatteners skip malformed responses without a separate
+filter (a filter on the parse result would be pushed below the projection and
+parse every payload twice).  For the same reason top-level arrays are
+exploded with the ``_outer`` generators and their NULL rows dropped after the
+generator: a plain ``explode`` makes the optimizer infer a ``size(array) > 0``
+filter that it pushes into the scan as a second parse.  The counts are available from
+:func:`malformed_counts`.
 """
 
 from __future__ import annotations
@@ -109,9 +115,9 @@ def _date(c: Column | str) -> Column:
 
 def schedule_games(schedule_docs: DataFrame) -> DataFrame:
     """One row per (response, game) with typed columns and the fetch order."""
-    p = parse_payload(schedule_docs, SCHEDULE_SCHEMA).where(~F.col("is_malformed"))
+    p = parse_payload(schedule_docs, SCHEDULE_SCHEMA)
     d = p.select("doc_id", "sport_group", "schedule_date", "ingested_at",
-                 F.posexplode("doc.dates").alias("date_pos", "d"))
+                 F.posexplode_outer("doc.dates").alias("date_pos", "d")).where(F.col("d").isNotNull())
     g = d.select("doc_id", "sport_group", "schedule_date", "ingested_at", "date_pos",
                  F.col("d.date").alias("date_text"),
                  F.posexplode("d.games").alias("game_pos", "g"))
@@ -152,10 +158,10 @@ def schedule_games(schedule_docs: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------- boxscore
 
 def parsed_boxscores(boxscore_docs: DataFrame) -> DataFrame:
-    """Parseable boxscore responses with their parsed ``doc``."""
+    """Boxscore responses with their parsed ``doc`` and ``is_malformed``."""
     if "doc" in boxscore_docs.columns:
         return boxscore_docs
-    return parse_payload(boxscore_docs, BOXSCORE_SCHEMA).where(~F.col("is_malformed"))
+    return parse_payload(boxscore_docs, BOXSCORE_SCHEMA)
 
 
 def boxscore_players(boxscore_docs: DataFrame) -> DataFrame:
@@ -202,8 +208,9 @@ def info_value(info: Column | str, label: str) -> Column:
 # ----------------------------------------------------------------- transactions
 
 def transaction_rows(transaction_docs: DataFrame) -> DataFrame:
-    p = parse_payload(transaction_docs, TRANSACTION_SCHEMA).where(~F.col("is_malformed"))
-    t = p.select("request_id", "ingested_at", F.posexplode("doc.transactions").alias("pos", "t"))
+    p = parse_payload(transaction_docs, TRANSACTION_SCHEMA)
+    t = p.select("request_id", "ingested_at", F.posexplode_outer("doc.transactions").alias("pos", "t"))
+    t = t.where(F.col("t").isNotNull())
     return t.select(
         "request_id", "ingested_at", "pos",
         _int("t.id", "bigint").alias("transaction_id"),
@@ -247,15 +254,16 @@ def person_columns(p: str) -> list[Column]:
 
 
 def people_rows(people_docs: DataFrame) -> DataFrame:
-    p = parse_payload(people_docs, PEOPLE_SCHEMA).where(~F.col("is_malformed"))
-    e = p.select("request_id", "ingested_at", F.posexplode("doc.people").alias("pos", "pp"))
+    p = parse_payload(people_docs, PEOPLE_SCHEMA)
+    e = p.select("request_id", "ingested_at", F.posexplode_outer("doc.people").alias("pos", "pp"))
+    e = e.where(F.col("pp").isNotNull())
     return e.select("request_id", "ingested_at", "pos", *person_columns("pp"))
 
 
 def roster_entries(roster_docs: DataFrame) -> DataFrame:
-    p = parse_payload(roster_docs, ROSTER_SCHEMA).where(~F.col("is_malformed"))
+    p = parse_payload(roster_docs, ROSTER_SCHEMA)
     e = p.select("request_id", "team_id", "season", "roster_type", "sport_id", "ingested_at",
-                 F.posexplode("doc.roster").alias("pos", "r"))
+                 F.posexplode_outer("doc.roster").alias("pos", "r")).where(F.col("r").isNotNull())
     return e.select(
         "request_id", F.col("team_id").alias("roster_team_id"), "season", "roster_type", "sport_id",
         "ingested_at", "pos", *person_columns("r.person"),
@@ -269,9 +277,9 @@ def roster_entries(roster_docs: DataFrame) -> DataFrame:
 # ----------------------------------------------------------------------- teams
 
 def team_rows(team_docs: DataFrame) -> DataFrame:
-    p = parse_payload(team_docs, TEAM_SCHEMA).where(~F.col("is_malformed"))
+    p = parse_payload(team_docs, TEAM_SCHEMA)
     e = p.select("season", F.col("sport_id").alias("request_sport_id"), "ingested_at",
-                 F.posexplode("doc.teams").alias("pos", "t"))
+                 F.posexplode_outer("doc.teams").alias("pos", "t")).where(F.col("t").isNotNull())
     return e.select(
         "season", "request_sport_id", "ingested_at", "pos",
         _int("t.id").alias("team_id"),
@@ -292,9 +300,9 @@ def team_rows(team_docs: DataFrame) -> DataFrame:
 
 def live_plays(live_snapshots: DataFrame) -> DataFrame:
     """One row per (parseable snapshot, play) with the play's events array."""
-    p = parse_payload(live_snapshots, LIVE_SCHEMA).where(~F.col("is_malformed"))
+    p = parse_payload(live_snapshots, LIVE_SCHEMA)
     e = p.select("snapshot_id", "game_pk", "game_date", "ingested_at",
-                 F.explode("doc.liveData.plays.allPlays").alias("pl"))
+                 F.explode_outer("doc.liveData.plays.allPlays").alias("pl")).where(F.col("pl").isNotNull())
     return e.select(
         "snapshot_id", "game_pk", "game_date", "ingested_at",
         F.col("pl.about.isComplete").alias("is_complete"),

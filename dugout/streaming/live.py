@@ -60,12 +60,14 @@ def parse_snapshots(snapshots: DataFrame) -> DataFrame:
 
 
 def completed_plays(parsed: DataFrame) -> DataFrame:
-    """One row per (parseable snapshot, completed play with an at-bat index)."""
-    plays = parsed.where(~F.col("is_malformed")).select(
+    """One row per (parseable snapshot, completed play with an at-bat index).
+
+    A malformed snapshot parses to NULL fields, so it explodes to no plays."""
+    plays = parsed.select(
         "snapshot_id", "game_pk", "game_date", "ingested_at",
         F.col("doc.gameData.teams.home.id").alias("home_id"),
         F.col("doc.gameData.teams.away.id").alias("away_id"),
-        F.explode("doc.liveData.plays.allPlays").alias("pl"))
+        F.explode_outer("doc.liveData.plays.allPlays").alias("pl"))
     plays = plays.where(F.coalesce(F.col("pl.about.isComplete"), F.lit(False)))
     plays = plays.withColumn("at_bat_index", lenient_int("pl.about.atBatIndex"))
     return plays.where(F.col("at_bat_index").isNotNull())
