@@ -2,14 +2,24 @@
 
 :class:`Warehouse` builds each table lazily, once per instance, from the
 landed source tables under ``root``.  Every attribute is a lazy DataFrame, so a
-job that needs only a few tables plans only those.  A full build
-(:mod:`dugout.plans.build`) writes the tables out and reads them back, which
-cuts lineage between stages.
+job that needs only a few tables plans only those.
+
+With ``materialize_shared`` the tables that later plans reuse many times (the
+game and player dimensions, parsed boxscore players, game logs, transactions)
+are written once as Parquet under a scratch folder of the shared checkpoint
+folder and read back, so a job that joins a dozen derived tables (the roster
+overlays) parses the landed JSON once instead of once per use, reads only the
+columns each use needs, and a lost executor recomputes one stage rather than
+the whole history.  Jobs with a few uses stay lazy: each use then reads only
+its own columns of the landed pitch rows.  A full build
+(:mod:`dugout.plans.build`) stores every table.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import sys
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,15 +40,21 @@ class Warehouse:
         self.root = root
         self.as_of = as_of
         self.materialize_shared = materialize_shared
+        self._scratch: str | None = None
 
     def _shared(self, df: DataFrame) -> DataFrame:
-        """A table many later plans reuse: checkpointed when the warehouse is
-        built with ``materialize_shared`` (jobs that join a dozen derived
-        tables), else left lazy."""
+        """A table many later plans reuse: written once as Parquet under this
+        warehouse's scratch folder and read back (when ``materialize_shared``),
+        else left lazy."""
         if not self.materialize_shared:
             return df
-        from dugout.session import materialize
-        return materialize(df)
+        from dugout.session import scratch_path
+        if self._scratch is None:
+            self._scratch = scratch_path(self.spark, f"warehouse-{uuid.uuid4().hex[:12]}")
+        name = sys._getframe(1).f_code.co_name
+        path = f"{self._scratch}/{name}"
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path)
 
     def landed(self, name: str) -> DataFrame:
         return read_landed(self.spark, self.root, name)
