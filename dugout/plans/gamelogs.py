@@ -126,16 +126,16 @@ def rolling_form(player_games: DataFrame, sizes=(15, 30)) -> DataFrame:
         s["home_runs"].cast("bigint").alias("home_runs"),
         s["walks"].cast("bigint").alias("walks"),
         s["strikeouts"].cast("bigint").alias("strikeouts"),
-        F.when(is_bat, F.round(avg, 3)).alias("avg"),
-        F.when(is_bat, F.round(obp, 3)).alias("obp"),
-        F.when(is_bat, F.round(ratio(tb, s["ab"]), 3)).alias("slg"),
-        F.when(is_bat, F.round(avg + obp, 3)).alias("ops"),
+        F.when(is_bat, avg).alias("avg"),
+        F.when(is_bat, obp).alias("obp"),
+        F.when(is_bat, ratio(tb, s["ab"])).alias("slg"),
+        F.when(is_bat, avg + obp).alias("ops"),
         F.when(~is_bat, ip).alias("ip"),
         F.when(~is_bat, s["earned_runs"]).cast("bigint").alias("earned_runs"),
-        F.when(~is_bat, F.round(ratio(9 * s["earned_runs"], ip), 2)).alias("era"),
-        F.when(~is_bat, F.round(ratio(s["hits"] + s["walks"], ip), 2)).alias("whip"),
-        F.when(~is_bat, F.round(ratio(9 * s["strikeouts"], ip), 2)).alias("k9"),
-        F.when(~is_bat, F.round(ratio(9 * s["walks"], ip), 2)).alias("bb9"),
+        F.when(~is_bat, ratio(9 * s["earned_runs"], ip)).alias("era"),
+        F.when(~is_bat, ratio(s["hits"] + s["walks"], ip)).alias("whip"),
+        F.when(~is_bat, ratio(9 * s["strikeouts"], ip)).alias("k9"),
+        F.when(~is_bat, ratio(9 * s["walks"], ip)).alias("bb9"),
     )
 
 
@@ -151,7 +151,7 @@ def streak_indicator(player_games: DataFrame) -> DataFrame:
     """Hot / cold / neutral per player-game from 10-game rates against season-to-date."""
     pg = player_games
     bat = pg.where(F.col("role") == "batter").withColumns({
-        "pa": F.col("ab") + F.col("walks") + F.col("hbp") + F.col("sf") + F.col("sac_bunts"),
+        "pa": F.col("ab") + F.col("walks") + F.col("hbp") + F.col("sf"),
         "tb": F.col("total_bases")})
     pit = pg.where(F.col("role") == "pitcher").groupBy("player_id", "game_pk", "game_date", "season").agg(
         F.sum("innings_pitched").alias("ip"), F.sum("earned_runs").alias("er"),
