@@ -22,6 +22,7 @@ import sys
 import uuid
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from dugout.plans import boxscores, facts, gamelogs, pitches, players, schedule
@@ -48,14 +49,25 @@ class Warehouse:
         else left lazy."""
         if not self.materialize_shared:
             return df
+        return self._shared_named(df, sys._getframe(1).f_code.co_name)
+
+    def _shared_named(self, df: DataFrame, name: str) -> DataFrame:
         from dugout.session import scratch_path
         if self._scratch is None:
             self._scratch = scratch_path(self.spark, f"warehouse-{uuid.uuid4().hex[:12]}")
-        name = sys._getframe(1).f_code.co_name
         path = f"{self._scratch}/{name}"
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
+    def _dimension(self, df: DataFrame) -> DataFrame:
+        """A small dimension (games, players, affiliates) that one plan joins
+        many times: kept in executor memory (spilling to disk) so it is parsed
+        once per landed root instead of once per join.  A lost executor
+        recomputes its cached blocks from the lineage."""
+        if self.materialize_shared:
+            return self._shared_named(df, sys._getframe(1).f_code.co_name)
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
+
     def landed(self, name: str) -> DataFrame:
         return read_landed(self.spark, self.root, name)
 
@@ -86,7 +98,7 @@ class Warehouse:
     # --------------------------------------------------------------- games
     @cached_property
     def dim_game(self) -> DataFrame:
-        return self._shared(schedule.dim_game(self.landed("schedule_docs")))
+        return self._dimension(schedule.dim_game(self.landed("schedule_docs")))
 
     @cached_property
     def fact_pa(self) -> DataFrame:
@@ -102,7 +114,7 @@ class Warehouse:
 
     @cached_property
     def players(self) -> DataFrame:
-        return self._shared(players.player_dim(self.pitch_feed, self.landed("people_docs"), self.as_of))
+        return self._dimension(players.player_dim(self.pitch_feed, self.landed("people_docs"), self.as_of))
 
     @cached_property
     def pitch_shape_features(self) -> DataFrame:
@@ -163,7 +175,7 @@ class Warehouse:
     @cached_property
     def affiliates(self) -> DataFrame:
         from dugout.plans.minors import milb_team_orgs
-        return milb_team_orgs(self.landed("team_docs"))
+        return self._dimension(milb_team_orgs(self.landed("team_docs")))
 
     @cached_property
     def milb_batting(self) -> DataFrame:
