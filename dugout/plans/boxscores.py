@@ -213,3 +213,60 @@ def lineups(first_docs: DataFrame, existing: DataFrame | None = None) -> DataFra
     if existing is not None:
         out = out.join(existing.select("game_pk").distinct(), "game_pk", "left_anti")
     return out
+
+
+# ------------------------------------------------------------ reference SQL
+
+def _lenient_int_sql(text: str, type_name: str = "INTEGER") -> str:
+    d = f"try_cast(trim({text}) AS DOUBLE)"
+    return f"(CASE WHEN {d} = floor({d}) THEN try_cast({d} AS {type_name}) END)"
+
+
+_BATTING_SQL_COLUMNS = ", ".join(
+    f"{_lenient_int_sql(f'''json_extract_string(p, '$.stats.batting.{key}')''')} AS {col}"
+    for col, key in [("at_bats", "atBats"), ("runs", "runs"), ("hits", "hits"), ("doubles", "doubles"),
+                     ("triples", "triples"), ("home_runs", "homeRuns"), ("rbi", "rbi"),
+                     ("walks", "baseOnBalls"), ("strikeouts", "strikeOuts"), ("hit_by_pitch", "hitByPitch"),
+                     ("stolen_bases", "stolenBases")])
+
+# DuckDB statement of the staged batting lines over the landed
+# ``boxscore_docs`` table, written independently of the plan above; tests
+# compare the two.
+BOXSCORE_BATTING_SQL = f"""
+WITH docs AS (
+    SELECT load_id, game_pk, ingested_at, payload,
+           row_number() OVER (PARTITION BY game_pk ORDER BY ingested_at, load_id) AS rn
+    FROM boxscore_docs WHERE json_valid(payload)
+), sides AS (
+    SELECT game_pk, 'away' AS side, json_extract(payload, '$.teams.away') AS t FROM docs WHERE rn = 1
+    UNION ALL
+    SELECT game_pk, 'home', json_extract(payload, '$.teams.home') FROM docs WHERE rn = 1
+), players AS (
+    SELECT game_pk, side, {_lenient_int_sql("json_extract_string(t, '$.team.id')")} AS team_id,
+           unnest(json_keys(json_extract(t, '$.players'))) AS player_key, t
+    FROM sides WHERE json_extract(t, '$.players') IS NOT NULL
+), entries AS (
+    SELECT game_pk, side, team_id, player_key,
+           json_extract(t, '$.players."' || player_key || '"') AS p
+    FROM players
+), lines AS (
+    SELECT game_pk, team_id,
+           {_lenient_int_sql("json_extract_string(p, '$.person.id')", "BIGINT")} AS player_id,
+           lower(trim(json_extract_string(p, '$.person.fullName'))) AS player_name,
+           lower(trim(json_extract_string(p, '$.position.abbreviation'))) AS position,
+           side, player_key,
+           {_BATTING_SQL_COLUMNS},
+           {_lenient_int_sql("json_extract_string(p, '$.stats.fielding.errors')")} AS errors,
+           CASE WHEN isnan(try_cast(trim(json_extract_string(p, '$.stats.batting.avg')) AS DOUBLE)) THEN NULL
+                ELSE try_cast(trim(json_extract_string(p, '$.stats.batting.avg')) AS DOUBLE) END AS avg
+    FROM entries
+    WHERE json_type(json_extract(p, '$.stats.batting')) = 'OBJECT'
+      AND len(json_keys(json_extract(p, '$.stats.batting'))) > 0
+)
+SELECT game_pk, team_id, player_id, player_name, position, side, at_bats, runs, hits, doubles, triples,
+       home_runs, rbi, walks, strikeouts, hit_by_pitch, stolen_bases, errors, avg
+FROM (SELECT *, row_number() OVER (PARTITION BY game_pk, team_id, player_id
+                                   ORDER BY side DESC, player_key DESC) AS rn
+      FROM lines WHERE player_id IS NOT NULL)
+WHERE rn = 1
+"""

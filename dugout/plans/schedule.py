@@ -111,3 +111,56 @@ def coverage_gaps(games: DataFrame, first_season: int = 2019, last_season: int =
                     .alias("league_level"))
             .distinct())
     return grid.join(seen, ["season", "month", "league_level"], "left_anti")
+
+
+# ------------------------------------------------------------ reference SQL
+
+def _lenient_int_sql(text: str, type_name: str = "INTEGER") -> str:
+    """Integral number text (``'3'``, ``'2024.0'``) to an integer, else NULL."""
+    d = f"try_cast(trim({text}) AS DOUBLE)"
+    return f"(CASE WHEN {d} = floor({d}) THEN try_cast({d} AS {type_name}) END)"
+
+
+def _field(doc: str, path: str) -> str:
+    return f"json_extract_string({doc}, '{path}')"
+
+
+# DuckDB statement of the game dimension over the landed ``schedule_docs``
+# table, written independently of the plan above; tests compare the two.
+DIM_GAME_SQL = f"""
+WITH docs AS (
+    SELECT doc_id, ingested_at, payload FROM schedule_docs WHERE json_valid(payload)
+), dates AS (
+    SELECT doc_id, ingested_at, unnest(json_extract(payload, '$.dates[*]')) AS d,
+           generate_subscripts(json_extract(payload, '$.dates[*]'), 1) AS date_pos
+    FROM docs
+), games AS (
+    SELECT doc_id, ingested_at, date_pos, {_field('d', '$.date')} AS date_text,
+           unnest(json_extract(d, '$.games[*]')) AS g,
+           generate_subscripts(json_extract(d, '$.games[*]'), 1) AS game_pos
+    FROM dates
+), typed AS (
+    SELECT {_lenient_int_sql(_field('g', '$.gamePk'), 'BIGINT')} AS game_pk,
+           coalesce(try_strptime(substr(date_text, 1, 10), '%Y-%m-%d'),
+                    try_strptime(substr({_field('g', '$.gameDate')}, 1, 10), '%Y-%m-%d'))::DATE AS game_date,
+           nullif({_field('g', '$.gameType')}, 'NaN') AS game_type,
+           {_lenient_int_sql(_field('g', '$.season'))} AS season,
+           {_lenient_int_sql(_field('g', '$.teams.home.team.id'))} AS home_team_id,
+           {_lenient_int_sql(_field('g', '$.teams.away.team.id'))} AS away_team_id,
+           {_lenient_int_sql(_field('g', '$.teams.home.leagueRecord.wins'))} AS home_wins,
+           {_lenient_int_sql(_field('g', '$.teams.home.leagueRecord.losses'))} AS home_losses,
+           {_lenient_int_sql(_field('g', '$.teams.away.leagueRecord.wins'))} AS away_wins,
+           {_lenient_int_sql(_field('g', '$.teams.away.leagueRecord.losses'))} AS away_losses,
+           {_lenient_int_sql(_field('g', '$.venue.id'))} AS venue_id,
+           lower(nullif({_field('g', '$.doubleheader')}, 'NaN')) AS doubleheader,
+           lower(nullif({_field('g', '$.dayNight')}, 'NaN')) AS day_night,
+           {_lenient_int_sql(_field('g', '$.gamesInSeries'))} AS games_in_series,
+           {_lenient_int_sql(_field('g', '$.seriesGameNumber'))} AS series_game_number,
+           row_number() OVER (PARTITION BY {_lenient_int_sql(_field('g', '$.gamePk'), 'BIGINT')}
+                              ORDER BY ingested_at DESC, doc_id DESC, date_pos DESC, game_pos DESC) AS rn
+    FROM games
+)
+SELECT game_pk, game_date, game_type, season, home_team_id, away_team_id, home_wins, home_losses,
+       away_wins, away_losses, venue_id, doubleheader, day_night, games_in_series, series_game_number
+FROM typed WHERE rn = 1 AND game_pk IS NOT NULL
+"""
