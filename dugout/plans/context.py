@@ -181,3 +181,66 @@ def annotate_pitchers(fact_pa: DataFrame, season_stats: DataFrame) -> DataFrame:
         "K rate %.1f%%, whiff rate %.1f%%, avg velo %.1f mph",
         100 * F.col("k_rate"), 100 * F.col("whiff_rate"), F.col("avg_speed")))
     return j.select("pitcher", "game_pk", "season", "k_rate", "whiff_rate", "avg_speed", caption.alias("caption"))
+
+
+# ------------------------------------------------------------ reference SQL
+#
+# DuckDB statements over the landed tables, composed from the fact statements
+# and written independently of the plans above; tests compare the two.
+
+def _fp() -> str:
+    from dugout.plans.facts import FACT_PITCH_WIDE_SQL
+    return FACT_PITCH_WIDE_SQL
+
+
+def _fpa() -> str:
+    from dugout.plans.facts import FACT_PA_SQL
+    return FACT_PA_SQL
+
+
+BATTER_VS_PITCH_TYPE_SQL = f"""
+SELECT batter, pitch_type, season, count(*) AS pitches,
+       avg(is_whiff::INT) AS whiff_rate, avg(is_swing::INT) AS swing_rate,
+       avg(is_called_strike::INT) AS called_strike_rate
+FROM ({_fp()}) WHERE pitch_type IS NOT NULL
+GROUP BY batter, pitch_type, season
+"""
+
+PITCHER_PITCH_TYPE_SQL = f"""
+SELECT pitcher, pitch_type, season, count(*) AS pitches, avg(release_speed) AS avg_speed,
+       avg(is_whiff::INT) AS whiff_rate, avg((is_whiff OR is_called_strike)::INT) AS csw_rate
+FROM ({_fp()}) WHERE pitch_type IS NOT NULL
+GROUP BY pitcher, pitch_type, season
+"""
+
+PITCH_MOVEMENT_SQL = f"""
+SELECT pitch_id, pitcher, season, pitch_type, 12 * pfx_x AS break_x_in, 12 * pfx_z AS break_z_in,
+       release_speed, release_spin_rate
+FROM ({_fp()}) WHERE pitch_type IS NOT NULL AND pfx_x IS NOT NULL AND pfx_z IS NOT NULL
+"""
+
+VELOCITY_BY_PITCH_TYPE_SQL = f"""
+SELECT *, row_number() OVER (PARTITION BY pitcher, season ORDER BY pitches DESC, pitch_type)::INT AS usage_rank
+FROM (SELECT pitcher, season, pitch_type, count(*) AS pitches, avg(release_speed) AS avg_speed,
+             avg(is_whiff::INT) AS whiff_rate
+      FROM ({_fp()}) WHERE pitch_type IS NOT NULL
+      GROUP BY pitcher, season, pitch_type HAVING count(*) >= 20)
+"""
+
+PITCHER_SEASON_SQL = f"""
+WITH pa AS (
+    SELECT pitcher, season, count(*) AS pa,
+           count_if(lower(events) IN ('strikeout', 'strikeout_double_play')) AS strikeouts,
+           count_if(lower(events) = 'walk') AS walks
+    FROM ({_fpa()}) GROUP BY pitcher, season
+), pt AS (
+    SELECT pitcher, season, count(*) AS pitches, avg(release_speed) AS avg_speed,
+           count_if(is_whiff) AS whiffs, count_if(is_whiff OR is_called_strike) AS csw
+    FROM ({_fp()}) GROUP BY pitcher, season
+)
+SELECT pa.pitcher, pa.season, pa.pa, pa.strikeouts, pa.walks,
+       pa.strikeouts / nullif(pa.pa, 0) AS k_rate, pa.walks / nullif(pa.pa, 0) AS bb_rate,
+       coalesce(pt.pitches, 0) AS pitches, pt.avg_speed,
+       pt.whiffs / nullif(pt.pitches, 0) AS whiff_rate, pt.csw / nullif(pt.pitches, 0) AS csw_rate
+FROM pa LEFT JOIN pt ON pt.pitcher = pa.pitcher AND pt.season = pa.season
+"""

@@ -154,3 +154,47 @@ PITCH_SHAPE_FEATURE_COLUMNS = [
     "break_per_1000_rpm", "arm_side_break", "platoon", "is_csw", "is_contact", "is_foul_contact",
     "is_in_play",
 ]
+
+
+# ------------------------------------------------------------ reference SQL
+#
+# DuckDB statements over the landed ``pitch_feed`` and ``schedule_docs``
+# tables, composed from the staging and game-dimension statements and written
+# independently of the plans above; tests compare the two.
+
+def _fact_games_sql() -> str:
+    from dugout.plans.schedule import DIM_GAME_SQL
+    return f"SELECT * FROM ({DIM_GAME_SQL}) WHERE coalesce(game_type <> 'E', true)"
+
+
+def _fact_pa_sql() -> str:
+    from dugout.plans.pitches import PLATE_APPEARANCES_SQL
+    return f"""
+WITH pa AS ({PLATE_APPEARANCES_SQL}), g AS ({_fact_games_sql()})
+SELECT pa.game_pk * 1000 + pa.game_counter AS pa_id, pa.game_pk, pa.game_counter, g.season, g.game_date,
+       g.game_type, pa.batter, pa.pitcher, pa.events, pa.last_description, pa.rbi, pa.outs
+FROM pa JOIN g ON g.game_pk = pa.game_pk
+"""
+
+
+def _fact_pitch_sql() -> str:
+    from dugout.plans.pitches import STAGED_PITCH_FLAGS_SQL
+    return f"""
+WITH p AS ({STAGED_PITCH_FLAGS_SQL}), g AS ({_fact_games_sql()})
+SELECT (p.game_pk * 1000 + p.game_counter) * 1000 + p.pitch_number AS pitch_id,
+       p.game_pk * 1000 + p.game_counter AS pa_id, p.pitch_number, p.pitcher, p.batter,
+       p.stand AS batter_stand, p.pitch_type, p.release_speed, p.zone, p.is_whiff, p.is_swing,
+       p.is_called_strike, p.is_bip, p.is_foul, p.delta_run_exp,
+       g.season, p.pfx_x, p.pfx_z, p.release_spin_rate
+FROM p JOIN g ON g.game_pk = p.game_pk
+"""
+
+
+FACT_PA_SQL = _fact_pa_sql()
+# Pitch facts with the season and movement columns the context statements use.
+FACT_PITCH_WIDE_SQL = _fact_pitch_sql()
+FACT_PITCH_SQL = f"""
+SELECT pitch_id, pa_id, pitch_number, pitcher, batter, batter_stand, pitch_type, release_speed, zone,
+       is_whiff, is_swing, is_called_strike, is_bip, is_foul, delta_run_exp
+FROM ({FACT_PITCH_WIDE_SQL})
+"""

@@ -241,7 +241,7 @@ def _bound(expr: str, lo, hi) -> str:
 _MERGED_COLUMNS = [
     "game_date", "pitcher", "batter", "stand", "p_throws", "description", "events", "pitch_type",
     "release_speed", "effective_speed", "release_spin_rate", "plate_x", "plate_z", "sz_top", "sz_bot",
-    "zone", "balls", "strikes", "delta_run_exp", "bat_score", "post_bat_score", "launch_speed",
+    "zone", "balls", "strikes", "delta_run_exp", "bat_score", "post_bat_score", "launch_speed", "pfx_x", "pfx_z",
     "launch_angle", "hit_distance_sc", "hc_x", "hc_y", "bb_type", "estimated_ba_using_speedangle",
     "estimated_woba_using_speedangle", "estimated_slg_using_speedangle",
 ]
@@ -254,6 +254,7 @@ WITH typed AS (
            {_bound(_nan('effective_speed'), 60, 110)} AS effective_speed,
            {_bound(_nan('release_spin_rate'), 500, 3500)} AS release_spin_rate,
            {_bound(_nan('plate_x'), -3, 3)} AS plate_x,
+           {_bound(_nan('pfx_x'), -5, 5)} AS pfx_x, {_bound(_nan('pfx_z'), -4.5, 4.5)} AS pfx_z,
            {_bound(_nan('plate_z'), 0, 7)} AS plate_z,
            {_nan('sz_top')} AS sz_top, {_nan('sz_bot')} AS sz_bot,
            {_bound('zone', 1, 14)} AS zone, {_bound('balls', 0, 3)} AS balls,
@@ -302,7 +303,7 @@ SELECT game_pk, game_counter, pitch_number, batter,
 FROM merged WHERE lower(description) = 'hit_into_play'
 """
 
-AT_BATS_SQL = f"""
+PLATE_APPEARANCES_SQL = f"""
 WITH merged AS ({_STAGED_ALL_SQL}),
 flags AS (SELECT *, {_PITCH_FLAGS_SQL} FROM merged),
 pa AS (
@@ -327,10 +328,20 @@ SELECT game_pk, game_counter, pitcher, batter, events, last_pitch_number, pitch_
              ELSE 0 END)::INT AS outs,
        coalesce(lower(last_description) = 'hit_into_play', false) AS is_bip,
        coalesce(lower(events) IN ('walk', 'intent_walk'), false) AS is_walk,
-       coalesce(lower(events) IN ('strikeout', 'strikeout_double_play'), false) AS is_strikeout
+       coalesce(lower(events) IN ('strikeout', 'strikeout_double_play'), false) AS is_strikeout,
+       last_description
 FROM pa
 """
 
+AT_BATS_SQL = f"""
+SELECT * EXCLUDE (last_description) FROM ({PLATE_APPEARANCES_SQL})
+"""
+
+STAGED_PITCH_FLAGS_SQL = f"""
+WITH merged AS ({_STAGED_ALL_SQL})
+SELECT *, {_PITCH_FLAGS_SQL} FROM merged
+"""
+
 
 # --------------------------------------------------------- landing and checks
 

@@ -68,7 +68,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return v
     if isinstance(v, pd.Timestamp):
         return v.date() if v == v.normalize() else v.to_pydatetime()
     return v
@@ -78,14 +78,21 @@ def rows_of(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
     out = []
     for rec in df[columns].itertuples(index=False, name=None):
         out.append(tuple(_norm(v) for v in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(out, key=lambda r: tuple((x is None, str(round(x, 4) if isinstance(x, float) else x))
+                                           for x in r))
+
+
+def _same(x, y) -> bool:
+    if isinstance(x, float) or isinstance(y, float):
+        return x is not None and y is not None and math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9)
+    return x == y
 
 
 def assert_same_rows(result: DataFrame, expected: pd.DataFrame) -> None:
-    """The Spark result and the expected rows are equal as multisets (floats to 6 places)."""
+    """The Spark result and the expected rows are equal as multisets (floats to a relative 1e-9)."""
     got = result.toPandas()
     assert list(got.columns) == list(expected.columns), (list(got.columns), list(expected.columns))
     a, b = rows_of(got, list(got.columns)), rows_of(expected, list(got.columns))
     assert len(a) == len(b), (len(a), len(b))
-    diffs = [(x, y) for x, y in zip(a, b) if x != y]
+    diffs = [(x, y) for x, y in zip(a, b) if not all(_same(u, v) for u, v in zip(x, y))]
     assert not diffs, diffs[:5]
