@@ -702,3 +702,16 @@ def extract_manifest(spark: SparkSession, root: str) -> DataFrame:
 def staging_conformance_report(spark: SparkSession, root: str) -> DataFrame:
     """Bound, rule and NULL violations that pitch staging corrects or rejects."""
     return pitches.conformance_report(_wh(spark, root).pitch_feed)
+
+
+def pitch_null_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Share of NULL (or NaN) values per column of the landed pitch rows."""
+    from dugout.operators.checks import null_rates
+    return null_rates(_wh(spark, root).pitch_feed)
+
+
+def warehouse_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Domain, identifier and key checks over the built warehouse tables."""
+    from dugout.plans import quality
+    wh = _wh(spark, root)
+    return quality.warehouse_checks(wh.milb_batting, wh.prospects, wh.fact_pa, wh.fact_pitch, wh.transactions)

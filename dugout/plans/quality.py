@@ -244,3 +244,45 @@ LATERAL (SELECT unnest([
                 "bip_incomplete", "hit_not_in_play", "walk_not_ball", "strikeout_not_strike"])}
 ], recursive := true)) AS u
 """
+
+
+# -------------------------------------------------------- warehouse checks
+
+# Allowed minor-league sport ids and levels, and the range of major-league org ids.
+MINOR_SPORT_IDS = [11, 12, 13, 14, 16]
+MINOR_LEVELS = ["AAA", "AA", "A+", "A", "ROK"]
+MAJOR_ORG_IDS = (108, 158)
+
+
+def warehouse_checks(milb_batting: DataFrame, prospects: DataFrame, fact_pa: DataFrame,
+                     fact_pitch: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Domain, identifier and key checks over built tables, one row per
+    (table, check) with violations, rows and share."""
+    from dugout.operators.checks import domain_violations, invalid_identifiers
+
+    def dup_count(df, keys, table):
+        counts = df.groupBy(*keys).count().agg(
+            F.count_if(F.col("count") > 1).alias("violations"), F.sum("count").alias("rows"))
+        return counts.select(F.lit(table).alias("table"), F.lit("duplicate_keys").alias("check"),
+                             F.col("violations").cast("bigint"), F.col("rows").cast("bigint"),
+                             F.try_divide(F.col("violations").cast("double"), F.col("rows").cast("double"))
+                             .alias("share"))
+
+    def tagged(df, table):
+        return df.select(F.lit(table).alias("table"), "check", "violations", "rows", "share")
+
+    parts = [
+        tagged(domain_violations(milb_batting, {"sport_id": MINOR_SPORT_IDS, "level": MINOR_LEVELS}),
+               "milb_batting_game_logs"),
+        tagged(invalid_identifiers(milb_batting, ["player_id"]), "milb_batting_game_logs"),
+        tagged(domain_violations(prospects, {"level": MINOR_LEVELS, "parent_org_id": MAJOR_ORG_IDS}),
+               "dim_prospects"),
+        tagged(invalid_identifiers(prospects, ["player_id", "season"]), "dim_prospects"),
+        tagged(invalid_identifiers(transactions, ["transaction_id"]), "dim_transaction"),
+        dup_count(fact_pa, ["game_pk", "game_counter"], "fact_pa"),
+        dup_count(fact_pitch, ["game_pk", "game_counter", "pitch_number"], "fact_pitch"),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
