@@ -215,7 +215,7 @@ def lineups(first_docs: DataFrame, existing: DataFrame | None = None) -> DataFra
     return out
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------- DuckDB statements
 
 def _lenient_int_sql(text: str, type_name: str = "INTEGER") -> str:
     d = f"try_cast(trim({text}) AS DOUBLE)"

@@ -156,7 +156,7 @@ PITCH_SHAPE_FEATURE_COLUMNS = [
 ]
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------- DuckDB statements
 #
 # DuckDB statements over the landed ``pitch_feed`` and ``schedule_docs``
 # tables, composed from the staging and game-dimension statements and written

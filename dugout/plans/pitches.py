@@ -188,7 +188,7 @@ def observed_players(pitch_feed: DataFrame) -> DataFrame:
     return ids.where(F.col("player_id").isNotNull()).distinct()
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------- DuckDB statements
 #
 # DuckDB statements of the staging results over the landed ``pitch_feed``
 # table, written independently of the DataFrame plans above; tests compare the

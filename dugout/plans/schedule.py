@@ -113,7 +113,7 @@ def coverage_gaps(games: DataFrame, first_season: int = 2019, last_season: int =
     return grid.join(seen, ["season", "month", "league_level"], "left_anti")
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------- DuckDB statements
 
 def _lenient_int_sql(text: str, type_name: str = "INTEGER") -> str:
     """Integral number text (``'3'``, ``'2024.0'``) to an integer, else NULL."""
