@@ -114,6 +114,44 @@ def build_warehouse(wh: Warehouse, out: str) -> list[tuple[str, str, str]]:
     return w
 
 
+# Warehouse attributes stored by the build, with their layer and table name.
+STORED_ATTRIBUTES = [
+    ("staged_pitches", "staging", "statcast_pitches"),
+    ("staged_batted_balls", "staging", "statcast_batted_balls"),
+    ("at_bats", "staging", "statcast_at_bats"),
+    ("batting_lines", "staging", "batting_boxscores"),
+    ("pitching_lines", "staging", "pitching_boxscores"),
+    ("milb_batting", "staging", "milb_batting_game_logs"),
+    ("milb_pitching", "staging", "milb_pitching_game_logs"),
+    ("dim_game", "production", "dim_game"),
+    ("players", "production", "dim_player"),
+    ("affiliates", "production", "milb_team_orgs"),
+    ("transactions", "production", "dim_transaction"),
+    ("status_timeline", "production", "fact_player_status_timeline"),
+    ("prospects", "production", "dim_prospects"),
+    ("crosswalk", "production", "id_crosswalk"),
+    ("rankings", "production", "dim_prospect_ranking"),
+    ("active_rosters", "raw", "active_rosters"),
+    ("fact_pa", "production", "fact_pa"),
+    ("fact_pitch", "production", "fact_pitch"),
+    ("fact_batted_balls", "production", "fact_batted_balls"),
+    ("lineups", "production", "fact_lineup"),
+    ("game_totals", "production", "fact_game_totals"),
+    ("player_game_mlb", "production", "fact_player_game_mlb"),
+    ("player_game_milb", "production", "fact_milb_player_game"),
+    ("venue_names", "production", "venue_names"),
+]
+
+
+def stored_warehouse(spark, root: str, out: str, **kwargs) -> Warehouse:
+    """A warehouse whose derived tables are read from a finished build in
+    ``out`` instead of being derived again from the landed tables, so
+    analytic jobs scan only the stored columns they need."""
+    wh = Warehouse(spark, root, **kwargs)
+    return wh.use(**{attr: spark.read.parquet(os.path.join(out, layer, name))
+                     for attr, layer, name in STORED_ATTRIBUTES})
+
+
 def table_counts(wh: Warehouse, written: list[tuple[str, str, str]]) -> DataFrame:
     """Row count per written table, read back from storage."""
     parts = [wh.spark.read.parquet(p).agg(F.count(F.lit(1)).alias("rows"))

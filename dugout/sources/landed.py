@@ -22,8 +22,18 @@ def landed_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
-def read_landed(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one landed table."""
+def read_landed(spark: SparkSession, root: str, name: str, columns: list[str] | None = None,
+                merge_schema: bool = False, ignore_corrupt_files: bool = False) -> DataFrame:
+    """Read one landed table (one or many Parquet files under its path).
+
+    ``merge_schema`` reconciles extracts that arrived with different column
+    sets; ``ignore_corrupt_files`` skips unreadable files (as a backfill over
+    years of extracts wants); ``columns`` selects a subset up front (Spark
+    prunes unused columns from the scan either way)."""
     if name not in LANDED_TABLES:
         raise ValueError(f"unknown landed table {name!r}")
-    return spark.read.parquet(landed_path(root, name))
+    reader = spark.read.option("mergeSchema", str(merge_schema).lower())
+    if ignore_corrupt_files:
+        reader = reader.option("ignoreCorruptFiles", "true")
+    df = reader.parquet(landed_path(root, name))
+    return df.select(*columns) if columns else df

@@ -65,3 +65,17 @@ def test_reloading_the_same_extracts_changes_nothing(spark, small_root):
     assert staged.exceptAll(again).count() == 0
     assert again.exceptAll(staged).count() == 0
     assert again.groupBy("game_pk", "game_counter", "pitch_number").count().where(F.col("count") > 1).count() == 0
+
+
+def test_jobs_over_a_stored_build_match_jobs_over_landed_tables(spark, small_root, tmp_path):
+    from dugout.plans import analytics
+    from dugout.plans.build import build_warehouse, stored_warehouse
+    from dugout.plans.warehouse import Warehouse
+    out = str(tmp_path / "build")
+    written = build_warehouse(Warehouse(spark, small_root), out)
+    assert len(written) > 40
+    stored = stored_warehouse(spark, small_root, out)
+    fresh = Warehouse(spark, small_root)
+    a = analytics.pitching_advanced(stored.fact_pa, stored.fact_pitch, stored.fact_batted_balls)
+    b = analytics.pitching_advanced(fresh.fact_pa, fresh.fact_pitch, fresh.fact_batted_balls)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
