@@ -244,3 +244,27 @@ SELECT pa.pitcher, pa.season, pa.pa, pa.strikeouts, pa.walks,
        pt.whiffs / nullif(pt.pitches, 0) AS whiff_rate, pt.csw / nullif(pt.pitches, 0) AS csw_rate
 FROM pa LEFT JOIN pt ON pt.pitcher = pa.pitcher AND pt.season = pa.season
 """
+
+
+def _fbb() -> str:
+    from dugout.plans.facts import FACT_BATTED_BALLS_SQL
+    return FACT_BATTED_BALLS_SQL
+
+
+LEAGUE_XWOBA_BY_TYPE_SQL = f"""
+SELECT pitch_type, season, count(*) AS batted_balls, avg(xwoba) AS avg_xwoba
+FROM ({_fbb()}) WHERE xwoba IS NOT NULL AND pitch_type IS NOT NULL
+GROUP BY pitch_type, season
+"""
+
+BATTER_CONTACT_SEASON_SQL = f"""
+SELECT batter, season, count(*) AS batted_balls, avg(launch_speed) AS avg_launch_speed,
+       count_if(launch_speed >= 95) / nullif(count(launch_speed), 0) AS hard_hit_rate,
+       count_if(launch_speed >= 98
+                AND launch_angle >= greatest(26 - (launch_speed - 98), 8)
+                AND launch_angle <= least(30 + 1.2 * (launch_speed - 98), 50))
+           / nullif(count(launch_speed), 0) AS barrel_rate,
+       avg(xwoba) AS avg_xwoba
+FROM ({_fbb()})
+GROUP BY batter, season
+"""

@@ -198,3 +198,17 @@ SELECT pitch_id, pa_id, pitch_number, pitcher, batter, batter_stand, pitch_type,
        is_whiff, is_swing, is_called_strike, is_bip, is_foul, delta_run_exp
 FROM ({FACT_PITCH_WIDE_SQL})
 """
+
+
+def _fact_batted_balls_sql() -> str:
+    from dugout.plans.pitches import STAGED_BATTED_BALLS_SQL
+    return f"""
+WITH bb AS ({STAGED_BATTED_BALLS_SQL}), fp AS ({FACT_PITCH_WIDE_SQL})
+SELECT fp.pitch_id, bb.batter, fp.pitcher, fp.season, fp.pitch_type, bb.launch_speed, bb.launch_angle,
+       bb.xwoba, bb.events
+FROM bb JOIN fp ON fp.pitch_id = (bb.game_pk * 1000 + bb.game_counter) * 1000 + bb.pitch_number
+"""
+
+
+# Batted balls of pitch facts with the pitch's season, type and pitcher.
+FACT_BATTED_BALLS_SQL = _fact_batted_balls_sql()
