@@ -299,3 +299,43 @@ def _one_per_player_game(df: DataFrame) -> DataFrame:
     """A pitcher listed for two teams in one game keeps the line of the highest team id."""
     from dugout.operators.dedup import dedup_by_key
     return dedup_by_key(df, ["player_id", "game_pk"], ["team_id"], keep="last").drop("team_id")
+
+
+# ------------------------------------------------------- DuckDB statements
+#
+# Fantasy batter scores over the landed ``boxscore_docs`` and
+# ``schedule_docs`` tables, composed from the staged-batting and schedule
+# statements and written independently of the plans above; tests compare them.
+
+def _batter_sums_sql() -> str:
+    from dugout.plans.boxscores import BOXSCORE_BATTING_SQL
+    from dugout.plans.schedule import MAJOR_GAMES_SQL
+    stats = ["hits", "doubles", "triples", "home_runs", "rbi", "runs", "walks", "hit_by_pitch",
+             "stolen_bases", "strikeouts", "errors"]
+    sums = ", ".join(f"coalesce(sum(b.{c}), 0) AS {c}" for c in stats)
+    return f"""
+SELECT b.player_id, b.game_pk, g.game_date, {sums}
+FROM ({BOXSCORE_BATTING_SQL}) b JOIN ({MAJOR_GAMES_SQL}) g ON g.game_pk = b.game_pk
+GROUP BY b.player_id, b.game_pk, g.game_date
+"""
+
+
+DK_BATTER_SCORES_SQL = f"""
+SELECT player_id, game_pk, game_date, hits - doubles - triples - home_runs AS singles, doubles, triples,
+       home_runs, rbi, runs, walks, hit_by_pitch, stolen_bases,
+       (3 * (hits - doubles - triples - home_runs) + 5 * doubles + 8 * triples + 10 * home_runs
+        + 2 * (rbi + runs + walks + hit_by_pitch) + 5 * stolen_bases)::DOUBLE AS points
+FROM ({_batter_sums_sql()})
+"""
+
+ESPN_BATTER_SCORES_SQL = f"""
+WITH s AS (SELECT *, hits - doubles - triples - home_runs AS singles FROM ({_batter_sums_sql()}))
+SELECT player_id, game_pk, game_date, singles + 2 * doubles + 3 * triples + 4 * home_runs AS total_bases,
+       (singles >= 1 AND doubles >= 1 AND triples >= 1 AND home_runs >= 1) AS cycle,
+       0 AS gwrbi, 0 AS grand_slam,
+       (hits + runs + singles + 2 * doubles + 3 * triples + 4 * home_runs + rbi + walks - strikeouts
+        + stolen_bases - errors
+        + CASE WHEN singles >= 1 AND doubles >= 1 AND triples >= 1 AND home_runs >= 1 THEN 10 ELSE 0 END
+       )::DOUBLE AS points
+FROM s
+"""

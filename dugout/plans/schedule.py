@@ -127,20 +127,20 @@ def _field(doc: str, path: str) -> str:
 
 # DuckDB statement of the game dimension over the landed ``schedule_docs``
 # table, written independently of the plan above; tests compare the two.
-DIM_GAME_SQL = f"""
+_GAMES_SQL = f"""
 WITH docs AS (
-    SELECT doc_id, ingested_at, payload FROM schedule_docs WHERE json_valid(payload)
+    SELECT doc_id, sport_group, ingested_at, payload FROM schedule_docs WHERE json_valid(payload)
 ), dates AS (
-    SELECT doc_id, ingested_at, unnest(json_extract(payload, '$.dates[*]')) AS d,
+    SELECT doc_id, sport_group, ingested_at, unnest(json_extract(payload, '$.dates[*]')) AS d,
            generate_subscripts(json_extract(payload, '$.dates[*]'), 1) AS date_pos
     FROM docs
 ), games AS (
-    SELECT doc_id, ingested_at, date_pos, {_field('d', '$.date')} AS date_text,
+    SELECT doc_id, sport_group, ingested_at, date_pos, {_field('d', '$.date')} AS date_text,
            unnest(json_extract(d, '$.games[*]')) AS g,
            generate_subscripts(json_extract(d, '$.games[*]'), 1) AS game_pos
     FROM dates
 ), typed AS (
-    SELECT {_lenient_int_sql(_field('g', '$.gamePk'), 'BIGINT')} AS game_pk,
+    SELECT {_lenient_int_sql(_field('g', '$.gamePk'), 'BIGINT')} AS game_pk, sport_group,
            coalesce(try_strptime(substr(date_text, 1, 10), '%Y-%m-%d'),
                     try_strptime(substr({_field('g', '$.gameDate')}, 1, 10), '%Y-%m-%d'))::DATE AS game_date,
            nullif({_field('g', '$.gameType')}, 'NaN') AS game_type,
@@ -160,7 +160,16 @@ WITH docs AS (
                               ORDER BY ingested_at DESC, doc_id DESC, date_pos DESC, game_pos DESC) AS rn
     FROM games
 )
+SELECT * EXCLUDE (rn) FROM typed WHERE rn = 1 AND game_pk IS NOT NULL
+"""
+
+DIM_GAME_SQL = f"""
 SELECT game_pk, game_date, game_type, season, home_team_id, away_team_id, home_wins, home_losses,
        away_wins, away_losses, venue_id, doubleheader, day_night, games_in_series, series_game_number
-FROM typed WHERE rn = 1 AND game_pk IS NOT NULL
+FROM ({_GAMES_SQL})
+"""
+
+# Games of the major-league schedule (sport group 1) with their dates.
+MAJOR_GAMES_SQL = f"""
+SELECT game_pk, game_date FROM ({_GAMES_SQL}) WHERE sport_group = 1
 """
