@@ -270,3 +270,73 @@ FROM (SELECT *, row_number() OVER (PARTITION BY game_pk, team_id, player_id
       FROM lines WHERE player_id IS NOT NULL)
 WHERE rn = 1
 """
+
+
+def _lenient_double_sql(text: str) -> str:
+    d = f"try_cast(trim({text}) AS DOUBLE)"
+    return f"(CASE WHEN isnan({d}) THEN NULL ELSE {d} END)"
+
+
+def _flag_sql(text: str) -> str:
+    t = f"trim({text})"
+    return f"(CASE WHEN {t} IN ('1', '1.0') THEN true WHEN {t} IN ('0', '0.0') THEN false END)"
+
+
+_PITCHING_SQL_INTS = [("hits", "hits"), ("runs", "runs"), ("earned_runs", "earnedRuns"),
+                      ("walks", "baseOnBalls"), ("strikeouts", "strikeOuts"), ("home_runs", "homeRuns"),
+                      ("pitches", "numberOfPitches"), ("batters_faced", "battersFaced"), ("outs", "outs"),
+                      ("wins", "wins"), ("losses", "losses"), ("saves", "saves"),
+                      ("blown_saves", "blownSaves"), ("holds", "holds"), ("hit_batsmen", "hitBatsmen"),
+                      ("pickoffs", "pickoffs")]
+
+def _pitching_stat_sql(key: str) -> str:
+    return f"json_extract_string(p, '$.stats.pitching.{key}')"
+
+
+def _staged_pitching_sql() -> str:
+    from dugout.plans.schedule import MAJOR_GAMES_SQL
+
+    ints = ", ".join(f"{_lenient_int_sql(_pitching_stat_sql(k))} AS {c}" for c, k in _PITCHING_SQL_INTS)
+    flags = ", ".join(f"{_flag_sql(_pitching_stat_sql(k))} AS {c}" for c, k in
+                      [("started", "gamesStarted"), ("complete_game", "completeGames"), ("shutout", "shutouts")])
+    return f"""
+WITH docs AS (
+    SELECT load_id, game_pk, ingested_at, payload,
+           row_number() OVER (PARTITION BY game_pk ORDER BY ingested_at, load_id) AS rn
+    FROM boxscore_docs WHERE json_valid(payload)
+), sides AS (
+    SELECT game_pk, 'away' AS side, json_extract(payload, '$.teams.away') AS t FROM docs WHERE rn = 1
+    UNION ALL
+    SELECT game_pk, 'home', json_extract(payload, '$.teams.home') FROM docs WHERE rn = 1
+), players AS (
+    SELECT game_pk, side, {_lenient_int_sql("json_extract_string(t, '$.team.id')")} AS team_id,
+           unnest(json_keys(json_extract(t, '$.players'))) AS player_key, t
+    FROM sides WHERE json_extract(t, '$.players') IS NOT NULL
+), entries AS (
+    SELECT game_pk, side, team_id, player_key, json_extract(t, '$.players."' || player_key || '"') AS p
+    FROM players
+), lines AS (
+    SELECT game_pk, team_id,
+           {_lenient_int_sql("json_extract_string(p, '$.person.id')", "BIGINT")} AS player_id,
+           substr(json_extract_string(p, '$.person.fullName'), 1, 50) AS player_name,
+           {_lenient_double_sql(_pitching_stat_sql('inningsPitched'))} AS innings_pitched,
+           {ints}, {flags},
+           round({_lenient_double_sql(_pitching_stat_sql('era'))}, 2) AS era,
+           round({_lenient_double_sql(_pitching_stat_sql('whip'))}, 2) AS whip,
+           round({_lenient_double_sql(_pitching_stat_sql('strikePercentage'))}, 3) AS strike_pct,
+           side, player_key
+    FROM entries
+    WHERE json_type(json_extract(p, '$.stats.pitching')) = 'OBJECT'
+      AND len(json_keys(json_extract(p, '$.stats.pitching'))) > 0
+)
+SELECT l.* EXCLUDE (side, player_key, rn)
+FROM (SELECT *, row_number() OVER (PARTITION BY game_pk, team_id, player_id
+                                   ORDER BY side DESC, player_key DESC) AS rn
+      FROM lines WHERE player_id IS NOT NULL) l
+WHERE rn = 1 AND game_pk IN (SELECT game_pk FROM ({MAJOR_GAMES_SQL}))
+"""
+
+
+# DuckDB statement of the staged major-league pitching lines over the landed
+# ``boxscore_docs`` and ``schedule_docs`` tables; tests compare it with the plan.
+STAGED_PITCHING_SQL = _staged_pitching_sql()
