@@ -339,3 +339,39 @@ SELECT player_id, game_pk, game_date, singles + 2 * doubles + 3 * triples + 4 *
        )::DOUBLE AS points
 FROM s
 """
+
+
+def _pitcher_lines_sql() -> str:
+    from dugout.plans.boxscores import STAGED_PITCHING_SQL
+    from dugout.plans.schedule import MAJOR_GAMES_SQL
+    return f"""
+SELECT * FROM (
+    SELECT p.*, g.game_date,
+           p.complete_game AND p.shutout AS cg_shutout, p.complete_game AND p.hits = 0 AS cg_no_hitter,
+           row_number() OVER (PARTITION BY p.player_id, p.game_pk ORDER BY p.team_id DESC) AS rn
+    FROM ({STAGED_PITCHING_SQL}) p LEFT JOIN ({MAJOR_GAMES_SQL}) g ON g.game_pk = p.game_pk)
+WHERE rn = 1
+"""
+
+
+DK_PITCHER_SCORES_SQL = f"""
+SELECT player_id, game_pk, game_date, 2.25 * innings_pitched AS ip_points, strikeouts, wins, earned_runs, hits,
+       walks, coalesce(hit_batsmen, 0) AS hit_batsmen, complete_game, cg_shutout AS shutout,
+       cg_no_hitter AS no_hitter,
+       (2.25 * innings_pitched + 2 * strikeouts + 4 * wins - 2 * earned_runs
+        - 0.6 * (hits + walks + coalesce(hit_batsmen, 0)) + 2.5 * complete_game::INT
+        + 2.5 * cg_shutout::INT + 5 * cg_no_hitter::INT)::DOUBLE AS points
+FROM ({_pitcher_lines_sql()})
+"""
+
+ESPN_PITCHER_SCORES_SQL = f"""
+SELECT player_id, game_pk, game_date,
+       complete_game AND hits = 0 AND walks = 0 AND coalesce(hit_batsmen, 0) = 0 AS perfect_game,
+       cg_no_hitter AS no_hitter,
+       (strikeouts + coalesce(pickoffs, 0) - hits - runs - earned_runs - walks
+        + 2 * (wins - losses + saves - blown_saves) + 3 * floor(innings_pitched)
+        + 3 * complete_game::INT + 3 * cg_shutout::INT + 5 * cg_no_hitter::INT
+        + 5 * (complete_game AND hits = 0 AND walks = 0 AND coalesce(hit_batsmen, 0) = 0)::INT)::DOUBLE
+           AS points
+FROM ({_pitcher_lines_sql()})
+"""
