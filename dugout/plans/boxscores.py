@@ -340,3 +340,43 @@ WHERE rn = 1 AND game_pk IN (SELECT game_pk FROM ({MAJOR_GAMES_SQL}))
 # DuckDB statement of the staged major-league pitching lines over the landed
 # ``boxscore_docs`` and ``schedule_docs`` tables; tests compare it with the plan.
 STAGED_PITCHING_SQL = _staged_pitching_sql()
+
+
+_FIRST_DOCS_SQL = """
+SELECT game_pk, payload FROM (
+    SELECT load_id, game_pk, ingested_at, payload,
+           row_number() OVER (PARTITION BY game_pk ORDER BY ingested_at, load_id) AS rn
+    FROM boxscore_docs WHERE json_valid(payload)) WHERE rn = 1
+"""
+
+
+def _info_sql(label: str) -> str:
+    return (f"json_extract_string(list_filter(json_extract(payload, '$.info[*]'), "
+            f"lambda e: json_extract_string(e, '$.label') = '{label}')[1], '$.value')")
+
+
+# DuckDB statements of the info-entry jobs over the landed ``boxscore_docs``
+# table; tests compare them with the plans above.
+WEATHER_SQL = f"""
+WITH info AS (SELECT game_pk, {_info_sql('Weather')} AS wx, {_info_sql('Wind')} AS wind FROM ({_FIRST_DOCS_SQL})),
+parts AS (
+    SELECT game_pk, wx, wind,
+           regexp_replace(trim(regexp_extract(wx, '^[^,]*,(.*)$', 1)), '\\.+$', '') AS condition_text,
+           regexp_replace(trim(regexp_extract(wind, '^[^,]*,(.*)$', 1)), '\\.+$', '') AS direction_text,
+           try_cast(nullif(regexp_extract(wind, '^\\s*(-?\\d+)', 1), '') AS INTEGER) AS wind_speed
+    FROM info WHERE wx IS NOT NULL AND wind IS NOT NULL
+)
+SELECT game_pk, try_cast(nullif(regexp_extract(wx, '^\\s*(-?\\d+)', 1), '') AS INTEGER) AS temperature,
+       nullif(condition_text, '') AS condition, condition_text IN ('Dome', 'Roof Closed') AS is_dome,
+       wind_speed, nullif(direction_text, '') AS wind_direction,
+       CASE WHEN starts_with(direction_text, 'In') THEN 'in'
+            WHEN starts_with(direction_text, 'Out') THEN 'out'
+            WHEN direction_text IN ('None', 'Calm') OR wind_speed = 0 THEN 'none'
+            ELSE 'cross' END AS wind_category
+FROM parts
+"""
+
+UMPIRES_SQL = f"""
+SELECT game_pk, nullif(regexp_extract(ump, 'HP: ([^.]*)', 1), '') AS hp_umpire
+FROM (SELECT game_pk, {_info_sql('Umpires')} AS ump FROM ({_FIRST_DOCS_SQL})) WHERE ump IS NOT NULL
+"""
