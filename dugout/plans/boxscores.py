@@ -380,3 +380,28 @@ UMPIRES_SQL = f"""
 SELECT game_pk, nullif(regexp_extract(ump, 'HP: ([^.]*)', 1), '') AS hp_umpire
 FROM (SELECT game_pk, {_info_sql('Umpires')} AS ump FROM ({_FIRST_DOCS_SQL})) WHERE ump IS NOT NULL
 """
+
+LINEUPS_SQL = f"""
+WITH sides AS (
+    SELECT game_pk, json_extract(payload, '$.teams.away') AS t FROM ({_FIRST_DOCS_SQL})
+    UNION ALL
+    SELECT game_pk, json_extract(payload, '$.teams.home') FROM ({_FIRST_DOCS_SQL})
+), players AS (
+    SELECT game_pk, {_lenient_int_sql("json_extract_string(t, '$.team.id')")} AS team_id,
+           unnest(json_keys(json_extract(t, '$.players'))) AS player_key, t
+    FROM sides WHERE json_extract(t, '$.players') IS NOT NULL
+), entries AS (
+    SELECT game_pk, team_id, json_extract(t, '$.players."' || player_key || '"') AS p FROM players
+), slots AS (
+    SELECT game_pk, {_lenient_int_sql("json_extract_string(p, '$.person.id')", "BIGINT")} AS player_id, team_id,
+           {_lenient_int_sql("json_extract_string(p, '$.battingOrder')")} AS batting_order,
+           json_extract_string(p, '$.position.abbreviation') AS position
+    FROM entries WHERE json_type(json_extract(p, '$.stats.batting')) = 'OBJECT'
+)
+SELECT game_pk, player_id, team_id, batting_order, (batting_order // 100)::INT AS slot,
+       batting_order % 100 = 0 AS is_starter, position
+FROM (SELECT *, row_number() OVER (PARTITION BY game_pk, player_id
+                                   ORDER BY batting_order % 100, batting_order, team_id) AS rn
+      FROM slots WHERE batting_order > 0 AND player_id IS NOT NULL)
+WHERE rn = 1
+"""
