@@ -227,12 +227,13 @@ _BATTING_SQL_COLUMNS = ", ".join(
     for col, key in [("at_bats", "atBats"), ("runs", "runs"), ("hits", "hits"), ("doubles", "doubles"),
                      ("triples", "triples"), ("home_runs", "homeRuns"), ("rbi", "rbi"),
                      ("walks", "baseOnBalls"), ("strikeouts", "strikeOuts"), ("hit_by_pitch", "hitByPitch"),
-                     ("stolen_bases", "stolenBases")])
+                     ("stolen_bases", "stolenBases"), ("caught_stealing", "caughtStealing"),
+                     ("sac_flies", "sacFlies"), ("left_on_base", "leftOnBase")])
 
 # DuckDB statement of the staged batting lines over the landed
 # ``boxscore_docs`` table, written independently of the plan above; tests
 # compare the two.
-BOXSCORE_BATTING_SQL = f"""
+BATTING_LINES_SQL = f"""
 WITH docs AS (
     SELECT load_id, game_pk, ingested_at, payload,
            row_number() OVER (PARTITION BY game_pk ORDER BY ingested_at, load_id) AS rn
@@ -263,14 +264,19 @@ WITH docs AS (
     WHERE json_type(json_extract(p, '$.stats.batting')) = 'OBJECT'
       AND len(json_keys(json_extract(p, '$.stats.batting'))) > 0
 )
-SELECT game_pk, team_id, player_id, player_name, position, side, at_bats, runs, hits, doubles, triples,
-       home_runs, rbi, walks, strikeouts, hit_by_pitch, stolen_bases, errors, avg
+SELECT * EXCLUDE (rn, player_key)
 FROM (SELECT *, row_number() OVER (PARTITION BY game_pk, team_id, player_id
                                    ORDER BY side DESC, player_key DESC) AS rn
       FROM lines WHERE player_id IS NOT NULL)
 WHERE rn = 1
 """
 
+BOXSCORE_BATTING_SQL = f"""
+SELECT game_pk, team_id, player_id, player_name, position, side, at_bats, runs, hits, doubles, triples,
+       home_runs, rbi, walks, strikeouts, hit_by_pitch, stolen_bases, errors, avg
+FROM ({BATTING_LINES_SQL})
+"""
+
 
 def _lenient_double_sql(text: str) -> str:
     d = f"try_cast(trim({text}) AS DOUBLE)"

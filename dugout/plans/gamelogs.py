@@ -375,3 +375,23 @@ SELECT player_id, game_pk, game_date,
            AS points
 FROM ({_pitcher_lines_sql()})
 """
+
+
+def _game_totals_sql() -> str:
+    from dugout.plans.boxscores import BATTING_LINES_SQL
+    from dugout.plans.schedule import GAMES_SQL
+    sums = ", ".join(f"sum(b.{c})::BIGINT AS {c}" for c in GAME_TOTAL_STATS)
+    return f"""
+WITH g AS (SELECT * FROM ({GAMES_SQL}))
+SELECT t.game_pk, t.team_id, CASE WHEN t.team_id = g.home_team_id THEN 'home' ELSE 'away' END AS side,
+       {", ".join(f"t.{c}" for c in GAME_TOTAL_STATS)}
+FROM (SELECT b.game_pk, b.team_id, {sums}
+      FROM ({BATTING_LINES_SQL}) b
+      WHERE b.game_pk IN (SELECT game_pk FROM g WHERE sport_group = 1)
+      GROUP BY b.game_pk, b.team_id) t
+LEFT JOIN g ON g.game_pk = t.game_pk
+"""
+
+
+# DuckDB statement of the team game totals; tests compare it with the plan.
+GAME_TOTALS_SQL = _game_totals_sql()

@@ -127,7 +127,7 @@ def _field(doc: str, path: str) -> str:
 
 # DuckDB statement of the game dimension over the landed ``schedule_docs``
 # table, written independently of the plan above; tests compare the two.
-_GAMES_SQL = f"""
+GAMES_SQL = f"""
 WITH docs AS (
     SELECT doc_id, sport_group, ingested_at, payload FROM schedule_docs WHERE json_valid(payload)
 ), dates AS (
@@ -166,10 +166,10 @@ SELECT * EXCLUDE (rn) FROM typed WHERE rn = 1 AND game_pk IS NOT NULL
 DIM_GAME_SQL = f"""
 SELECT game_pk, game_date, game_type, season, home_team_id, away_team_id, home_wins, home_losses,
        away_wins, away_losses, venue_id, doubleheader, day_night, games_in_series, series_game_number
-FROM ({_GAMES_SQL})
+FROM ({GAMES_SQL})
 """
 
 # Games of the major-league schedule (sport group 1) with their dates.
 MAJOR_GAMES_SQL = f"""
-SELECT game_pk, game_date FROM ({_GAMES_SQL}) WHERE sport_group = 1
+SELECT game_pk, game_date FROM ({GAMES_SQL}) WHERE sport_group = 1
 """
