@@ -89,3 +89,89 @@ def status_timeline(txns: DataFrame) -> DataFrame:
                     "status_end_date",
                     F.datediff("status_end_date", "status_start_date").alias("duration_days"),
                     F.year("status_start_date").alias("season"))
+
+
+# ------------------------------------------------------- DuckDB statements
+
+def _int_sql(text: str, type_name: str = "INTEGER") -> str:
+    d = f"try_cast(trim({text}) AS DOUBLE)"
+    return f"(CASE WHEN {d} = floor({d}) THEN try_cast({d} AS {type_name}) END)"
+
+
+def _date_sql(text: str) -> str:
+    return f"try_strptime(substr({text}, 1, 10), '%Y-%m-%d')::DATE"
+
+
+def _t(path: str) -> str:
+    return f"json_extract_string(t, '{path}')"
+
+
+# DuckDB statements of the flattened transactions and the status timeline over
+# the landed ``transaction_docs`` table; tests compare them with the plans.
+TRANSACTIONS_SQL = f"""
+WITH docs AS (
+    SELECT request_id, ingested_at, payload FROM transaction_docs WHERE json_valid(payload)
+), rows AS (
+    SELECT request_id, ingested_at, unnest(json_extract(payload, '$.transactions[*]')) AS t,
+           generate_subscripts(json_extract(payload, '$.transactions[*]'), 1) AS pos
+    FROM docs
+), typed AS (
+    SELECT request_id, ingested_at, pos,
+           {_int_sql(_t('$.id'), 'BIGINT')} AS transaction_id,
+           {_int_sql(_t('$.person.id'), 'BIGINT')} AS player_id,
+           {_int_sql(_t('$.fromTeam.id'))} AS from_team_id,
+           {_int_sql(_t('$.toTeam.id'))} AS to_team_id,
+           {_date_sql(_t('$.date'))} AS txn_date,
+           {_date_sql(_t('$.effectiveDate'))} AS effective_date,
+           {_date_sql(_t('$.resolutionDate'))} AS resolution_date,
+           {_t('$.typeCode')} AS type_code,
+           {_t('$.description')} AS description
+    FROM rows
+), first AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY ingested_at, request_id, pos) AS rn
+        FROM typed WHERE player_id IS NOT NULL AND transaction_id IS NOT NULL) WHERE rn = 1
+), flagged AS (
+    SELECT *, coalesce(description, '') AS d, coalesce(type_code = 'SC', false) AS sc FROM first
+)
+SELECT transaction_id, player_id, from_team_id, to_team_id, txn_date, effective_date, resolution_date,
+       type_code, description,
+       sc AND regexp_matches(d, '(?i)placed .* on the .* injured list') AS is_il_placement,
+       sc AND regexp_matches(d, '(?i)activated .* from the .* injured list') AS is_il_activation,
+       sc AND regexp_matches(d, '(?i)transferred .* to the .* injured list') AS is_il_transfer,
+       CASE WHEN regexp_matches(d, '(?i)60-day') THEN 60 WHEN regexp_matches(d, '(?i)15-day') THEN 15
+            WHEN regexp_matches(d, '(?i)10-day') THEN 10 WHEN regexp_matches(d, '(?i)7-day') THEN 7 END AS il_days,
+       CASE WHEN sc AND regexp_matches(d, '(?i)placed .* on the .* injured list')
+            THEN nullif(trim(regexp_extract(d, '\\.[ ]+([A-Z][^.]+)\\.?$', 1)), '') END AS injury
+FROM flagged
+"""
+
+STATUS_TIMELINE_SQL = f"""
+WITH t AS ({TRANSACTIONS_SQL}),
+events AS (
+    SELECT player_id, transaction_id, txn_date AS status_start_date, 'IL-' || il_days AS status_type,
+           coalesce(to_team_id, from_team_id) AS team_id FROM t WHERE is_il_placement AND il_days IS NOT NULL
+    UNION ALL SELECT player_id, transaction_id, txn_date, 'active', coalesce(to_team_id, from_team_id)
+              FROM t WHERE is_il_activation
+    UNION ALL SELECT player_id, transaction_id, txn_date, 'option_minors', coalesce(to_team_id, from_team_id)
+              FROM t WHERE type_code = 'ASG'
+    UNION ALL SELECT player_id, transaction_id, txn_date, 'designate', coalesce(to_team_id, from_team_id)
+              FROM t WHERE type_code = 'DFA'
+    UNION ALL SELECT player_id, transaction_id, txn_date, 'release', coalesce(from_team_id, to_team_id)
+              FROM t WHERE type_code = 'REL'
+    UNION ALL SELECT player_id, transaction_id, txn_date, 'trade', to_team_id FROM t WHERE type_code = 'TR'
+), best AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY player_id, status_start_date, status_type
+                                     ORDER BY transaction_id DESC) AS rn
+        FROM events WHERE status_start_date IS NOT NULL) WHERE rn = 1
+)
+SELECT player_id, status_start_date, status_type, team_id, transaction_id,
+       lead(status_start_date) OVER (PARTITION BY player_id ORDER BY status_start_date, transaction_id)
+           AS status_end_date,
+       date_diff('day', status_start_date,
+                 lead(status_start_date) OVER (PARTITION BY player_id ORDER BY status_start_date, transaction_id))::INT
+           AS duration_days,
+       year(status_start_date)::INT AS season
+FROM best
+"""
