@@ -98,3 +98,59 @@ def ranking_lines(landed: DataFrame) -> DataFrame:
     kind = F.nullif(F.lower(F.regexp_extract(stem, r"^\d{4}_(.+)$", 1)), F.lit(""))
     return r.withColumns({"season": season, "source": F.concat(F.lit("fg_"), kind)}).where(
         F.col("season").isNotNull() & F.col("source").isNotNull())
+
+
+# ------------------------------------------------------- DuckDB statements
+
+def _int_sql(text: str, type_name: str = "INTEGER") -> str:
+    d = f"try_cast(trim({text}) AS DOUBLE)"
+    return f"(CASE WHEN {d} = floor({d}) THEN try_cast({d} AS {type_name}) END)"
+
+
+def _double_sql(text: str) -> str:
+    d = f"try_cast(trim({text}) AS DOUBLE)"
+    return f"(CASE WHEN isnan({d}) THEN NULL ELSE {d} END)"
+
+
+def _lines_sql(folder: str) -> str:
+    return f"""
+SELECT DISTINCT file_name, line_number, line FROM landed_csv_lines
+WHERE starts_with(file_name, '{folder}/') AND line_number > 1
+"""
+
+
+# DuckDB statements of the register crosswalk and the sprint-speed table over
+# the landed ``landed_csv_lines`` table; tests compare them with the plans.
+ID_CROSSWALK_SQL = f"""
+WITH r AS (
+    SELECT file_name, line_number, nullif(trim(split_part(line, ',', 1)), '') AS external_id,
+           nullif(trim(split_part(line, ',', 2)), '') AS mlbam
+    FROM ({_lines_sql('register')})
+)
+SELECT external_id, {_int_sql('mlbam', 'BIGINT')} AS player_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY external_id ORDER BY file_name DESC, line_number DESC) AS rn
+    FROM r WHERE external_id IS NOT NULL AND mlbam IS NOT NULL) WHERE rn = 1
+"""
+
+SPRINT_SPEED_SQL = f"""
+WITH l AS (
+    SELECT file_name, line_number,
+           try_cast(nullif(regexp_extract(file_name, 'sprint_speed_(\\d{{4}})\\.csv$', 1), '') AS INTEGER) AS season,
+           regexp_replace(line, '^"[^"]*",', '') AS rest
+    FROM ({_lines_sql('sprint_speed')})
+), typed AS (
+    SELECT file_name, line_number, season,
+           {_int_sql("split_part(rest, ',', 1)", 'BIGINT')} AS player_id,
+           {_int_sql("split_part(rest, ',', 2)")} AS team_id,
+           nullif(trim(split_part(rest, ',', 3)), '') AS position,
+           {_int_sql("split_part(rest, ',', 4)")} AS age,
+           {_int_sql("split_part(rest, ',', 5)")} AS competitive_runs,
+           {_int_sql("split_part(rest, ',', 6)")} AS bolts,
+           {_double_sql("split_part(rest, ',', 7)")} AS hp_to_1b,
+           {_double_sql("split_part(rest, ',', 8)")} AS sprint_speed
+    FROM l
+)
+SELECT season, player_id, team_id, position, age, competitive_runs, bolts, hp_to_1b, sprint_speed FROM (
+    SELECT *, row_number() OVER (PARTITION BY season, player_id ORDER BY file_name DESC, line_number DESC) AS rn
+    FROM typed WHERE player_id IS NOT NULL AND season IS NOT NULL) WHERE rn = 1
+"""
