@@ -156,13 +156,25 @@ WITH docs AS (
            lower(nullif({_field('g', '$.dayNight')}, 'NaN')) AS day_night,
            {_lenient_int_sql(_field('g', '$.gamesInSeries'))} AS games_in_series,
            {_lenient_int_sql(_field('g', '$.seriesGameNumber'))} AS series_game_number,
+           {_field('g', '$.status.abstractGameState')} AS abstract_state,
+           {_field('g', '$.status.detailedState')} AS detailed_state,
+           {_lenient_int_sql(f"coalesce({_field('g', '$.seasonDisplay')}, {_field('g', '$.season')})")}
+               AS season_display,
+           {_lenient_int_sql(_field('g', '$.teams.home.probablePitcher.id'), 'BIGINT')} AS home_pitcher_id,
+           {_lenient_int_sql(_field('g', '$.teams.away.probablePitcher.id'), 'BIGINT')} AS away_pitcher_id,
+           doc_id, ingested_at, date_pos, game_pos,
            row_number() OVER (PARTITION BY {_lenient_int_sql(_field('g', '$.gamePk'), 'BIGINT')}
                               ORDER BY ingested_at DESC, doc_id DESC, date_pos DESC, game_pos DESC) AS rn
     FROM games
 )
-SELECT * EXCLUDE (rn) FROM typed WHERE rn = 1 AND game_pk IS NOT NULL
+SELECT * EXCLUDE (rn, doc_id, ingested_at, date_pos, game_pos) FROM typed WHERE rn = 1 AND game_pk IS NOT NULL
 """
 
+# Every (fetch, game) row of the schedules before the latest fetch is chosen.
+SCHEDULE_ROWS_SQL = GAMES_SQL.replace(
+    "SELECT * EXCLUDE (rn, doc_id, ingested_at, date_pos, game_pos) FROM typed WHERE rn = 1 AND game_pk IS NOT NULL",
+    "SELECT * EXCLUDE (rn) FROM typed WHERE game_pk IS NOT NULL")
+
 DIM_GAME_SQL = f"""
 SELECT game_pk, game_date, game_type, season, home_team_id, away_team_id, home_wins, home_losses,
        away_wins, away_losses, venue_id, doubleheader, day_night, games_in_series, series_game_number
@@ -173,3 +185,27 @@ FROM ({GAMES_SQL})
 MAJOR_GAMES_SQL = f"""
 SELECT game_pk, game_date FROM ({GAMES_SQL}) WHERE sport_group = 1
 """
+
+SCHEDULE_DIM_SQL = f"""
+SELECT game_pk, game_date, game_type, season_display AS season,
+       coalesce(detailed_state, abstract_state) AS status, home_team_id, away_team_id, venue_id,
+       home_pitcher_id AS home_probable_pitcher_id, away_pitcher_id AS away_probable_pitcher_id
+FROM (SELECT *, row_number() OVER (PARTITION BY game_pk
+                                   ORDER BY ingested_at DESC, doc_id DESC, date_pos DESC, game_pos DESC) AS k
+      FROM ({SCHEDULE_ROWS_SQL}) WHERE sport_group = 1 AND game_type IN ('R', 'F', 'D', 'L', 'W'))
+WHERE k = 1
+"""
+
+COVERAGE_GAPS_SQL = f"""
+WITH grid AS (
+    SELECT s.season, m.month, l.league_level
+    FROM range(2019, 2026) s(season), range(4, 10) m(month), (VALUES ('MLB'), ('MiLB')) l(league_level)
+), seen AS (
+    SELECT DISTINCT season, month(game_date) AS month,
+           CASE WHEN sport_group = 21 THEN 'MiLB' ELSE 'MLB' END AS league_level
+    FROM ({GAMES_SQL}) WHERE abstract_state = 'Final'
+)
+SELECT g.season::INT AS season, g.month::INT AS month, g.league_level FROM grid g
+WHERE NOT EXISTS (SELECT 1 FROM seen s WHERE s.season = g.season AND s.month = g.month
+                                        AND s.league_level = g.league_level)
+"""
