@@ -109,3 +109,55 @@ PLAYER_GAME_MILB_COLUMNS = (
     "player_id bigint, game_pk bigint, role string, game_date date, season int, team_id int, "
     "sport_id int, parent_org_id int, ab bigint, hits bigint, home_runs bigint, walks bigint, "
     "strikeouts bigint, stolen_bases bigint, innings_pitched double, earned_runs bigint, started boolean")
+
+
+# ------------------------------------------------------- DuckDB statements
+
+def _int_sql(text: str) -> str:
+    d = f"try_cast(trim({text}) AS DOUBLE)"
+    return f"(CASE WHEN {d} = floor({d}) THEN try_cast({d} AS INTEGER) END)"
+
+
+def _t(path: str) -> str:
+    return f"json_extract_string(t, '{path}')"
+
+
+_TEAM_ROWS_SQL = f"""
+WITH rows AS (
+    SELECT season, sport_id AS request_sport_id, ingested_at,
+           unnest(json_extract(payload, '$.teams[*]')) AS t,
+           generate_subscripts(json_extract(payload, '$.teams[*]'), 1) AS pos
+    FROM team_docs WHERE json_valid(payload)
+)
+SELECT season, request_sport_id, ingested_at, pos, {_int_sql(_t('$.id'))} AS team_id,
+       {_t('$.name')} AS team_name, {_t('$.abbreviation')} AS abbreviation,
+       {_t('$.locationName')} AS location_name, {_int_sql(_t('$.league.id'))} AS league_id,
+       {_int_sql(_t('$.division.id'))} AS division_id, {_int_sql(_t('$.venue.id'))} AS venue_id,
+       {_t('$.venue.name')} AS venue_name,
+       coalesce({_int_sql(_t('$.sport.id'))}, request_sport_id) AS sport_id,
+       coalesce({_int_sql(_t('$.parentOrgId'))}, {_int_sql(_t('$.parentOrg.id'))}) AS parent_org_id,
+       coalesce({_t('$.parentOrgName')}, {_t('$.parentOrg.name')}) AS parent_org_name
+FROM rows
+"""
+
+# DuckDB statements of the affiliate map and the major-league team dimension
+# over the landed ``team_docs`` table; tests compare them with the plans.
+MILB_TEAM_ORGS_SQL = f"""
+SELECT season, team_id, team_name, sport_id,
+       CASE sport_id WHEN 11 THEN 'AAA' WHEN 12 THEN 'AA' WHEN 13 THEN 'A+' WHEN 14 THEN 'A'
+                     WHEN 16 THEN 'ROK' END AS level,
+       parent_org_id, parent_org_name
+FROM (SELECT *, row_number() OVER (PARTITION BY season, team_id
+                                   ORDER BY ingested_at, pos, request_sport_id) AS rn
+      FROM ({_TEAM_ROWS_SQL}) WHERE sport_id IN (11, 12, 13, 14, 16))
+WHERE rn = 1
+"""
+
+TEAM_DIM_SQL = f"""
+WITH major AS (SELECT * FROM ({_TEAM_ROWS_SQL}) WHERE request_sport_id = 1)
+SELECT team_id, team_name, abbreviation, CASE league_id WHEN 103 THEN 'AL' WHEN 104 THEN 'NL' END AS league,
+       division_id, venue_id, venue_name, location_name
+FROM (SELECT *, row_number() OVER (PARTITION BY team_id ORDER BY ingested_at, pos) AS rn
+      FROM major WHERE season = (SELECT max(season) FROM major) AND league_id IN (103, 104))
+WHERE rn = 1
+"""
