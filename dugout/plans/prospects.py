@@ -189,3 +189,36 @@ def active_rosters(roster_docs: DataFrame) -> DataFrame:
                     F.coalesce("current_parent_org_id", "roster_team_id").alias("org_id"),
                     F.col("roster_team_id").alias("team_id"), "position", "status_code", "jersey_number",
                     "ingested_at")
+
+
+# ------------------------------------------------------- DuckDB statements
+
+def _int_sql(text: str, type_name: str = "INTEGER") -> str:
+    d = f"try_cast(trim({text}) AS DOUBLE)"
+    return f"(CASE WHEN {d} = floor({d}) THEN try_cast({d} AS {type_name}) END)"
+
+
+# DuckDB statement of the active-roster entries over the landed
+# ``roster_docs`` table; tests compare it with the plan above.
+ACTIVE_ROSTERS_SQL = f"""
+WITH rows AS (
+    SELECT request_id, team_id, season, roster_type, ingested_at,
+           unnest(json_extract(payload, '$.roster[*]')) AS r,
+           generate_subscripts(json_extract(payload, '$.roster[*]'), 1) AS pos
+    FROM roster_docs WHERE json_valid(payload) AND roster_type IN ('40Man', 'nonRosterInvitees')
+), typed AS (
+    SELECT request_id, ingested_at, pos, roster_type, season, team_id,
+           {_int_sql("json_extract_string(r, '$.person.id')", "BIGINT")} AS player_id,
+           json_extract_string(r, '$.person.fullName') AS full_name,
+           coalesce({_int_sql("json_extract_string(r, '$.person.currentTeam.parentOrgId')")}, team_id) AS org_id,
+           json_extract_string(r, '$.position.abbreviation') AS position,
+           json_extract_string(r, '$.status.code') AS status_code,
+           json_extract_string(r, '$.jerseyNumber') AS jersey_number
+    FROM rows
+)
+SELECT player_id, roster_type, season, full_name, org_id, team_id, position, status_code, jersey_number
+FROM (SELECT *, row_number() OVER (PARTITION BY player_id, roster_type, season
+                                   ORDER BY ingested_at DESC, request_id DESC, pos DESC) AS rn
+      FROM typed WHERE player_id IS NOT NULL)
+WHERE rn = 1
+"""
