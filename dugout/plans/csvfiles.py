@@ -154,3 +154,38 @@ SELECT season, player_id, team_id, position, age, competitive_runs, bolts, hp_to
     SELECT *, row_number() OVER (PARTITION BY season, player_id ORDER BY file_name DESC, line_number DESC) AS rn
     FROM typed WHERE player_id IS NOT NULL AND season IS NOT NULL) WHERE rn = 1
 """
+
+
+def _percent_sql(text: str) -> str:
+    t = f"trim({text})"
+    stripped = f"regexp_replace({t}, '%$', '')"
+    return f"(CASE WHEN ends_with({t}, '%') THEN {_double_sql(stripped)} / 100 ELSE {_double_sql(t)} END)"
+
+
+def _part(i: int) -> str:
+    return f"split_part(rest, ',', {i})"
+
+
+_FIELDING_INTS = ["outs_above_average", "fielding_runs_prevented", "oaa_infront", "oaa_lateral_3b",
+                  "oaa_lateral_1b", "oaa_behind", "oaa_vs_rhh", "oaa_vs_lhh"]
+
+FIELDING_OAA_SQL = f"""
+WITH l AS (
+    SELECT file_name, line_number, regexp_replace(line, '^"[^"]*",', '') AS rest
+    FROM ({_lines_sql('fielding')})
+), typed AS (
+    SELECT file_name, line_number,
+           try_cast(trim(split_part(rest, ',', 1)) AS BIGINT) AS player_id,
+           {_int_sql("split_part(rest, ',', 2)")} AS season,
+           nullif(trim(split_part(rest, ',', 3)), '') AS position,
+           nullif(trim(split_part(rest, ',', 4)), '') AS team_name,
+           {", ".join(f"{_int_sql(_part(i + 5))} AS {c}" for i, c in enumerate(_FIELDING_INTS))},
+           {_percent_sql("split_part(rest, ',', 13)")} AS actual_success_rate,
+           {_percent_sql("split_part(rest, ',', 14)")} AS expected_success_rate,
+           {_percent_sql("split_part(rest, ',', 15)")} AS success_rate_diff
+    FROM l
+)
+SELECT * EXCLUDE (file_name, line_number, rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY player_id, season, position ORDER BY file_name, line_number) AS rn
+    FROM typed WHERE player_id IS NOT NULL) WHERE rn = 1
+"""
