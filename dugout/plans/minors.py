@@ -113,9 +113,9 @@ PLAYER_GAME_MILB_COLUMNS = (
 
 # ------------------------------------------------------- DuckDB statements
 
-def _int_sql(text: str) -> str:
+def _int_sql(text: str, type_name: str = "INTEGER") -> str:
     d = f"try_cast(trim({text}) AS DOUBLE)"
-    return f"(CASE WHEN {d} = floor({d}) THEN try_cast({d} AS INTEGER) END)"
+    return f"(CASE WHEN {d} = floor({d}) THEN try_cast({d} AS {type_name}) END)"
 
 
 def _t(path: str) -> str:
@@ -161,3 +161,56 @@ FROM (SELECT *, row_number() OVER (PARTITION BY team_id ORDER BY ingested_at, po
       FROM major WHERE season = (SELECT max(season) FROM major) AND league_id IN (103, 104))
 WHERE rn = 1
 """
+
+
+def _milb_batting_sql() -> str:
+    from dugout.plans.schedule import GAMES_SQL
+
+    def stat(key):
+        return _int_sql(f"json_extract_string(p, '$.stats.batting.{key}')")
+
+    stats = ", ".join(f"{stat(k)} AS {c}" for c, k in [
+        ("at_bats", "atBats"), ("hits", "hits"), ("doubles", "doubles"), ("triples", "triples"),
+        ("home_runs", "homeRuns"), ("walks", "baseOnBalls"), ("strikeouts", "strikeOuts"),
+        ("stolen_bases", "stolenBases")])
+    player_id = _int_sql("json_extract_string(p, '$.person.id')", "BIGINT")
+    return f"""
+WITH docs AS (
+    SELECT game_pk, payload FROM (
+        SELECT game_pk, payload, row_number() OVER (PARTITION BY game_pk ORDER BY ingested_at, load_id) AS rn
+        FROM boxscore_docs WHERE json_valid(payload)) WHERE rn = 1
+), sides AS (
+    SELECT game_pk, 'away' AS side, json_extract(payload, '$.teams.away') AS t FROM docs
+    UNION ALL
+    SELECT game_pk, 'home', json_extract(payload, '$.teams.home') FROM docs
+), players AS (
+    SELECT game_pk, side, {_int_sql("json_extract_string(t, '$.team.id')")} AS team_id,
+           unnest(json_keys(json_extract(t, '$.players'))) AS player_key, t
+    FROM sides WHERE json_extract(t, '$.players') IS NOT NULL
+), entries AS (
+    SELECT game_pk, side, team_id, player_key, json_extract(t, '$.players."' || player_key || '"') AS p
+    FROM players
+), lines AS (
+    SELECT game_pk, {player_id} AS player_id, team_id, side, player_key, {stats}
+    FROM entries
+    WHERE json_type(json_extract(p, '$.stats.batting')) = 'OBJECT'
+      AND len(json_keys(json_extract(p, '$.stats.batting'))) > 0
+), games AS (
+    SELECT game_pk, game_date, season, sport_id,
+           CASE sport_id WHEN 11 THEN 'AAA' WHEN 12 THEN 'AA' WHEN 13 THEN 'A+' WHEN 14 THEN 'A'
+                         WHEN 16 THEN 'ROK' END AS level
+    FROM ({GAMES_SQL}) WHERE sport_group = 21 AND abstract_state = 'Final'
+), orgs AS ({MILB_TEAM_ORGS_SQL})
+SELECT l.game_pk, l.player_id, l.team_id, g.game_date, g.season, g.sport_id, g.level, o.parent_org_id,
+       l.at_bats, l.hits, l.doubles, l.triples, l.home_runs, l.walks, l.strikeouts, l.stolen_bases
+FROM (SELECT *, row_number() OVER (PARTITION BY game_pk, player_id, team_id ORDER BY side, player_key) AS rn
+      FROM lines WHERE player_id IS NOT NULL) l
+JOIN games g ON g.game_pk = l.game_pk
+LEFT JOIN orgs o ON o.season = g.season AND o.team_id = l.team_id
+WHERE l.rn = 1
+"""
+
+
+# DuckDB statement of the minor-league batting logs over the landed
+# ``boxscore_docs``, ``schedule_docs`` and ``team_docs`` tables.
+MILB_BATTING_SQL = _milb_batting_sql()

@@ -162,6 +162,7 @@ WITH docs AS (
                AS season_display,
            {_lenient_int_sql(_field('g', '$.teams.home.probablePitcher.id'), 'BIGINT')} AS home_pitcher_id,
            {_lenient_int_sql(_field('g', '$.teams.away.probablePitcher.id'), 'BIGINT')} AS away_pitcher_id,
+           {_lenient_int_sql(_field('g', '$.sportId'))} AS sport_id,
            doc_id, ingested_at, date_pos, game_pos,
            row_number() OVER (PARTITION BY {_lenient_int_sql(_field('g', '$.gamePk'), 'BIGINT')}
                               ORDER BY ingested_at DESC, doc_id DESC, date_pos DESC, game_pos DESC) AS rn
