@@ -163,16 +163,9 @@ WHERE rn = 1
 """
 
 
-def _milb_batting_sql() -> str:
+def _milb_logs_sql(kind: str, stats: str, out_columns: str) -> str:
+    """Minor-league logs of final games from the players' ``stats.<kind>`` objects."""
     from dugout.plans.schedule import GAMES_SQL
-
-    def stat(key):
-        return _int_sql(f"json_extract_string(p, '$.stats.batting.{key}')")
-
-    stats = ", ".join(f"{stat(k)} AS {c}" for c, k in [
-        ("at_bats", "atBats"), ("hits", "hits"), ("doubles", "doubles"), ("triples", "triples"),
-        ("home_runs", "homeRuns"), ("walks", "baseOnBalls"), ("strikeouts", "strikeOuts"),
-        ("stolen_bases", "stolenBases")])
     player_id = _int_sql("json_extract_string(p, '$.person.id')", "BIGINT")
     return f"""
 WITH docs AS (
@@ -193,16 +186,15 @@ WITH docs AS (
 ), lines AS (
     SELECT game_pk, {player_id} AS player_id, team_id, side, player_key, {stats}
     FROM entries
-    WHERE json_type(json_extract(p, '$.stats.batting')) = 'OBJECT'
-      AND len(json_keys(json_extract(p, '$.stats.batting'))) > 0
+    WHERE json_type(json_extract(p, '$.stats.{kind}')) = 'OBJECT'
+      AND len(json_keys(json_extract(p, '$.stats.{kind}'))) > 0
 ), games AS (
     SELECT game_pk, game_date, season, sport_id,
            CASE sport_id WHEN 11 THEN 'AAA' WHEN 12 THEN 'AA' WHEN 13 THEN 'A+' WHEN 14 THEN 'A'
                          WHEN 16 THEN 'ROK' END AS level
     FROM ({GAMES_SQL}) WHERE sport_group = 21 AND abstract_state = 'Final'
 ), orgs AS ({MILB_TEAM_ORGS_SQL})
-SELECT l.game_pk, l.player_id, l.team_id, g.game_date, g.season, g.sport_id, g.level, o.parent_org_id,
-       l.at_bats, l.hits, l.doubles, l.triples, l.home_runs, l.walks, l.strikeouts, l.stolen_bases
+SELECT {out_columns}
 FROM (SELECT *, row_number() OVER (PARTITION BY game_pk, player_id, team_id ORDER BY side, player_key) AS rn
       FROM lines WHERE player_id IS NOT NULL) l
 JOIN games g ON g.game_pk = l.game_pk
@@ -211,6 +203,63 @@ WHERE l.rn = 1
 """
 
 
-# DuckDB statement of the minor-league batting logs over the landed
-# ``boxscore_docs``, ``schedule_docs`` and ``team_docs`` tables.
-MILB_BATTING_SQL = _milb_batting_sql()
+def _stat_sql(kind: str, key: str) -> str:
+    return f"json_extract_string(p, '$.stats.{kind}.{key}')"
+
+
+def _flag_sql(text: str) -> str:
+    t = f"trim({text})"
+    return f"(CASE WHEN {t} IN ('1', '1.0') THEN true WHEN {t} IN ('0', '0.0') THEN false END)"
+
+
+# DuckDB statements of the minor-league batting and pitching logs over the
+# landed ``boxscore_docs``, ``schedule_docs`` and ``team_docs`` tables.
+MILB_BATTING_SQL = _milb_logs_sql(
+    "batting",
+    ", ".join(f"{_int_sql(_stat_sql('batting', k))} AS {c}" for c, k in [
+        ("at_bats", "atBats"), ("hits", "hits"), ("doubles", "doubles"), ("triples", "triples"),
+        ("home_runs", "homeRuns"), ("walks", "baseOnBalls"), ("strikeouts", "strikeOuts"),
+        ("stolen_bases", "stolenBases")]),
+    "l.game_pk, l.player_id, l.team_id, g.game_date, g.season, g.sport_id, g.level, o.parent_org_id, "
+    "l.at_bats, l.hits, l.doubles, l.triples, l.home_runs, l.walks, l.strikeouts, l.stolen_bases")
+
+_IP = _stat_sql("pitching", "inningsPitched")
+MILB_PITCHING_SQL = _milb_logs_sql(
+    "pitching",
+    f"(CASE WHEN isnan(try_cast(trim({_IP}) AS DOUBLE)) THEN NULL ELSE try_cast(trim({_IP}) AS DOUBLE) END)"
+    " AS innings_pitched, "
+    + ", ".join(f"{_int_sql(_stat_sql('pitching', k))} AS {c}" for c, k in [
+        ("hits", "hits"), ("runs", "runs"), ("earned_runs", "earnedRuns"), ("walks", "baseOnBalls"),
+        ("strikeouts", "strikeOuts"), ("home_runs", "homeRuns"), ("batters_faced", "battersFaced"),
+        ("pitches", "numberOfPitches")])
+    + ", "
+    + ", ".join(f"{_flag_sql(_stat_sql('pitching', k))} AS {c}" for c, k in [
+        ("started", "gamesStarted"), ("complete_game", "completeGames"), ("shutout", "shutouts"),
+        ("finished", "gamesFinished")]),
+    "l.game_pk, l.player_id, l.team_id, g.game_date, g.season, g.level, o.parent_org_id, l.innings_pitched, "
+    "l.hits, l.runs, l.earned_runs, l.walks, l.strikeouts, l.home_runs, l.batters_faced, l.pitches, "
+    "l.started, l.complete_game, l.shutout, l.finished")
+
+def _player_game_milb_sql() -> str:
+    from dugout.plans.schedule import GAMES_SQL
+    return f"""
+WITH b AS ({MILB_BATTING_SQL}), p AS ({MILB_PITCHING_SQL}),
+g AS (SELECT game_pk, sport_id FROM ({GAMES_SQL}))
+SELECT player_id, game_pk, 'batter' AS role, max(game_date) AS game_date, max(season) AS season,
+       max(team_id) AS team_id, max(sport_id) AS sport_id, max(parent_org_id) AS parent_org_id,
+       sum(at_bats)::BIGINT AS ab, sum(hits)::BIGINT AS hits, sum(home_runs)::BIGINT AS home_runs,
+       sum(walks)::BIGINT AS walks, sum(strikeouts)::BIGINT AS strikeouts,
+       sum(stolen_bases)::BIGINT AS stolen_bases, NULL::DOUBLE AS innings_pitched,
+       NULL::BIGINT AS earned_runs, NULL::BOOLEAN AS started
+FROM b GROUP BY player_id, game_pk
+UNION ALL
+SELECT p.player_id, p.game_pk, 'pitcher', max(p.game_date), max(p.season), max(p.team_id), max(g.sport_id),
+       max(p.parent_org_id), NULL, sum(p.hits)::BIGINT, sum(p.home_runs)::BIGINT, sum(p.walks)::BIGINT,
+       sum(p.strikeouts)::BIGINT, NULL, sum(p.innings_pitched), sum(p.earned_runs)::BIGINT, bool_or(p.started)
+FROM p LEFT JOIN g ON g.game_pk = p.game_pk
+GROUP BY p.player_id, p.game_pk
+"""
+
+
+# DuckDB statement of the minor-league player-games.
+PLAYER_GAME_MILB_SQL = _player_game_milb_sql()
