@@ -286,3 +286,28 @@ def warehouse_checks(milb_batting: DataFrame, prospects: DataFrame, fact_pa: Dat
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def _orphan_keys_sql() -> str:
+    from dugout.plans.boxscores import BATTING_LINES_SQL
+    from dugout.plans.facts import FACT_PA_SQL, FACT_PITCH_SQL
+    from dugout.plans.pitches import OBSERVED_PLAYERS_SQL, STAGED_PITCHES_SQL
+    from dugout.plans.schedule import GAMES_SQL
+    return f"""
+WITH g AS (SELECT game_pk FROM ({GAMES_SQL})), pa AS ({FACT_PA_SQL}),
+players AS ({OBSERVED_PLAYERS_SQL})
+SELECT DISTINCT 'fact_pitch_pa_id' AS "check", pa_id AS key FROM ({FACT_PITCH_SQL})
+WHERE pa_id NOT IN (SELECT pa_id FROM pa)
+UNION ALL
+SELECT DISTINCT 'staged_batting_game_pk', game_pk FROM ({BATTING_LINES_SQL}) WHERE game_pk NOT IN (SELECT game_pk FROM g)
+UNION ALL
+SELECT DISTINCT 'staged_pitches_game_pk', game_pk FROM ({STAGED_PITCHES_SQL}) WHERE game_pk NOT IN (SELECT game_pk FROM g)
+UNION ALL
+SELECT DISTINCT 'fact_pa_batter', batter FROM pa WHERE batter NOT IN (SELECT player_id FROM players)
+UNION ALL
+SELECT DISTINCT 'fact_pa_pitcher', pitcher FROM pa WHERE pitcher NOT IN (SELECT player_id FROM players)
+"""
+
+
+# DuckDB statement of the orphan-key check; tests compare it with the plan.
+ORPHAN_KEYS_SQL = _orphan_keys_sql()
