@@ -222,3 +222,68 @@ FROM (SELECT *, row_number() OVER (PARTITION BY player_id, roster_type, season
       FROM typed WHERE player_id IS NOT NULL)
 WHERE rn = 1
 """
+
+
+def _date_sql(text: str) -> str:
+    return f"try_strptime(substr({text}, 1, 10), '%Y-%m-%d')::DATE"
+
+
+def _prospects_sql() -> str:
+    from dugout.plans.minors import MILB_TEAM_ORGS_SQL
+
+    def person(path: str) -> str:
+        return f"json_extract_string(r, '$.person.{path}')"
+
+    return f"""
+WITH rows AS (
+    SELECT request_id, team_id, season, sport_id, ingested_at,
+           unnest(json_extract(payload, '$.roster[*]')) AS r,
+           generate_subscripts(json_extract(payload, '$.roster[*]'), 1) AS pos
+    FROM roster_docs WHERE json_valid(payload) AND sport_id BETWEEN 11 AND 16
+), typed AS (
+    SELECT request_id, team_id, season, sport_id, ingested_at, pos,
+           {_int_sql(person('id'), 'BIGINT')} AS player_id, {person('fullName')} AS full_name,
+           {_date_sql(person('birthDate'))} AS birth_date, {person('batSide.code')} AS bats,
+           {person('pitchHand.code')} AS throws,
+           coalesce(json_extract_string(r, '$.position.abbreviation'), {person('primaryPosition.abbreviation')})
+               AS position,
+           json_extract_string(r, '$.status.code') AS status_code
+    FROM rows
+), base AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY player_id, season
+                                     ORDER BY sport_id DESC, ingested_at DESC, request_id DESC, pos DESC) AS rn
+        FROM typed WHERE player_id IS NOT NULL) WHERE rn = 1
+), people AS (
+    SELECT * FROM (
+        SELECT {_int_sql("json_extract_string(pp, '$.id')", 'BIGINT')} AS player_id,
+               {_date_sql("json_extract_string(pp, '$.birthDate')")} AS birth_date,
+               json_extract_string(pp, '$.batSide.code') AS bats,
+               json_extract_string(pp, '$.pitchHand.code') AS throws,
+               row_number() OVER (PARTITION BY {_int_sql("json_extract_string(pp, '$.id')", 'BIGINT')}
+                                  ORDER BY ingested_at DESC, request_id DESC, pos DESC) AS rn
+        FROM (SELECT request_id, ingested_at, unnest(json_extract(payload, '$.people[*]')) AS pp,
+                     generate_subscripts(json_extract(payload, '$.people[*]'), 1) AS pos
+              FROM people_docs WHERE json_valid(payload)))
+    WHERE rn = 1 AND player_id IS NOT NULL
+), hydrate AS (
+    SELECT p.* FROM people p
+    WHERE p.player_id IN (SELECT player_id FROM base WHERE birth_date IS NULL)
+), orgs AS ({MILB_TEAM_ORGS_SQL})
+SELECT b.player_id, b.season, b.full_name,
+       CASE WHEN h.player_id IS NOT NULL THEN h.birth_date ELSE b.birth_date END AS birth_date,
+       CASE WHEN h.player_id IS NOT NULL THEN h.bats ELSE b.bats END AS bats,
+       CASE WHEN h.player_id IS NOT NULL THEN h.throws ELSE b.throws END AS throws,
+       b.position, b.team_id, o.parent_org_id, b.sport_id,
+       CASE b.sport_id WHEN 11 THEN 'AAA' WHEN 12 THEN 'AA' WHEN 13 THEN 'A+' WHEN 14 THEN 'A'
+                       WHEN 16 THEN 'ROK' END AS level,
+       b.status_code
+FROM base b
+LEFT JOIN hydrate h ON h.player_id = b.player_id
+LEFT JOIN orgs o ON o.season = b.season AND o.team_id = b.team_id
+"""
+
+
+# DuckDB statement of the prospect dimension over the landed roster, team and
+# people tables; tests compare it with the plan.
+PROSPECTS_SQL = _prospects_sql()
