@@ -287,3 +287,33 @@ LEFT JOIN orgs o ON o.season = b.season AND o.team_id = b.team_id
 # DuckDB statement of the prospect dimension over the landed roster, team and
 # people tables; tests compare it with the plan.
 PROSPECTS_SQL = _prospects_sql()
+
+PROSPECT_TRANSITIONS_SQL = f"""
+WITH p AS (
+    SELECT player_id, season, sport_id, level,
+           lag(sport_id) OVER w AS prev_sport, lag(level) OVER w AS prev_level, lag(season) OVER w AS prev_season
+    FROM ({PROSPECTS_SQL}) WINDOW w AS (PARTITION BY player_id ORDER BY season)
+)
+SELECT player_id, make_date(season, 1, 1) AS event_date, prev_level AS from_level, level AS to_level,
+       prev_sport AS from_sport_id, sport_id AS to_sport_id,
+       CASE WHEN sport_id < prev_sport THEN CASE WHEN sport_id = 1 THEN 'callup' ELSE 'promotion' END
+            WHEN sport_id > prev_sport THEN CASE WHEN prev_sport = 1 THEN 'option' ELSE 'demotion' END
+            ELSE 'lateral' END AS transition_type
+FROM p WHERE prev_season IS NOT NULL AND sport_id IS DISTINCT FROM prev_sport
+"""
+
+
+def _prospect_snapshot_sql() -> str:
+    from dugout.plans.minors import MILB_BATTING_SQL, MILB_PITCHING_SQL
+    return f"""
+WITH p AS ({PROSPECTS_SQL}),
+bg AS (SELECT player_id, season, count(DISTINCT game_pk) AS n FROM ({MILB_BATTING_SQL}) GROUP BY ALL),
+pg AS (SELECT player_id, season, count(DISTINCT game_pk) AS n FROM ({MILB_PITCHING_SQL}) GROUP BY ALL)
+SELECT p.player_id, p.season, p.full_name, p.level, p.parent_org_id,
+       (p.season - year(p.birth_date))::INT AS age, (coalesce(bg.n, 0) + coalesce(pg.n, 0))::INT AS games
+FROM p LEFT JOIN bg ON bg.player_id = p.player_id AND bg.season = p.season
+LEFT JOIN pg ON pg.player_id = p.player_id AND pg.season = p.season
+"""
+
+
+PROSPECT_SNAPSHOT_SQL = _prospect_snapshot_sql()
