@@ -270,7 +270,7 @@ WITH rows AS (
     SELECT p.* FROM people p
     WHERE p.player_id IN (SELECT player_id FROM base WHERE birth_date IS NULL)
 ), orgs AS ({MILB_TEAM_ORGS_SQL})
-SELECT b.player_id, b.season, b.full_name,
+SELECT b.player_id, b.season, b.full_name, o.parent_org_name,
        CASE WHEN h.player_id IS NOT NULL THEN h.birth_date ELSE b.birth_date END AS birth_date,
        CASE WHEN h.player_id IS NOT NULL THEN h.bats ELSE b.bats END AS bats,
        CASE WHEN h.player_id IS NOT NULL THEN h.throws ELSE b.throws END AS throws,
@@ -286,7 +286,8 @@ LEFT JOIN orgs o ON o.season = b.season AND o.team_id = b.team_id
 
 # DuckDB statement of the prospect dimension over the landed roster, team and
 # people tables; tests compare it with the plan.
-PROSPECTS_SQL = _prospects_sql()
+PROSPECTS_WIDE_SQL = _prospects_sql()
+PROSPECTS_SQL = f"SELECT * EXCLUDE (parent_org_name) FROM ({PROSPECTS_WIDE_SQL})"
 
 PROSPECT_TRANSITIONS_SQL = f"""
 WITH p AS (
@@ -317,3 +318,60 @@ LEFT JOIN pg ON pg.player_id = p.player_id AND pg.season = p.season
 
 
 PROSPECT_SNAPSHOT_SQL = _prospect_snapshot_sql()
+
+
+def _rankings_sql() -> str:
+    from dugout.plans.csvfiles import ID_CROSSWALK_SQL
+    fields = "['ext', 'qname', 'name', 'rest']"
+    return f"""
+WITH lines AS (
+    SELECT DISTINCT file_name, line_number, line FROM landed_csv_lines
+    WHERE starts_with(file_name, 'rankings/') AND line_number > 1
+), parts AS (
+    SELECT file_name, line_number,
+           regexp_extract(line, '^([^,]*),(?:"([^"]*)"|([^,]*)),(.*)$', {fields}) AS f,
+           regexp_extract(file_name, '([^/]+)\\.csv$', 1) AS stem
+    FROM lines
+), rows AS (
+    SELECT file_name, line_number,
+           try_cast(nullif(regexp_extract(stem, '^(\\d{{4}})_', 1), '') AS INTEGER) AS season,
+           'fg_' || nullif(lower(regexp_extract(stem, '^\\d{{4}}_(.+)$', 1)), '') AS source,
+           trim(f.ext) AS ext, CASE WHEN f.qname <> '' THEN f.qname ELSE f.name END AS name,
+           split_part(f.rest, ',', 1) AS org, split_part(f.rest, ',', 2) AS top_100,
+           split_part(f.rest, ',', 3) AS org_rank, split_part(f.rest, ',', 4) AS fv,
+           split_part(f.rest, ',', 5) AS eta, split_part(f.rest, ',', 6) AS risk,
+           split_part(f.rest, ',', 7) AS pos, split_part(f.rest, ',', 8) AS current_level
+    FROM parts
+), xw AS (SELECT external_id, player_id FROM ({ID_CROSSWALK_SQL}) WHERE player_id IS NOT NULL
+), cand AS (
+    SELECT DISTINCT lower(trim(full_name)) AS name_key, player_id,
+           lower(trim(coalesce(parent_org_name, ''))) AS cand_org
+    FROM ({PROSPECTS_WIDE_SQL}) WHERE full_name IS NOT NULL
+), need AS (
+    SELECT r.file_name, r.line_number, lower(trim(r.name)) AS name_key, coalesce(lower(trim(r.org)), '') AS hint
+    FROM rows r LEFT JOIN xw ON xw.external_id = r.ext WHERE xw.player_id IS NULL
+), pick AS (
+    SELECT n.file_name, n.line_number,
+           CASE WHEN count(DISTINCT c.player_id) = 1 THEN min(c.player_id)
+                ELSE coalesce(min(c.player_id) FILTER (WHERE n.hint <> '' AND contains(c.cand_org, n.hint)),
+                              min(c.player_id)) END AS name_id
+    FROM need n JOIN cand c ON c.name_key = n.name_key
+    GROUP BY n.file_name, n.line_number
+), resolved AS (
+    SELECT r.*, coalesce(xw.player_id, p.name_id) AS player_id
+    FROM rows r LEFT JOIN xw ON xw.external_id = r.ext
+    LEFT JOIN pick p ON p.file_name = r.file_name AND p.line_number = r.line_number
+    WHERE r.season IS NOT NULL AND r.source IS NOT NULL
+)
+SELECT player_id, season, source, {_int_sql('top_100')} AS overall_rank, {_int_sql('org_rank')} AS org_rank,
+       try_cast(nullif(regexp_extract(trim(fv), '^(\\d+)', 1), '') AS INTEGER) AS future_value,
+       {_int_sql('eta')} AS eta, nullif(trim(risk), '') AS risk, nullif(trim(pos), '') AS position,
+       nullif(trim(current_level), '') AS current_level
+FROM (SELECT *, row_number() OVER (PARTITION BY player_id, season, source ORDER BY file_name, line_number) AS rn
+      FROM resolved WHERE player_id IS NOT NULL)
+WHERE rn = 1
+"""
+
+
+# DuckDB statement of the prospect rankings with id resolution.
+RANKINGS_SQL = _rankings_sql()
