@@ -268,3 +268,35 @@ SELECT batter, season, count(*) AS batted_balls, avg(launch_speed) AS avg_launch
 FROM ({_fbb()})
 GROUP BY batter, season
 """
+
+
+def _names() -> str:
+    from dugout.plans.players import PLAYER_DIM_SQL
+    return f"SELECT player_id, full_name FROM ({PLAYER_DIM_SQL})"
+
+
+K_RATE_LEADERS_SQL = f"""
+WITH s AS (
+    SELECT pitcher, season, count(*) AS pa, count_if(lower(events) = 'strikeout') AS strikeouts
+    FROM ({_fpa()}) GROUP BY pitcher, season HAVING count(*) >= 200
+)
+SELECT s.season, row_number() OVER (PARTITION BY s.season ORDER BY s.strikeouts / s.pa DESC, s.pitcher)::INT
+           AS rank,
+       s.pitcher, n.full_name AS name, s.pa, s.strikeouts, s.strikeouts / s.pa AS k_rate
+FROM s LEFT JOIN ({_names()}) n ON n.player_id = s.pitcher
+"""
+
+BARREL_RATE_LEADERS_SQL = f"""
+WITH s AS (
+    SELECT batter, season, count(*) AS batted_balls,
+           count_if(launch_speed >= 98
+                    AND launch_angle >= greatest(26 - (launch_speed - 98), 8)
+                    AND launch_angle <= least(30 + 1.2 * (launch_speed - 98), 50)) AS barrels
+    FROM ({_fbb()}) WHERE launch_speed IS NOT NULL
+    GROUP BY batter, season HAVING count(*) >= 100
+)
+SELECT s.season, row_number() OVER (PARTITION BY s.season ORDER BY s.barrels / s.batted_balls DESC, s.batter)::INT
+           AS rank,
+       s.batter, n.full_name AS name, s.batted_balls, s.barrels, s.barrels / s.batted_balls AS barrel_rate
+FROM s LEFT JOIN ({_names()}) n ON n.player_id = s.batter
+"""
