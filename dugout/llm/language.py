@@ -15,15 +15,17 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dugout.llm.groups import stored
 from dugout.llm.labelled import bounded_sample, held_out
 
-#: Labelled texts of each language that the model is fitted on, about, and entries that it keeps of each length.
-SAMPLE, ENTRIES = 4000, 40_000
+#: Labelled texts of each language that the model is fitted on, about, and words that it keeps.
+SAMPLE, ENTRIES = 1500, 40_000
 LONGEST = 4
 UNKNOWN = "und"
 #: Words whose scores a worker keeps at most.
 CACHE = 500_000
 _WORD = re.compile(r"[^\W\d_]+")
+_COUNTS = "lang string, entry string, n long"
 
 
 def ngrams(word: str, size: int) -> list[str]:
@@ -32,41 +34,51 @@ def ngrams(word: str, size: int) -> list[str]:
     return [marked[k:k + size] for k in range(max(1, len(marked) - size + 1))]
 
 
-def _counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        seen = Counter()
+        seen = {lang: Counter() for lang in batch["lang"].unique()}
         for lang, text in zip(batch["lang"], batch["text"]):
-            for word, n in Counter(_WORD.findall(text.lower())).items():
-                seen[lang, 0, word] += n
-        for (lang, _, word), n in list(seen.items()):
+            seen[lang].update(_WORD.findall(text.lower()))
+        yield pd.DataFrame([(lang, w, n) for lang, words in seen.items() for w, n in words.items()], columns=["lang", "entry", "n"])
+
+
+def _ngrams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        seen = Counter()
+        for lang, word, n in zip(batch["lang"], batch["entry"], batch["n"]):
             for size in range(1, LONGEST + 1):
                 for gram in ngrams(word, size):
-                    seen[lang, size, gram] += n
-        yield pd.DataFrame([(*k, n) for k, n in seen.items()], columns=["lang", "size", "entry", "n"])
+                    seen[lang, gram] += n
+        yield pd.DataFrame([(*k, n) for k, n in seen.items()], columns=["lang", "entry", "n"])
 
 
 class LanguageModel:
-    """Log frequencies per language of words (size 0) and n-grams (sizes 1 to 4)."""
+    """Log frequencies per language of words (table 0) and of n-grams by length (tables 1 to 4)."""
 
-    def __init__(self, rows: list[tuple[str, int, str, int]]):
-        self.languages = sorted({r[0] for r in rows})
+    def __init__(self, words: list[tuple[str, str, int]], grams: list[tuple[str, str, int]]):
+        self.languages = sorted({lang for lang, _, _ in words})
         place = {x: k for k, x in enumerate(self.languages)}
-        self.tables: list[dict[str, np.ndarray]] = [{} for _ in range(LONGEST + 1)]
-        for lang, size, entry, n in rows:
-            self.tables[size].setdefault(entry, np.full(len(place), 0.5))[place[lang]] += n
-        for table in self.tables:
-            total = sum(table.values(), np.full(len(place), 1.0))
-            for entry, counts in table.items():
-                table[entry] = np.log(counts / total)
+        self.rows: list[dict[str, int]] = [{} for _ in range(LONGEST + 1)]
+        self.logs: list[np.ndarray] = []
+        for table, entries in enumerate([words, *([g for g in grams if len(g[1]) == k] for k in range(1, LONGEST + 1))]):
+            rows = self.rows[table]
+            at = [rows.setdefault(entry, len(rows)) for _, entry, _ in entries]
+            counts = np.full((len(rows), len(place)), 0.5)
+            np.add.at(counts, (at, [place.get(lang, 0) for lang, _, _ in entries]), [n for _, _, n in entries])
+            self.logs.append(np.log(counts / (counts.sum(0) + 1)))
         self.cache: dict[str, np.ndarray] = {}
 
+    def find(self, table: int, entry: str) -> np.ndarray | None:
+        row = self.rows[table].get(entry)
+        return None if row is None else self.logs[table][row]
+
     def word_score(self, word: str) -> np.ndarray:
         """Log frequency of the word, relative to the mean over the languages."""
-        if (score := self.tables[0].get(word)) is None:
+        if (score := self.find(0, word)) is None:
             parts = []
             for gram in ngrams(word, LONGEST):
                 for size in range(min(LONGEST, len(gram)), 0, -1):
-                    if (found := self.tables[size].get(gram[-size:])) is not None:
+                    if (found := self.find(size, gram[-size:])) is not None:
                         parts.append(found)
                         break
             score = np.mean(parts, 0) if parts else np.zeros(len(self.languages))
@@ -91,17 +103,20 @@ class LanguageModel:
 
 def fit_languages(examples: DataFrame, sample: int = SAMPLE, entries: int = ENTRIES, id_column: str = "doc_id",
                   text_column: str = "text", label_column: str = "lang") -> LanguageModel:
-    """Fit on about ``sample`` labelled texts of each language, keeping the ``entries`` most frequent of each length."""
+    """Fit on about ``sample`` labelled texts of each language, keeping the ``entries`` most frequent words
+    and on average as many n-grams of each length."""
     rows = examples.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(label_column).alias("lang"))
     few = bounded_sample(rows.where("text is not null and lang is not null"), "lang", sample, "id")
-    counted = (few.select("lang", "text").mapInPandas(_counts, "lang string, size int, entry string, n long")
-               .groupBy("size", "entry", "lang").agg(F.sum("n").alias("n")))
-    totals = counted.groupBy("size", "entry").agg(F.sum("n").alias("total"), F.collect_list(F.struct("lang", "n")).alias("by"))
-    model = []
-    for size in range(LONGEST + 1):
-        top = totals.where(F.col("size") == size).orderBy(F.desc("total"), "entry").limit(entries).collect()
-        model += [(x.lang, size, r.entry, x.n) for r in top for x in r.by]
-    return LanguageModel(model)
+    few = few.select("lang", "text")
+    words = stored(few.mapInPandas(_words, _COUNTS).groupBy("lang", "entry").agg(F.sum("n").alias("n")), "word-counts")
+
+    def most_frequent(counted: DataFrame, most: int) -> list[tuple[str, str, int]]:
+        top = (counted.groupBy("entry").agg(F.sum("n").alias("total"), F.collect_list(F.struct("lang", "n")).alias("by"))
+               .orderBy(F.desc("total"), "entry").limit(most).collect())
+        return [(x.lang, r.entry, x.n) for r in top for x in r.by]
+
+    grams = words.mapInPandas(_ngrams, _COUNTS).groupBy("lang", "entry").agg(F.sum("n").alias("n"))
+    return LanguageModel(most_frequent(words, entries), most_frequent(grams, LONGEST * entries))
 
 
 def predict_languages(documents: DataFrame, model: LanguageModel, id_column: str = "doc_id",

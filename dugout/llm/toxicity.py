@@ -1,6 +1,8 @@
 """Score texts for toxicity by their nearest labelled examples.
 
-Texts and examples are TF-IDF vectors over the words that tell toxic examples from clean ones.
+Texts and examples are TF-IDF vectors over the words, and beginnings of words, that tell toxic
+examples from clean ones, with one more term for all other words, so that a long text with one
+doubtful word differs from a short one.
 An inverted index keeps, for each word, the examples in blocks with the largest weight in
 each block.  Blocks are searched in order of the best score they could hold, and the search ends when no block
 can improve the nearest examples, so the cosines and their order are exact.  The examples
@@ -12,6 +14,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from math import log, sqrt
 
 import numpy as np
 import pandas as pd
@@ -25,15 +28,49 @@ SAMPLE, WORDS = 5000, 5000
 NEIGHBOURS, BLOCK = 15, 64
 #: Votes of weight 1 that the share of toxic texts counts for.
 PRIOR = 0.5
+#: Beginnings of words that count as terms, in characters, and words whose terms a worker keeps at most.
+STEMS, CACHE = (3, 4, 5, 6), 500_000
+#: The term of all words that tell nothing.
+OTHER = ""
 _WORD = re.compile(r"[^\W\d_]+")
 
 
+def terms(word: str) -> list[str]:
+    """The word and its beginnings, which are marked by a star."""
+    return [word, *(word[:n] + "*" for n in STEMS if n <= len(word))]
+
+
+class Vocabulary:
+    """Telling terms with their weights; ``order`` ranks them, the most telling first."""
+
+    def __init__(self, idf: dict[str, float]):
+        self.idf, self.order, self.known = idf, {t: k for k, t in enumerate(idf)}, {}
+
+    def counts(self, text: str) -> dict[str, int]:
+        """How often each telling term stands for a word of the text, and the share of other words.
+
+        A word counts as the most telling of its terms.  Empty if no word tells anything.
+        """
+        if len(self.known) > CACHE:
+            self.known.clear()
+        known, found, other = self.known, Counter(), 0
+        for word, n in Counter(_WORD.findall(text.lower())).items():
+            if (term := known.get(word)) is None:
+                term = known[word] = min((t for t in terms(word) if t in self.idf), key=self.order.get, default=OTHER)
+            if term:
+                found[term] += n
+            else:
+                other += n
+        return dict(found) | {OTHER: other // found.total()} if found else {}
+
+
 class ToxicExamples:
     """Block-max inverted index over labelled examples (word counts, label, weight)."""
 
-    def __init__(self, idf: dict[str, float], examples: list[tuple[dict[str, int], int]], weights: tuple[float, float], base: float):
-        self.idf, self.base = idf, base
-        examples = sorted(examples, key=lambda e: (max(e[0], key=lambda w: (e[0][w] * idf[w], w)), e[1]))
+    def __init__(self, vocabulary: Vocabulary, examples: list[tuple[dict[str, int], int]], weights: tuple[float, float], base: float):
+        self.vocabulary, self.base = vocabulary, base
+        # examples of like content lie in the same blocks, which keeps the bounds of other blocks low
+        examples = sorted(examples, key=lambda e: (max(e[0], key=lambda t: (t != OTHER, e[0][t], t)), e[0][OTHER], e[1]))
         self.labels = np.array([label for _, label in examples], np.float64)
         self.weights = np.where(self.labels > 0, weights[1], weights[0])
         postings: dict[str, list[tuple[int, float]]] = {}
@@ -48,8 +85,8 @@ class ToxicExamples:
 
     def vector(self, counts: dict[str, int]) -> dict[str, float]:
         """TF-IDF weights of length one."""
-        raw = {w: (1 + np.log(n)) * self.idf[w] for w, n in counts.items()}
-        length = np.sqrt(sum(x * x for x in raw.values()))
+        raw = {t: (1 + log(n)) * self.vocabulary.idf[t] if t else 2 * log(1 + n) for t, n in counts.items()}
+        length = sqrt(sum(x * x for x in raw.values()))
         return {w: x / length for w, x in raw.items()}
 
     def nearest(self, counts: dict[str, int], k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
@@ -74,26 +111,26 @@ class ToxicExamples:
         return ids, scores
 
     def score(self, text: str | None) -> tuple[float, list[str]]:
-        """Probability that the text is toxic, and its words that speak for it."""
-        counts = Counter(w for w in _WORD.findall(text.lower()) if w in self.idf) if text else {}
+        """Probability that the text is toxic, and its terms that speak for it."""
+        counts = self.vocabulary.counts(text) if text else {}
         if not counts:
             return self.base * PRIOR / (1 + PRIOR), []
         ids, scores = self.nearest(counts)
         votes = scores * self.weights[ids]
-        return float(((votes * self.labels[ids]).sum() + PRIOR * self.base) / (votes.sum() + PRIOR)), sorted(counts)
+        return float(((votes * self.labels[ids]).sum() + PRIOR * self.base) / (votes.sum() + PRIOR)), sorted(t for t in counts if t)
 
 
 def _frequencies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        seen = Counter((label, w) for label, text in zip(batch["label"], batch["text"]) for w in set(_WORD.findall(text.lower())))
+        seen = Counter((label, w) for label, text in zip(batch["label"], batch["text"]) for w in {t for word in set(_WORD.findall(text.lower())) for t in terms(word)})
         yield pd.DataFrame([(w, *((n, 0) if label else (0, n))) for (label, w), n in seen.items()], columns=["word", "toxic", "clean"])
 
 
 def fit_toxicity(examples: DataFrame, sample: int = SAMPLE, words: int = WORDS, id_column: str = "doc_id",
                  text_column: str = "text", label_column: str = "toxic") -> ToxicExamples:
-    """Index about ``sample`` examples of each label over the ``words`` most telling words.
+    """Index about ``sample`` examples of each label over the ``words`` most telling terms.
 
-    A word is telling if its share of toxic examples exceeds its share of clean ones by five
+    A term is telling if its share of toxic examples exceeds its share of clean ones by five
     standard errors and three times over.  The sample's labels are weighed back to their true shares.
     """
     rows = (examples.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(label_column).cast("int").alias("label"))
@@ -103,7 +140,7 @@ def fit_toxicity(examples: DataFrame, sample: int = SAMPLE, words: int = WORDS,
     taken = {r.label: r.rows for r in few.groupBy("label").agg(F.count(F.lit(1)).alias("rows")).collect()}
     base = sizes.get(1, 0) / max(1, sum(sizes.values()))
     if not taken.get(0) or not taken.get(1):
-        return ToxicExamples({}, [], (1, 1), base)
+        return ToxicExamples(Vocabulary({}), [], (1, 1), base)
     toxic, clean = F.col("toxic") / taken[1], F.col("clean") / taken[0]
     mean = (F.col("toxic") + F.col("clean")) / (taken[0] + taken[1])
     error = F.sqrt(mean * (1 - mean) * (1 / taken[0] + 1 / taken[1]))
@@ -111,20 +148,20 @@ def fit_toxicity(examples: DataFrame, sample: int = SAMPLE, words: int = WORDS,
                .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
                .where((toxic > clean + 5 * error) & (toxic > 3 * clean))
                .orderBy(F.desc((toxic - clean) / error), "word").limit(words).collect())
-    idf = {r.word: float(np.log(1 + sum(taken.values()) / (r.toxic + r.clean))) for r in telling}
+    vocabulary = Vocabulary({r.word: float(np.log(1 + sum(taken.values()) / (r.toxic + r.clean))) for r in telling})
 
     def counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [Counter(w for w in _WORD.findall(t.lower()) if w in idf) for t in batch["text"]]
+            found = [vocabulary.counts(t) for t in batch["text"]]
             yield pd.DataFrame({"words": [list(c) for c in found], "counts": [list(c.values()) for c in found], "label": batch["label"]})
 
     held = few.mapInPandas(counts, "words array<string>, counts array<int>, label int").where("size(words) > 0").collect()
     weights = tuple(sizes[x] / taken[x] for x in (0, 1))
-    return ToxicExamples(idf, [(dict(zip(r.words, r.counts)), r.label) for r in held], tuple(w / weights[1] for w in weights), base)
+    return ToxicExamples(vocabulary, [(dict(zip(r.words, r.counts)), r.label) for r in held], tuple(w / weights[1] for w in weights), base)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicExamples, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The id with ``score`` (0 to 1) and ``evidence`` (telling words) for every row; null texts are empty."""
+    """The id with ``score`` (0 to 1) and ``evidence`` (telling terms) for every row; null texts are empty."""
     def over(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [model.score(t) for t in batch["text"]]
