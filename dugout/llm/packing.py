@@ -12,6 +12,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -44,21 +45,27 @@ class WordTokenizer:
         return [np.array(x.ids, "<u4").tobytes() for x in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
 
     def __call__(self, texts: list[str]) -> list[bytes]:
-        cut = [[t] if _UNSAFE.search(t) else t.replace(" ", "\0 ").split("\0") if "\0" not in t else [t] for t in texts]
+        cut = [[t] if _UNSAFE.search(t) or "\0" in t else t.replace(" ", "\0 ").split("\0") for t in texts]
+        whole = {words[0] for words in cut if len(words) == 1}
         if len(self.words) > CACHE:
             self.words.clear()
-        new = list({w for words in cut for w in words if w not in self.words})
+        new = list(set().union(*cut) - self.words.keys())
         self.words.update(zip(new, self.encode(new)))
-        ids = [b"".join([self.words[w] for w in words]) for words in cut]
-        for words in cut:
-            if len(words) == 1:
-                self.words.pop(words[0], None)
+        ids = [b"".join(map(self.words.__getitem__, words)) for words in cut]
+        for text in whole:
+            del self.words[text]
         return ids
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of this worker; its cache serves all tasks that the worker runs."""
+    return WordTokenizer(path)
+
+
 def _pieces(tokenizer_path: str, capacity: int, end: int):
     def over(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer, stop = WordTokenizer(tokenizer_path), np.array([end], "<u4").tobytes()
+        tokenizer, stop = word_tokenizer(tokenizer_path), np.array([end], "<u4").tobytes()
         for batch in batches:
             for at in range(0, len(batch), 512):
                 some, rows = batch.iloc[at:at + 512], []
