@@ -34,6 +34,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+#: Rows of a few numbers that are sent whole to every executor at most, about 50 MB.
+SMALL = 2_000_000
+
+
+def small(df: DataFrame) -> DataFrame:
+    """``df`` with a broadcast hint if it has few enough rows; larger tables are joined by a shuffle.
+
+    For tables of ids that meet whole texts, which then stay where they are read.
+    """
+    return F.broadcast(df) if df.limit(SMALL + 1).count() <= SMALL else df
+
+
 def tiles(members: DataFrame, key: str, weight: str, block: int) -> DataFrame:
     """Deal the rows of each key into tiles in which every two rows of the key meet.
 

@@ -59,43 +59,44 @@ class LanguageModel:
         self.languages = sorted({lang for lang, _, _ in words})
         place = {x: k for k, x in enumerate(self.languages)}
         self.rows: list[dict[str, int]] = [{} for _ in range(LONGEST + 1)]
-        self.logs: list[np.ndarray] = []
+        logs, size = [np.empty((0, len(place)))], 0
         for table, entries in enumerate([words, *([g for g in grams if len(g[1]) == k] for k in range(1, LONGEST + 1))]):
             rows = self.rows[table]
-            at = [rows.setdefault(entry, len(rows)) for _, entry, _ in entries]
+            at = [rows.setdefault(entry, size + len(rows)) - size for _, entry, _ in entries]
             counts = np.full((len(rows), len(place)), 0.5)
             np.add.at(counts, (at, [place.get(lang, 0) for lang, _, _ in entries]), [n for _, _, n in entries])
-            self.logs.append(np.log(counts / (counts.sum(0) + 1)))
-        self.cache: dict[str, np.ndarray] = {}
-
-    def find(self, table: int, entry: str) -> np.ndarray | None:
-        row = self.rows[table].get(entry)
-        return None if row is None else self.logs[table][row]
+            logs.append(np.log(counts / (counts.sum(0) + 1)))
+            size += len(rows)
+        self.logs = np.concatenate(logs)
+        self.known: dict[str, int] = {}
+        self.scores = np.empty((0, len(place)))
 
     def word_score(self, word: str) -> np.ndarray:
-        """Log frequency of the word, relative to the mean over the languages."""
-        if (score := self.find(0, word)) is None:
-            parts = []
-            for gram in ngrams(word, LONGEST):
-                for size in range(min(LONGEST, len(gram)), 0, -1):
-                    if (found := self.find(size, gram[-size:])) is not None:
-                        parts.append(found)
-                        break
-            score = np.mean(parts, 0) if parts else np.zeros(len(self.languages))
-        return score - score.mean()
+        """Log frequency of the word in each language."""
+        if (row := self.rows[0].get(word)) is not None:
+            return self.logs[row]
+        found = []
+        for gram in ngrams(word, LONGEST):
+            for size in range(min(LONGEST, len(gram)), 0, -1):
+                if (row := self.rows[size].get(gram[-size:])) is not None:
+                    found.append(row)
+                    break
+        return self.logs[found].sum(0) / max(1, len(found))
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """Likeliest language and its probability; ``und`` and 0 for a text without letters."""
-        words = _WORD.findall(text.lower()) if text else []
+        words = Counter(_WORD.findall(text.lower())) if text else {}
         if not words or not self.languages:
             return UNKNOWN, 0.0
-        if len(self.cache) > CACHE:
-            self.cache.clear()
-        known, total = self.cache, np.zeros(len(self.languages))
-        for word, n in Counter(words).items():
-            if (score := known.get(word)) is None:
-                score = known[word] = self.word_score(word)
-            total += score * n
+        if len(self.known) > CACHE:
+            self.known.clear()
+        known = self.known
+        for word in [w for w in words if w not in known]:
+            row = known[word] = len(known)
+            if row >= len(self.scores):
+                self.scores = np.concatenate((self.scores, np.empty((len(self.scores) + 1024, len(self.languages)))))
+            self.scores[row] = self.word_score(word)
+        total = np.array([*words.values()], np.float64) @ self.scores[[known[w] for w in words]]
         chance = np.exp(total - total.max())
         best = int(chance.argmax())
         return self.languages[best], float(chance[best] / chance.sum())

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dugout.llm.groups import Columns, Rows, connected_components, forest, grouped, star_edges, stored, tiles
+from dugout.llm.groups import Columns, Rows, connected_components, forest, grouped, small, star_edges, stored, tiles
 from dugout.llm.hashing import HASH_BASE, mix, word_hashes
 
 REGISTERS = 128
@@ -151,7 +151,7 @@ def near_duplicate_groups(documents: DataFrame, threshold: float = 0.8, width: i
     first = stored(first, "distinct-sets")
     kept = first.select(F.col("first_id").alias("id"), "n_shingles", "registers")
 
-    members = tiles(kept.mapInPandas(_bands, "key long, id long").distinct().withColumn("cost", F.lit(1)),
+    members = tiles(kept.mapInPandas(_bands, "key long, id long").withColumn("cost", F.lit(1)),
                     "key", "cost", BUCKET_BLOCK).select("key", "tile", "id")
     near = grouped(members.join(kept, "id"), ["key", "tile"], _plausible(threshold), "a long, b long")
     groups = connected_components(near)
@@ -162,7 +162,7 @@ def near_duplicate_groups(documents: DataFrame, threshold: float = 0.8, width: i
             yield pd.DataFrame({"group": batch["component"], "id": batch["id"], "cost": [len(s) for s in sets],
                                 "shingles": [s.tobytes() for s in sets]})
 
-    sets = texts.join(groups, "id").mapInPandas(full_sets, "group long, id long, cost long, shingles binary")
+    sets = texts.join(small(groups), "id").mapInPandas(full_sets, "group long, id long, cost long, shingles binary")
     sets = stored(sets.where("cost > 0"), "shingles")
     places = tiles(sets.select("group", "id", "cost").distinct(), "group", "cost", SET_BLOCK).select("group", "tile", "id")
     links = grouped(places.join(sets, ["group", "id"]), ["group", "tile"], _alike(threshold), "a long, b long")

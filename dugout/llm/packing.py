@@ -49,7 +49,7 @@ class WordTokenizer:
         whole = {words[0] for words in cut if len(words) == 1}
         if len(self.words) > CACHE:
             self.words.clear()
-        new = list(set().union(*cut) - self.words.keys())
+        new = [w for w in set().union(*cut) if w not in self.words]
         self.words.update(zip(new, self.encode(new)))
         ids = [b"".join(map(self.words.__getitem__, words)) for words in cut]
         for text in whole:
