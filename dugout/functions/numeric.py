@@ -51,12 +51,6 @@ def lenient_int(c, type_name: str = "int") -> Column:
     return F.when(d == F.floor(d), try_cast(d, type_name))
 
 
-def strict_int(c, type_name: str = "int") -> Column:
-    """Text that is a plain (optionally signed) integer, else NULL."""
-    t = strip_placeholders(c)
-    return try_cast(t, type_name)
-
-
 def decimal_text(c) -> Column:
     """Decimal text such as innings ``'5.2'`` read as the number 5.2."""
     return lenient_double(c)

@@ -80,10 +80,3 @@ def outs_on_event(events) -> Column:
         chain = (F.when(e == name, F.lit(outs)) if chain is None
                  else chain.when(e == name, F.lit(outs)))
     return chain.otherwise(expr) if chain is not None else expr
-
-
-def with_pitch_classes(df, description: str = "description", events: str = "events"):
-    """Add ``pitch_class`` and the nine flags."""
-    cols = {"pitch_class": pitch_class(description)}
-    cols.update(pitch_flags(description, events))
-    return df.withColumns(cols)

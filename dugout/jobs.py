@@ -681,15 +681,16 @@ def live_game_state(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------------- build
 
-def warehouse_build(spark: SparkSession, root: str) -> DataFrame:
-    """Build every warehouse table into a new folder under the shared
-    checkpoint folder; the result lists each table with its stored row count."""
+def warehouse_build(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Build every warehouse table into the new folder ``out``, by default one
+    under the shared checkpoint folder; the result lists each table with its
+    stored row count.  ``dugout.plans.build.stored_warehouse`` opens the folder."""
     import uuid
 
     from dugout.plans.build import build_warehouse, table_counts
     from dugout.session import scratch_path
     wh = _wh(spark, root)
-    out = scratch_path(spark, f"warehouse-{uuid.uuid4().hex[:12]}")
+    out = out or scratch_path(spark, f"warehouse-{uuid.uuid4().hex[:12]}")
     written = build_warehouse(wh, out)
     return _cast(table_counts(wh, written), "layer string, table string, rows bigint")
 

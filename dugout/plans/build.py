@@ -36,7 +36,8 @@ def build_warehouse(wh: Warehouse, out: str) -> list[tuple[str, str, str]]:
         return _save(wh, out, layer, name, df, w)
 
     # staging
-    wh.use(staged_pitches=save("staging", "statcast_pitches", wh.staged_pitches.repartition("game_pk")))
+    staged = backfill.with_run_values(wh.staged_pitches, wh.pitch_feed)
+    wh.use(staged_pitches=save("staging", "statcast_pitches", staged.repartition("game_pk")))
     wh.use(staged_batted_balls=save("staging", "statcast_batted_balls", wh.staged_batted_balls))
     wh.use(at_bats=save("staging", "statcast_at_bats", wh.at_bats))
     wh.use(batting_lines=save("staging", "batting_boxscores", wh.batting_lines))
@@ -60,8 +61,7 @@ def build_warehouse(wh: Warehouse, out: str) -> list[tuple[str, str, str]]:
     save("production", "fact_fielding_oaa", fielding_oaa(wh.landed("landed_csv_lines")))
     # facts and satellites
     wh.use(fact_pa=save("production", "fact_pa", wh.fact_pa))
-    fact_pitch = backfill.backfill_fact_nulls(wh.fact_pitch, wh.staged_pitches)
-    wh.use(fact_pitch=save("production", "fact_pitch", fact_pitch))
+    wh.use(fact_pitch=save("production", "fact_pitch", wh.fact_pitch))
     wh.use(fact_batted_balls=save("production", "fact_batted_balls", wh.fact_batted_balls))
     save("production", "sat_pitch_shape", facts.sat_pitch_shape(wh.fact_pitch))
     save("production", "sat_batted_balls", facts.sat_batted_balls(wh.fact_batted_balls, wh.players))
@@ -73,6 +73,9 @@ def build_warehouse(wh: Warehouse, out: str) -> list[tuple[str, str, str]]:
     save("production", "dim_weather", boxscores.weather(wh.first_boxscores))
     save("production", "dim_umpire", boxscores.umpires(wh.first_boxscores))
     # analytics
+    features = save("production", "pitch_shape_features", wh.pitch_shape_features)
+    save("production", "pitch_type_profile", analytics.pitch_type_profile(features, wh.fact_batted_balls))
+    save("production", "game_pitch_profile", analytics.game_pitch_profile(features, wh.fact_batted_balls))
     env = save("production", "run_environment",
                analytics.run_environment(wh.fact_pa, wh.game_totals, wh.dim_game))
     save("production", "fact_batting_advanced",

@@ -166,10 +166,10 @@ def annotate_at_bats(fact_pa: DataFrame, vs_type: DataFrame, pitcher_type: DataF
         "pitcher", "pitch_type", "season", F.col("csw_rate").alias("pitcher_csw_rate"))
     j = pa.join(b, ["batter", "pitch_type", "season"], "left").join(p, ["pitcher", "pitch_type", "season"], "left")
     part_b = F.when(F.col("batter_whiff_rate").isNotNull(),
-                    F.format_string("batter whiffs %.0f%% vs %s", 100 * F.col("batter_whiff_rate"), F.col("pitch_type")))
+                    F.format_string("misses %.0f of 100 %s seen", 100 * F.col("batter_whiff_rate"), F.col("pitch_type")))
     part_p = F.when(F.col("pitcher_csw_rate").isNotNull(),
-                    F.format_string("pitcher %s CSW: %.0f%%", F.col("pitch_type"), 100 * F.col("pitcher_csw_rate")))
-    caption = F.nullif(F.concat_ws("  |  ", part_b, part_p), F.lit(""))
+                    F.format_string("faces a %s taken or missed %.0f times in 100", F.col("pitch_type"), 100 * F.col("pitcher_csw_rate")))
+    caption = F.nullif(F.concat_ws("; ", part_b, part_p), F.lit(""))
     return j.select("pa_id", "pitch_type", "batter_whiff_rate", "pitcher_csw_rate", caption.alias("caption"))
 
 

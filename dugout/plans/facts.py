@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dugout.plans.pitches import staged_batted_balls
 
 EXHIBITION = "E"
 SPRING = "S"
@@ -70,12 +71,10 @@ def sat_pitch_shape(fact_pitch_df: DataFrame) -> DataFrame:
     return fact_pitch_df.select("pitch_id", *SHAPE_COLUMNS)
 
 
-def fact_batted_balls(batted: DataFrame, fact_pitch_df: DataFrame) -> DataFrame:
-    """Staged batted balls of fact pitches, carrying pitch ids and season."""
-    fp = fact_pitch_df.select("game_pk", "game_counter", "pitch_number", "pitch_id", "pa_id",
-                              "season", "game_date", "game_type", "pitch_type", "pitcher",
-                              "batter_stand", "zone")
-    return batted.drop("pitcher").join(fp, ["game_pk", "game_counter", "pitch_number"])
+def fact_batted_balls(fact_pitch_df: DataFrame) -> DataFrame:
+    """Batted balls among the fact pitches, carrying pitch ids and season."""
+    return staged_batted_balls(fact_pitch_df, "pitch_id", "pa_id", "season", "game_date", "game_type",
+                               "pitch_type", "batter_stand", "zone")
 
 
 def _band(c, edges, labels):

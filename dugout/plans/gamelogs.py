@@ -151,7 +151,7 @@ def streak_indicator(player_games: DataFrame) -> DataFrame:
     """Hot / cold / neutral per player-game from 10-game rates against season-to-date."""
     pg = player_games
     bat = pg.where(F.col("role") == "batter").withColumns({
-        "pa": F.col("ab") + F.col("walks") + F.col("hbp") + F.col("sf"),
+        "pa": F.col("ab") + F.col("walks") + F.col("hbp") + F.col("sf") + F.coalesce("sac_bunts", F.lit(0)),
         "tb": F.col("total_bases")})
     pit = pg.where(F.col("role") == "pitcher").groupBy("player_id", "game_pk", "game_date", "season").agg(
         F.sum("innings_pitched").alias("ip"), F.sum("earned_runs").alias("er"),

@@ -104,8 +104,8 @@ def staged_pitches(pitch_feed: DataFrame) -> DataFrame:
     })
 
 
-def staged_batted_balls(staged: DataFrame) -> DataFrame:
-    """Pitches put in play, contact measures bounded, with a home-run flag."""
+def staged_batted_balls(staged: DataFrame, *kept: str) -> DataFrame:
+    """Pitches put in play, contact measures bounded, with a home-run flag and the columns ``kept``."""
     bip = staged.where(F.lower(F.col("description")) == "hit_into_play")
     return bip.select(
         "game_pk", "game_counter", "pitch_number", "batter", "pitcher", "stand",
@@ -116,6 +116,7 @@ def staged_batted_balls(staged: DataFrame) -> DataFrame:
         F.col("estimated_slg_using_speedangle").alias("xslg"),
         "events",
         F.coalesce(F.lower(F.col("events")) == "home_run", F.lit(False)).alias("is_homerun"),
+        *kept,
     )
 
 

@@ -165,11 +165,13 @@ def org_depth(player_games: DataFrame, rankings: DataFrame) -> DataFrame:
         F.sum(F.when(is_p, F.col("innings_pitched"))).alias("_ip"))
     ranked = rankings.select("player_id", "season", "future_value")
     at_level = (pg.select("player_id", *keys).distinct()
-                .join(ranked.select("player_id", "season").distinct(), ["player_id", "season"])
-                .groupBy(*keys).agg(F.count_distinct("player_id").alias("ranked_at_level")))
+                .join(ranked.groupBy("player_id", "season").agg(F.avg("future_value").alias("future_value")),
+                      ["player_id", "season"])
+                .groupBy(*keys).agg(F.count(F.lit(1)).alias("ranked_at_level"),
+                                    F.avg("future_value").alias("avg_future_value")))
     org_players = pg.select("parent_org_id", "season", "player_id").distinct()
     in_org = org_players.join(ranked, ["player_id", "season"]).groupBy("parent_org_id", "season").agg(
-        F.count_distinct("player_id").alias("ranked_in_org"), F.avg("future_value").alias("avg_future_value"))
+        F.count_distinct("player_id").alias("ranked_in_org"))
     j = agg.join(at_level, keys, "left").join(in_org, ["parent_org_id", "season"], "left")
     return j.select(*keys, "players", "batters", "pitchers", "games",
                     ratio("_h", "_ab").alias("avg"), ratio("_bb", "_pa").alias("bb_rate"),

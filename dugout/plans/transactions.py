@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dugout.operators.dedup import dedup_by_key
@@ -14,11 +14,18 @@ IL_ACTIVATION_PATTERN = r"(?i)activated .* from the .* injured list"
 IL_TRANSFER_PATTERN = r"(?i)transferred .* to the .* injured list"
 # Injured-list lengths in days, tested in this order.
 IL_LENGTHS = (60, 15, 10, 7)
-# The final capitalised sentence of a description.
-INJURY_PATTERN = r"\.[ ]+([A-Z][^.]+)\.?$"
 STATUS_CHANGE_CODE = "SC"
 
 
+def last_sentence(text: Column) -> Column:
+    """What follows the last full stop inside a text, if it starts with a capital; else NULL."""
+    body = F.regexp_replace(text, r"\.$", "")
+    after = F.substring_index(body, ".", -1)
+    sentence = F.trim(after)
+    return F.when(F.contains(body, F.lit(".")) & F.startswith(after, F.lit(" "))
+                  & F.substring(sentence, 1, 1).between("A", "Z"), sentence)
+
+
 def transactions(transaction_docs: DataFrame) -> DataFrame:
     """One row per transaction id, first occurrence wins, with IL flags."""
     t = transaction_rows(transaction_docs).where(F.col("player_id").isNotNull()
@@ -31,7 +38,7 @@ def transactions(transaction_docs: DataFrame) -> DataFrame:
         hit = d.rlike(rf"(?i){n}-day")
         days = F.when(hit, F.lit(n)) if days is None else days.when(hit, F.lit(n))
     placement = sc & d.rlike(IL_PLACEMENT_PATTERN)
-    injury = F.when(placement, F.nullif(F.trim(F.regexp_extract(d, INJURY_PATTERN, 1)), F.lit("")))
+    injury = F.when(placement, last_sentence(d))
     return t.select(
         "transaction_id", "player_id", "player_name", "from_team_id", "to_team_id", "txn_date",
         "effective_date", "resolution_date", "type_code", "description",

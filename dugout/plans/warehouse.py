@@ -22,7 +22,6 @@ import sys
 import uuid
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from dugout.plans import boxscores, facts, gamelogs, pitches, players, schedule
@@ -61,12 +60,10 @@ class Warehouse:
 
     def _dimension(self, df: DataFrame) -> DataFrame:
         """A small dimension (games, players, affiliates) that one plan joins
-        many times: kept in executor memory (spilling to disk) so it is parsed
-        once per landed root instead of once per join.  A lost executor
-        recomputes its cached blocks from the lineage."""
-        if self.materialize_shared:
-            return self._shared_named(df, sys._getframe(1).f_code.co_name)
-        return df.persist(StorageLevel.MEMORY_AND_DISK)
+        many times: written once and read back, so it is parsed once instead
+        of once per join.  Each warehouse writes its own, so files that land
+        later are seen by the next one."""
+        return self._shared_named(df, sys._getframe(1).f_code.co_name)
 
     def landed(self, name: str) -> DataFrame:
         return read_landed(self.spark, self.root, name)
@@ -110,7 +107,7 @@ class Warehouse:
 
     @cached_property
     def fact_batted_balls(self) -> DataFrame:
-        return facts.fact_batted_balls(self.staged_batted_balls, self.fact_pitch)
+        return facts.fact_batted_balls(self.fact_pitch)
 
     @cached_property
     def players(self) -> DataFrame:

@@ -297,35 +297,3 @@ def team_rows(team_docs: DataFrame) -> DataFrame:
 
 
 # ------------------------------------------------------------------------ live
-
-def live_plays(live_snapshots: DataFrame) -> DataFrame:
-    """One row per (parseable snapshot, play) with the play's events array."""
-    p = parse_payload(live_snapshots, LIVE_SCHEMA)
-    e = p.select("snapshot_id", "game_pk", "game_date", "ingested_at",
-                 F.explode_outer("doc.liveData.plays.allPlays").alias("pl")).where(F.col("pl").isNotNull())
-    return e.select(
-        "snapshot_id", "game_pk", "game_date", "ingested_at",
-        F.col("pl.about.isComplete").alias("is_complete"),
-        _int("pl.about.atBatIndex").alias("at_bat_index"),
-        _int("pl.about.inning").alias("inning"),
-        F.col("pl.about.halfInning").alias("half_inning"),
-        _int("pl.matchup.batter.id", "bigint").alias("batter_id"),
-        _int("pl.matchup.pitcher.id", "bigint").alias("pitcher_id"),
-        F.col("pl.result.eventType").alias("event_type"),
-        F.col("pl.playEvents").alias("play_events"),
-    )
-
-
-def live_game_headers(live_snapshots: DataFrame) -> DataFrame:
-    """Per snapshot: parse status, teams and status text (NULL when malformed)."""
-    p = parse_payload(live_snapshots, LIVE_SCHEMA)
-    return p.select(
-        "snapshot_id", "game_pk", "game_date", "ingested_at", "is_malformed",
-        F.when(~F.col("is_malformed"), _int("doc.gameData.teams.home.id")).alias("home_team_id"),
-        F.when(~F.col("is_malformed"), _int("doc.gameData.teams.away.id")).alias("away_team_id"),
-        F.when(~F.col("is_malformed"), F.col("doc.gameData.status.abstractGameState")).alias("status"),
-    )
-
-
-def event_double(c: Column | str) -> Column:
-    return lenient_double(c)

@@ -203,10 +203,26 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
 def state_root(spark: SparkSession, source_path: str) -> str:
     """Folder of the event tables and stream checkpoint for one landed source,
     under the shared checkpoint folder."""
-    digest = hashlib.sha1(os.path.abspath(source_path).encode()).hexdigest()[:16]
+    digest = hashlib.sha1(source_path.rstrip("/").encode()).hexdigest()[:16]
     return os.path.join(checkpoint_dir(spark), f"live_feed_{digest}")
 
 
+def _arrivals(spark: SparkSession, source_path: str, root: str) -> str:
+    """Folder that gathers the rows of one landed file, which its writer may replace.
+
+    A file stream reads each file name once.  So whatever rows the file holds that are not
+    gathered yet are added as new files, and the stream reads those."""
+    folder = os.path.join(root, "_arrivals")
+    rows = spark.read.parquet(source_path)
+    row = F.xxhash64(*rows.columns).alias("_row")
+    held = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    if held.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(held):
+        known = spark.read.schema(rows.schema).parquet(folder).select(row).distinct()
+        rows = rows.select("*", row).join(known, "_row", "left_anti").drop("_row")
+    rows.write.mode("append").parquet(folder)
+    return folder
+
+
 def run_live_ingest(spark: SparkSession, source_path: str, root: str | None = None,
                     max_files_per_trigger: int = 100) -> str:
     """Bring the event tables up to date with every landed snapshot file.
@@ -218,12 +234,7 @@ def run_live_ingest(spark: SparkSession, source_path: str, root: str | None = No
     root = root or state_root(spark, source_path)
     schema = spark.read.parquet(source_path).schema
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-    if _is_directory(spark, source_path):
-        stream = reader.parquet(source_path)
-    else:
-        # A single landed file: watch its folder for files of that name.
-        folder, name = source_path.rstrip("/").rsplit("/", 1)
-        stream = reader.option("pathGlobFilter", name).parquet(folder)
+    stream = reader.parquet(source_path if _is_directory(spark, source_path) else _arrivals(spark, source_path, root))
     query = (stream.writeStream
              .foreachBatch(_write_batch(root))
              .option("checkpointLocation", os.path.join(root, "_checkpoint"))
