@@ -95,8 +95,11 @@ def grouped(df: DataFrame, keys: list[str], work: Callable[[Rows], Columns | Non
     return df.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(over, schema)
 
 
-def forest(size: int, linked: Callable[[int], np.ndarray]) -> np.ndarray:
-    """Component number of each of ``size`` rows; ``linked(i)`` marks the rows linked with row ``i``.
+def forest(size: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
+    """Component number of each of ``size`` rows.
+
+    ``linked(i, component)`` marks rows linked with row ``i``: at least one of each component,
+    as numbered so far, that has any.
 
     Exact without looking at all pairs: a row is looked up only while it lies outside
     the largest component, so two rows that were never compared are both in it.
@@ -110,7 +113,7 @@ def forest(size: int, linked: Callable[[int], np.ndarray]) -> np.ndarray:
             return component
         i = left[0]
         open_rows[i] = False
-        found = np.unique(component[linked(i)])
+        found = np.unique(component[linked(i, component)])
         if len(found):
             component[np.isin(component, found) | (component == component[i])] = component[i]
 

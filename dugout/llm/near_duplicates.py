@@ -106,7 +106,7 @@ def _plausible(threshold: float):
         # five standard deviations of the estimate below the threshold; few shingles are few independent draws
         slack = 5 * np.sqrt(threshold * (1 - threshold) / np.minimum(sizes, REGISTERS))
 
-        def linked(i: int) -> np.ndarray:
+        def linked(i: int, component: np.ndarray) -> np.ndarray:
             return estimate(registers[i], registers, sizes[i], sizes) >= threshold - np.maximum(slack, slack[i])
         return star_edges(rows["id"], forest(len(rows["id"]), linked))
     return work
@@ -119,7 +119,7 @@ def _alike(threshold: float):
         starts = np.concatenate(([0], np.cumsum(sizes)[:-1]))
         universe, place = np.unique(np.concatenate(sets), return_inverse=True)
 
-        def linked(i: int) -> np.ndarray:
+        def linked(i: int, component: np.ndarray) -> np.ndarray:
             mark = np.zeros(len(universe), np.int32)
             mark[place[starts[i]:starts[i] + sizes[i]]] = 1
             shared = np.add.reduceat(mark[place], starts)

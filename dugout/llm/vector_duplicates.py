@@ -67,7 +67,7 @@ def _links(threshold: float):
         if not linked.any():
             return None
         ids, blocks = rows["id"], rows["own"]
-        edges = star_edges(ids, forest(len(rows["id"]), lambda i: linked[i]))
+        edges = star_edges(ids, forest(len(rows["id"]), lambda i, component: linked[i]))
         # count a pair only in the first table where it meets, and only in the tile of its two blocks
         if len(np.unique(blocks)) > 1:
             linked &= blocks[:, None] != blocks
