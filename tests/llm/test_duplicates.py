@@ -80,10 +80,21 @@ def test_repeated_lines_go_and_other_text_stays(spark):
 
 def test_edit_distances():
     one = np.array([1, 2, 3, 4])
-    assert line_dedup.edit_distances(one, [one, np.array([1, 3, 4]), np.array([9]), np.array([0, 1, 2, 3, 4, 5])]).tolist() == [0, 1, 4, 2]
+    for other, distance in (([1, 2, 3, 4], 0), ([1, 3, 4], 1), ([9], 4), ([0, 1, 2, 3, 4, 5], 2), ([4, 3, 2, 1], 4), ([], 4)):
+        assert line_dedup.distance_within(one.tolist(), other, distance)
+        assert not line_dedup.distance_within(one.tolist(), other, distance - 1)
     assert line_dedup.within(one, np.array([1, 3, 4]), 1) and not line_dedup.within(one, np.array([4, 3, 2, 1]), 2)
 
 
+def test_simhash_counts_bits_of_short_and_long_lines():
+    words = np.random.default_rng(5).integers(0, 2**63, 1000, dtype=np.uint64)
+    start, end = np.array([0, 10, 300]), np.array([7, 265, 1000])
+    found = line_dedup._simhashes(words, start, end)
+    bits = np.stack([line_dedup.mix(words + np.uint64(k)) for k in (1, 2, 3)], 1).view(np.uint8)
+    for row, a, b in zip(found, start, end):
+        assert (np.unpackbits(row) == (2 * np.unpackbits(bits[a:b], axis=1).sum(0, dtype=int) > b - a)).all()
+
+
 def test_vectors_link_as_by_brute_force(spark):
     rng = np.random.default_rng(4)
     bases = rng.standard_normal((8, 24))
