@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dugout.llm.groups import stored
+
 
 def word_count(text: Column) -> Column:
     """Number of words separated by ASCII white space; null counts 0."""
-    plain = F.trim(F.translate(text, "\t\n\x0b\f\r", "     "))
-    words = F.length(F.regexp_replace(plain, " +", " ")) - F.length(F.replace(plain, F.lit(" "), F.lit(""))) + 1
-    return F.when(text.isNull() | (plain == ""), 0).otherwise(words).cast("long")
+    return F.coalesce(F.regexp_count(text, F.lit(r"[^ \t-\r]+")), F.lit(0)).cast("long")
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5,
@@ -46,13 +46,13 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (5, 2, 1), sha
 
 def repetitions(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most: float = 2.0,
                 seed: int = 0, id_column: str = "doc_id", text_column: str = "text",
-                source_column: str = "source") -> DataFrame:
+                source_column: str = "source", size_column: str | None = None) -> DataFrame:
     """Every document's columns with ``size``, ``source_size``, ``target`` and ``copies``.
 
-    Columns of the input with those names are replaced.  Null sources are a source of their
-    own.  Rows without words have size 0 and follow their source's rate.
+    Columns of the input with those names are replaced.  Sizes are the words of the text, or the
+    values of ``size_column`` where they are known already.  Null sources are a source of their own.  Rows without words have size 0 and follow their source's rate.
     """
-    sized = documents.withColumn("size", word_count(F.col(text_column)))
+    sized = documents.withColumn("size", F.col(size_column) if size_column else word_count(F.col(text_column)))
     totals = sized.groupBy(F.col(source_column).alias("source")).agg(F.sum("size").alias("source_size"))
     targets = source_targets(totals, weights, share, most).select(
         F.col("source").alias("_source"), F.col("source_size").alias("_total"), F.col("target").alias("_target"))
@@ -76,6 +76,8 @@ def mix_sources(documents: DataFrame, **options) -> DataFrame:
 
 def mixing_report(spark: SparkSession, root: str) -> DataFrame:
     """Words that a 5 : 2 : 1 mix of 150 % of the corpus takes of each document."""
-    documents = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text", "source")
-    return repetitions(documents).select("doc_id", "size", "source_size", "target",
+    documents = spark.read.parquet(f"{root}/documents.parquet")
+    # the sizes serve the totals and the result; stored, every text is read once
+    sizes = stored(documents.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
+    return repetitions(sizes, size_column="size").select("doc_id", "size", "source_size", "target",
                                          (F.col("copies") * F.col("size")).alias("taken"))
