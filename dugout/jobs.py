@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dugout.plans import analytics, boxscores, context, facts, gamelogs, pitches, schedule
+from dugout.plans import analytics, boxscores, context, facts, gamelogs, pitches, schedule, situations
 from dugout.plans.warehouse import Warehouse
 
 
@@ -513,6 +513,48 @@ def sprint_speed_load(spark: SparkSession, root: str) -> DataFrame:
                  "competitive_runs int, bolts int, hp_to_1b double, sprint_speed double")
 
 
+# --------------------------------------------------------------- situations
+
+def times_through_order(spark: SparkSession, root: str) -> DataFrame:
+    """How pitchers fare the first, second and later times through the batting order, per season."""
+    return _cast(situations.times_through_order(_wh(spark, root).fact_pa),
+                 "pitcher bigint, season int, time_through int, pa bigint, k_rate double, bb_rate double, "
+                 "woba_against double, pitches bigint, whiff_rate double, avg_speed double, "
+                 "woba_change double, speed_change double")
+
+
+def umpire_zone(spark: SparkSession, root: str) -> DataFrame:
+    """Called strike zone per home-plate umpire and season."""
+    wh = _wh(spark, root)
+    return _cast(situations.umpire_zone(wh.fact_pitch, boxscores.umpires(wh.first_boxscores)),
+                 "hp_umpire string, season int, games bigint, called_pitches bigint, called_strikes bigint, "
+                 "strikes_outside bigint, balls_inside bigint, accuracy double, strike_rate_diff double")
+
+
+def pitcher_workload(spark: SparkSession, root: str) -> DataFrame:
+    """Rest, recent pitches, fastball speed and later injuries per pitcher outing."""
+    wh = _wh(spark, root)
+    return _cast(situations.pitcher_workload(wh.fact_pitch, wh.transactions),
+                 "pitcher bigint, game_pk bigint, game_date date, season int, pitches bigint, days_rest int, "
+                 "pitches_7d bigint, pitches_30d bigint, fastball_speed double, speed_change double, "
+                 "il_within_30d boolean")
+
+
+def pitch_tunnels(spark: SparkSession, root: str) -> DataFrame:
+    """How alike successive pitches of two types look, how far apart they arrive, and the whiffs that follow."""
+    return _cast(situations.pitch_tunnels(_wh(spark, root).fact_pitch),
+                 "pitcher bigint, season int, first_type string, second_type string, pairs bigint, "
+                 "release_distance double, plate_distance double, speed_gap double, whiff_rate double")
+
+
+def weather_effects(spark: SparkSession, root: str) -> DataFrame:
+    """Home runs by wind, temperature and roof against what the same venues yield overall."""
+    wh = _wh(spark, root)
+    return _cast(situations.weather_effects(wh.fact_pa, wh.fact_batted_balls, boxscores.weather(wh.first_boxscores)),
+                 "is_dome boolean, wind_category string, temperature_from int, games bigint, pa bigint, "
+                 "home_runs bigint, expected_home_runs double, hr_factor double, avg_distance double")
+
+
 # ------------------------------------------------------------- transactions
 
 def transactions_ingest(spark: SparkSession, root: str) -> DataFrame:

@@ -138,6 +138,8 @@ def at_bats(staged: DataFrame) -> DataFrame:
         F.count_if("is_called_strike").cast("int").alias("called_strikes"),
         F.count_if("is_swing").cast("int").alias("swings"),
         F.count_if("is_foul").cast("int").alias("fouls"),
+        F.sum("release_speed").alias("speed_total"),
+        F.count("release_speed").alias("speeds_known"),
     )
     score_change = F.col("f.post_bat_score") - F.col("f.bat_score")
     pa = pa.select(
@@ -146,7 +148,7 @@ def at_bats(staged: DataFrame) -> DataFrame:
         F.col("f.batter").alias("batter"),
         F.col("f.events").alias("events"),
         F.col("f.pitch_number").alias("last_pitch_number"),
-        "pitch_count", "whiffs", "called_strikes", "swings", "fouls",
+        "pitch_count", "whiffs", "called_strikes", "swings", "fouls", "speed_total", "speeds_known",
         F.coalesce(F.greatest(score_change, F.lit(0)), F.lit(0)).cast("int").alias("rbi"),
         outs_on_event("f.events").cast("int").alias("outs"),
         F.coalesce(F.lower(F.col("f.description")) == "hit_into_play", F.lit(False)).alias("is_bip"),
