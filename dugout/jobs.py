@@ -713,6 +713,15 @@ def live_batted_balls(spark: SparkSession, root: str) -> DataFrame:
                  "launch_speed double, launch_angle double, total_distance double, event_type string")
 
 
+def live_context(spark: SparkSession, root: str) -> DataFrame:
+    """Live batted balls with their place in the batter's exit-velocity history."""
+    from dugout.streaming import live
+    balls = live.live_batted_balls(live.read_events(spark, _live_root(spark, root), "batted_events"))
+    return _cast(live.live_context(balls, _wh(spark, root).fact_batted_balls),
+                 "game_pk bigint, at_bat_index int, batter_id bigint, launch_speed double, history_count bigint, "
+                 "history_max double, percentile double, caption string")
+
+
 def live_game_state(spark: SparkSession, root: str) -> DataFrame:
     from dugout.streaming import live
     headers = live.read_events(spark, _live_root(spark, root), "headers")

@@ -111,7 +111,7 @@ def batted_events(parsed: DataFrame) -> DataFrame:
     plays = plays.withColumn("launch_speed", lenient_double("last.hitData.launchSpeed"))
     top = F.coalesce(F.lower(F.col("pl.about.halfInning")) == "top", F.lit(False))
     return plays.where(F.col("launch_speed").isNotNull()).select(
-        "game_pk", "at_bat_index", *SNAPSHOT_ORDER,
+        "game_pk", "at_bat_index", *SNAPSHOT_ORDER, "game_date",
         lenient_int("pl.matchup.batter.id", "bigint").alias("batter_id"),
         lenient_int(F.when(top, F.col("away_id")).otherwise(F.col("home_id"))).alias("batting_team_id"),
         "launch_speed",
@@ -140,7 +140,7 @@ LIVE_PITCH_COLUMNS = [
     "is_in_play", "is_swing", "is_called_strike", "launch_speed", "launch_angle", "event_type",
 ]
 LIVE_BATTED_COLUMNS = ["game_pk", "at_bat_index", "batter_id", "batting_team_id", "launch_speed",
-                       "launch_angle", "total_distance", "event_type"]
+                       "launch_angle", "total_distance", "event_type", "game_date"]
 
 
 def live_pitches(events: DataFrame) -> DataFrame:
@@ -155,6 +155,25 @@ def live_batted_balls(events: DataFrame) -> DataFrame:
     return first_non_null_by_key(events, PLAY_KEY, SNAPSHOT_ORDER, values).select(*LIVE_BATTED_COLUMNS)
 
 
+def live_context(batted: DataFrame, history: DataFrame) -> DataFrame:
+    """Each live batted ball against its batter's exit velocities of games before that day.
+
+    ``history`` has ``batter``, ``game_date`` and ``launch_speed`` per earlier batted ball.  It meets
+    the live ones by batter and is counted at once, so a ball costs one career at most."""
+    live = batted.select("game_pk", "at_bat_index", "batter_id", "launch_speed", "game_date")
+    known = history.where(F.col("launch_speed").isNotNull()).groupBy(
+        "batter", F.col("game_date").alias("day"), F.col("launch_speed").alias("speed")).agg(F.count(F.lit(1)).alias("n"))
+    before = (F.col("batter_id") == F.col("batter")) & (F.col("day") < F.col("game_date"))
+    ranked = live.join(known, before, "left").groupBy("game_pk", "at_bat_index", "batter_id", "launch_speed").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("history_count"), F.max("speed").alias("history_max"),
+        F.sum(F.when(F.col("speed") <= F.col("launch_speed"), F.col("n")).otherwise(0)).alias("_reached"))
+    share = F.when(F.col("history_count") > 0, F.round(100 * F.col("_reached") / F.col("history_count"), 1))
+    caption = (F.when(F.col("launch_speed") >= F.col("history_max"), "career high")
+               .when(F.col("percentile") >= 99, "top 1%")
+               .when(F.col("percentile") >= 95, F.format_string("%.1fth percentile", F.col("percentile"))))
+    return ranked.withColumn("percentile", share).withColumn("caption", caption).drop("_reached")
+
+
 def live_game_state(headers: DataFrame) -> DataFrame:
     """Per game: teams and status of the latest parseable snapshot reporting
     them, the latest landing time, and whether the game is still active."""

@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from dugout import jobs
 from dugout.sources.landed import landed_path
 from dugout.streaming import live
 
@@ -72,3 +73,23 @@ def test_game_state_flags_final_games(spark):
     assert rows[1].status == "Final" and rows[1].is_active is False
     assert rows[2].status == "Preview" and rows[2].is_active is True
     assert str(rows[1].last_ingested_at).startswith("2025-05-01 12:00")
+
+
+def test_live_balls_are_placed_in_earlier_games_only(spark):
+    # made-up exit velocities: 1 to 100 in earlier games, 120 on the day itself
+    history = spark.createDataFrame([(7, "2025-04-01", float(v)) for v in range(1, 101)] + [(7, "2025-05-01", 120.0), (7, "2025-04-02", None)],
+                                    "batter long, game_date string, launch_speed double")
+    balls = spark.createDataFrame([(1, k, b, v, "2025-05-01") for k, (b, v) in enumerate(
+        [(7, 100.0), (7, 99.5), (7, 96.0), (7, 50.0), (8, 90.0)])],
+        "game_pk long, at_bat_index int, batter_id long, launch_speed double, game_date string")
+    found = live.live_context(balls, history).orderBy("at_bat_index").collect()
+    assert [(r.history_count, r.history_max, r.percentile, r.caption) for r in found] == [
+        (100, 100.0, 100.0, "career high"), (100, 100.0, 99.0, "top 1%"), (100, 100.0, 96.0, "96.0th percentile"),
+        (100, 100.0, 50.0, None), (0, None, None, None)]
+
+
+def test_every_live_ball_has_one_row_of_context(spark, odd_root):
+    context, balls = jobs.live_context(spark, odd_root), jobs.live_batted_balls(spark, odd_root)
+    assert _same(context.select("game_pk", "at_bat_index", "launch_speed"),
+                 balls.where("launch_speed is not null").select("game_pk", "at_bat_index", "launch_speed"))
+    assert context.where("history_count > 0").count() > 0
