@@ -143,3 +143,10 @@ def test_pipeline_keeps_columns_and_packs_what_is_left(spark, tmp_path):
         docs = corpus_pipeline.stored(stage(spark, docs, ""), name)
         assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"]
     assert sorted(r.doc_id for r in docs.select("doc_id").collect()) == list(range(40))
+
+
+def test_unlabelled_documents_with_letters_stay(spark):
+    rows = [(1, "plain words", None), (2, "Слова", None), (3, "12 34", None), (4, None, None), (5, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 2]
