@@ -86,13 +86,35 @@ def test_edit_distances():
     assert line_dedup.within(one, np.array([1, 3, 4]), 1) and not line_dedup.within(one, np.array([4, 3, 2, 1]), 2)
 
 
-def test_simhash_counts_bits_of_short_and_long_lines():
-    words = np.random.default_rng(5).integers(0, 2**63, 1000, dtype=np.uint64)
-    start, end = np.array([0, 10, 300]), np.array([7, 265, 1000])
-    found = line_dedup._simhashes(words, start, end)
-    bits = np.stack([line_dedup.mix(words + np.uint64(k)) for k in (1, 2, 3)], 1).view(np.uint8)
-    for row, a, b in zip(found, start, end):
-        assert (np.unpackbits(row) == (2 * np.unpackbits(bits[a:b], axis=1).sum(0, dtype=int) > b - a)).all()
+def edit_distance(one, other):
+    row = list(range(len(other) + 1))
+    for i, x in enumerate(one, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(other, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+@pytest.mark.parametrize("long,block", [(200, 2000), (20, 2000), (200, 7)])
+def test_all_lines_within_the_threshold_are_found(spark, monkeypatch, long, block):
+    monkeypatch.setattr(line_dedup, "LONG", long)
+    monkeypatch.setattr(line_dedup, "KEY_BLOCK", block)
+    rng = random.Random(8)
+    word = lambda: f"w{int(rng.paretovariate(0.4)) % 3000}"
+    lines = []
+    for _ in range(90):
+        base = [word() for _ in range(rng.choice([5, 6, 9, 10, 14, 15, 20, 31, 60]))]
+        lines.append(base)
+        for _ in range(2):  # as many edits as the threshold allows, or one more
+            copy = list(base)
+            for at in rng.sample(range(len(base)), len(base) // 5 + rng.randrange(2)):
+                copy[at:at + 1] = rng.choice([[word()], [word()], [copy[at], word()] if at < len(copy) else [word()]])
+            lines.append(copy)
+    links = [(a, b) for a, b in combinations(range(len(lines)), 2)
+             if edit_distance(lines[a], lines[b]) <= 0.2 * max(len(lines[a]), len(lines[b])) + 1e-9]
+    expected = {i for i, c in components(range(len(lines)), links).items() if i != c}
+    df = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(lines)], "doc_id long, text string")
+    assert len(expected) > 80 and {r.doc_id for r in line_dedup.repeated_lines(df).collect()} == expected
 
 
 def test_vectors_link_as_by_brute_force(spark):
