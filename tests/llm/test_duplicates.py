@@ -78,6 +78,15 @@ def test_repeated_lines_go_and_other_text_stays(spark):
     assert found == {1: rows[0][1], 2: "First.\nother words that only this one has", 4: None, 5: "", 6: "one two three four five"}
 
 
+def test_equal_short_lines_go_if_asked_for(spark, tmp_path):
+    rows = [(1, "All rights reserved.\n--\nYes, now"), (2, "all RIGHTS reserved\n--\nYes, never"), (3, "All rights reserved.")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(df, short_lines=True).collect()}
+    assert found == {1: rows[0][1], 2: "--\nYes, never"}
+    df.write.parquet(f"{tmp_path}/documents.parquet")
+    assert {r.doc_id: r.dropped for r in line_dedup.repeated_line_report(spark, str(tmp_path)).collect()} == {1: [], 2: [0], 3: [0]}
+
+
 def test_edit_distances():
     one = np.array([1, 2, 3, 4])
     for other, distance in (([1, 2, 3, 4], 0), ([1, 3, 4], 1), ([9], 4), ([0, 1, 2, 3, 4, 5], 2), ([4, 3, 2, 1], 4), ([], 4)):
