@@ -29,7 +29,8 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_OTHER = re.compile(r"(?<!\S)(?=\S{0,40}[0-9@])\S{6,40}(?!\S)")
+_OTHER = re.compile(r"(?<!\S)(?=\S{0,40}[0-9@])\S{1,40}(?!\S)")
+_LETTER = re.compile(r"[^\W\d_]|@")
 _WORDS_BEFORE = re.compile(r"(\S+)\s+(\S+)\s+$")
 
 
@@ -75,13 +76,30 @@ def _context(text: str, start: int) -> str | None:
     return f"{before[1]} {before[2]}".lower() if before else None
 
 
+def _candidates(text: str, taken: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """Texts of 6 to 40 characters with a digit or "@", outside the spans ``taken``.
+
+    Groups of digits after single white space belong to the text before them, as in grouped account numbers.
+    """
+    start = end = -2
+    for m in _OTHER.finditer(text):
+        if any(a < m.end() and m.start() < b for a, b in taken):
+            continue
+        if m.start() == end + 1 and m.end() - start <= 40 and not _LETTER.search(m[0]):
+            end = m.end()
+            continue
+        if end - start >= 6:
+            yield start, end
+        start, end = m.span()
+    if end - start >= 6:
+        yield start, end
+
+
 def mentions(text: str, spans: list[Span]) -> list[dict]:
     """Known and possible identifiers with their contexts."""
     rows = [dict(kind=k, start=a, end=b, value=text[a:b].lower(), context=_context(text, a)) for k, a, b in spans]
     taken = sorted((a, b) for _, a, b in spans)
-    for m in _OTHER.finditer(text):
-        if not any(a < m.end() and m.start() < b for a, b in taken):
-            rows.append(dict(kind=None, start=m.start(), end=m.end(), value=m[0].lower(), context=_context(text, m.start())))
+    rows += [dict(kind=None, start=a, end=b, value=text[a:b].lower(), context=_context(text, a)) for a, b in _candidates(text, taken)]
     return [r for r in rows if r["context"]]
 
 

@@ -84,6 +84,14 @@ def test_personal_data_by_pattern_and_by_context(spark):
     assert found[23].spans == "card:2:21,ip:38:47,phone:48:65"
 
 
+def test_spaced_identifiers_are_found_whole(spark):
+    # invented phone and account numbers
+    rows = [(k, f"please call me at +1 (017) 555-77{k} today") for k in range(10, 22)]
+    rows += [(30, "please call me at (017) 555-7713 today"), (31, "or call me at DE00 1234 5678 9012 now")]
+    found = {r.doc_id: r.spans for r in personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[30] == "phone:18:32" and found[31] == "phone:14:33"
+
+
 def test_neighbours_of_few_and_odd_vectors(spark):
     rng = np.random.default_rng(2)
     rows = [(i, rng.standard_normal(16).tolist()) for i in range(400)] + [(500, None), (501, [0.0] * 16), (502, [1.0]), (503, [float("inf")] * 16)]
