@@ -1,8 +1,7 @@
 """Score texts for toxicity by their nearest labelled examples.
 
-Texts and examples are TF-IDF vectors over the words, and beginnings of words, that tell toxic
-examples from clean ones, with one more term for all other words, so that a long text with one
-doubtful word differs from a short one.
+Texts and examples are TF-IDF vectors over all their words.  Words, and beginnings of words, that
+tell toxic examples from clean ones weigh more, because the others mostly tell the subject.
 An inverted index keeps, for each word, the examples in blocks with the largest weight in
 each block.  Blocks are searched in order of the best score they could hold, and the search ends when no block
 can improve the nearest examples, so the cosines and their order are exact.  The examples
@@ -21,6 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dugout.llm.groups import stored
 from dugout.llm.labelled import bounded_sample, held_out
 
 #: Examples of each label that the index holds, about, and words it covers at most.
@@ -30,7 +30,9 @@ NEIGHBOURS, BLOCK = 15, 64
 PRIOR = 0.5
 #: Beginnings of words that count as terms, in characters, and words whose terms a worker keeps at most.
 STEMS, CACHE = (3, 4, 5, 6), 500_000
-#: The term of all words that tell nothing.
+#: How much more telling terms weigh.
+TELLING = 3
+#: The term of all words that no example has.
 OTHER = ""
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -41,15 +43,15 @@ def terms(word: str) -> list[str]:
 
 
 class Vocabulary:
-    """Telling terms with their weights; ``order`` ranks them, the most telling first."""
+    """Terms with their weights; ``order`` ranks them, the most telling first."""
 
     def __init__(self, idf: dict[str, float]):
         self.idf, self.order, self.known = idf, {t: k for k, t in enumerate(idf)}, {}
 
     def counts(self, text: str) -> dict[str, int]:
-        """How often each telling term stands for a word of the text, and the share of other words.
+        """How often each term stands for a word of the text, and the share of unknown words.
 
-        A word counts as the most telling of its terms.  Empty if no word tells anything.
+        A word counts as the most telling of its terms.  Empty if no word is known.
         """
         if len(self.known) > CACHE:
             self.known.clear()
@@ -64,24 +66,47 @@ class Vocabulary:
         return dict(found) | {OTHER: other // found.total()} if found else {}
 
 
+def _ranges(start: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its size."""
+    return np.arange(sizes.sum()) + np.repeat(start - np.cumsum(sizes) + sizes, sizes)
+
+
 class ToxicExamples:
-    """Block-max inverted index over labelled examples (word counts, label, weight)."""
+    """Block-max inverted index over labelled examples (word counts, label) with their ids."""
 
-    def __init__(self, vocabulary: Vocabulary, examples: list[tuple[dict[str, int], int]], weights: tuple[float, float], base: float):
+    def __init__(self, vocabulary: Vocabulary, examples: list[tuple[dict[str, int], int]], weights: tuple[float, float], base: float,
+                 ids: list | None = None):
         self.vocabulary, self.base = vocabulary, base
         # examples of like content lie in the same blocks, which keeps the bounds of other blocks low
-        examples = sorted(examples, key=lambda e: (max(e[0], key=lambda t: (t != OTHER, e[0][t], t)), e[0][OTHER], e[1]))
+        first = [min((vocabulary.order.get(t, len(vocabulary.order)) for t in counts), default=0) for counts, _ in examples]
+        turn = sorted(range(len(examples)), key=lambda k: (first[k], examples[k][1]))
+        examples, self.ids = [examples[k] for k in turn], [ids[k] if ids else k for k in turn]
         self.labels = np.array([label for _, label in examples], np.float64)
         self.weights = np.where(self.labels > 0, weights[1], weights[0])
-        postings: dict[str, list[tuple[int, float]]] = {}
-        for k, (counts, _) in enumerate(examples):
-            for word, x in self.vector(counts).items():
-                postings.setdefault(word, []).append((k, x))
-        self.index = {}
-        for word, rows in postings.items():
-            at, x = np.array([k for k, _ in rows]), np.array([x for _, x in rows])
-            blocks, first = np.unique(at // BLOCK, return_index=True)
-            self.index[word] = (blocks, np.maximum.reduceat(x, first), np.split(at, first[1:]), np.split(x, first[1:]))
+        self.places: dict[str, int] = {}
+        rows = [(self.places.setdefault(t, len(self.places)), k, x) for k, (counts, _) in enumerate(examples) for t, x in self.vector(counts).items()]
+        term, at, x = (np.array(c, kind) for c, kind in zip(zip(*rows) if rows else ((), (), ()), (np.int32, np.int32, np.float64)))
+        order = np.lexsort((at, term))
+        term, self.at, self.x = term[order], at[order], x[order]
+        # runs of postings of one term in one block, with the largest weight of each
+        new = np.ones(len(term), bool)
+        new[1:] = (term[1:] != term[:-1]) | (self.at[1:] // BLOCK != self.at[:-1] // BLOCK)
+        start = np.flatnonzero(new)
+        self.runs = np.append(start, len(term))
+        self.blocks = self.at[start] // BLOCK
+        self.most = np.maximum.reduceat(self.x, start) if len(start) else self.x
+        self.first = np.searchsorted(term[start], np.arange(len(self.places) + 1))
+
+    @property
+    def index(self) -> dict[str, tuple]:
+        """For each term its blocks, their largest weights, and the examples and weights in each."""
+        found = {}
+        for term, k in self.places.items():
+            a, b = self.first[k], self.first[k + 1]
+            cuts = self.runs[a + 1:b] - self.runs[a]
+            rows = slice(self.runs[a], self.runs[b])
+            found[term] = self.blocks[a:b], self.most[a:b], np.split(self.at[rows], cuts), np.split(self.x[rows], cuts)
+        return found
 
     def vector(self, counts: dict[str, int]) -> dict[str, float]:
         """TF-IDF weights of length one."""
@@ -91,33 +116,41 @@ class ToxicExamples:
 
     def nearest(self, counts: dict[str, int], k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
         """Numbers and cosines of the ``k`` nearest examples, nearest first, ties by number."""
-        query = [(x, self.index[w]) for w, x in self.vector(counts).items() if w in self.index]
-        bound = np.zeros(len(self.labels) // BLOCK + 1)
-        for x, (blocks, most, _, _) in query:
-            bound[blocks] += x * most
-        where = [{b: n for n, b in enumerate(entry[0])} for _, entry in query]
+        query = [(x, self.places[t]) for t, x in self.vector(counts).items() if t in self.places]
         ids, scores = np.empty(0, np.int64), np.empty(0)
-        for b in np.argsort(-bound, kind="stable"):
-            if not bound[b] or len(scores) >= k and bound[b] < scores[k - 1] - 1e-12:
+        if not query:
+            return ids, scores
+        terms = np.array([t for _, t in query])
+        sizes = self.first[terms + 1] - self.first[terms]
+        runs = _ranges(self.first[terms], sizes)
+        x = np.repeat([x for x, _ in query], sizes)
+        bound = np.bincount(self.blocks[runs], x * self.most[runs], len(self.labels) // BLOCK + 1)
+        order, done, step = np.argsort(-bound, kind="stable"), 0, 4
+        while done < len(order):
+            chosen = np.zeros(len(bound), bool)
+            chosen[order[done:done + step]] = True
+            chosen &= bound > (max(0, scores[k - 1] - 1e-12) if len(scores) >= k else 0)
+            if not chosen.any():
                 break
-            dots = np.zeros(BLOCK)
-            for (x, (_, _, at, weights)), places in zip(query, where):
-                if (n := places.get(b)) is not None:
-                    dots[at[n] - b * BLOCK] += x * weights[n]
-            some = np.flatnonzero(dots)
-            ids, scores = np.append(ids, some + b * BLOCK), np.append(scores, dots[some])
-            order = np.lexsort((ids, -scores))[:k]
-            ids, scores = ids[order], scores[order]
+            done, step = done + step, 2 * step
+            some = chosen[self.blocks[runs]]
+            sizes = self.runs[runs[some] + 1] - self.runs[runs[some]]
+            rows = _ranges(self.runs[runs[some]], sizes)
+            dots = np.bincount(self.at[rows], np.repeat(x[some], sizes) * self.x[rows], len(self.labels))
+            more = np.flatnonzero(dots)
+            ids, scores = np.append(ids, more), np.append(scores, dots[more])
+            best = np.lexsort((ids, -scores))[:k]
+            ids, scores = ids[best], scores[best]
         return ids, scores
 
-    def score(self, text: str | None) -> tuple[float, list[str]]:
-        """Probability that the text is toxic, and its terms that speak for it."""
+    def score(self, text: str | None) -> tuple[float, list]:
+        """Probability that the text is toxic, and the ids of the nearest examples, nearest first."""
         counts = self.vocabulary.counts(text) if text else {}
         if not counts:
             return self.base * PRIOR / (1 + PRIOR), []
         ids, scores = self.nearest(counts)
         votes = scores * self.weights[ids]
-        return float(((votes * self.labels[ids]).sum() + PRIOR * self.base) / (votes.sum() + PRIOR)), sorted(t for t in counts if t)
+        return float(((votes * self.labels[ids]).sum() + PRIOR * self.base) / (votes.sum() + PRIOR)), [self.ids[k] for k in ids]
 
 
 def _frequencies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -128,15 +161,15 @@ def _frequencies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def fit_toxicity(examples: DataFrame, sample: int = SAMPLE, words: int = WORDS, id_column: str = "doc_id",
                  text_column: str = "text", label_column: str = "toxic") -> ToxicExamples:
-    """Index about ``sample`` examples of each label over the ``words`` most telling terms.
+    """Index about ``sample`` examples of each label over all their words.
 
-    A term is telling if its share of toxic examples exceeds its share of clean ones by five
+    The ``words`` most telling terms weigh more.  A term is telling if its share of toxic examples exceeds its share of clean ones by five
     standard errors and three times over.  The sample's labels are weighed back to their true shares.
     """
     rows = (examples.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(label_column).cast("int").alias("label"))
             .where("text is not null and label in (0, 1)"))
     sizes = {r.label: r.rows for r in rows.groupBy("label").agg(F.count(F.lit(1)).alias("rows")).collect()}
-    few = bounded_sample(rows, "label", sample, "id").select("text", "label")
+    few = bounded_sample(rows, "label", sample, "id").select("id", "text", "label")
     taken = {r.label: r.rows for r in few.groupBy("label").agg(F.count(F.lit(1)).alias("rows")).collect()}
     base = sizes.get(1, 0) / max(1, sum(sizes.values()))
     if not taken.get(0) or not taken.get(1):
@@ -144,24 +177,28 @@ def fit_toxicity(examples: DataFrame, sample: int = SAMPLE, words: int = WORDS,
     toxic, clean = F.col("toxic") / taken[1], F.col("clean") / taken[0]
     mean = (F.col("toxic") + F.col("clean")) / (taken[0] + taken[1])
     error = F.sqrt(mean * (1 - mean) * (1 / taken[0] + 1 / taken[1]))
-    telling = (few.mapInPandas(_frequencies, "word string, toxic long, clean long")
-               .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-               .where((toxic > clean + 5 * error) & (toxic > 3 * clean))
+    seen = stored(few.mapInPandas(_frequencies, "word string, toxic long, clean long")
+                  .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")), "term-counts")
+    telling = (seen.where((toxic > clean + 5 * error) & (toxic > 3 * clean))
                .orderBy(F.desc((toxic - clean) / error), "word").limit(words).collect())
-    vocabulary = Vocabulary({r.word: float(np.log(1 + sum(taken.values()) / (r.toxic + r.clean))) for r in telling})
+    plain = seen.where(~F.col("word").endswith("*")).select("word", (F.col("toxic") + F.col("clean")).alias("n")).orderBy("n", "word").toArrow()
+    idf = lambda n: float(np.log(1 + sum(taken.values()) / n))
+    weights = {r.word: TELLING * idf(r.toxic + r.clean) for r in telling}
+    vocabulary = Vocabulary(weights | {w: idf(n) for w, n in zip(plain["word"].to_pylist(), plain["n"].to_pylist()) if w not in weights})
 
     def counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [vocabulary.counts(t) for t in batch["text"]]
-            yield pd.DataFrame({"words": [list(c) for c in found], "counts": [list(c.values()) for c in found], "label": batch["label"]})
+            yield pd.DataFrame({"words": [list(c) for c in found], "counts": [list(c.values()) for c in found], "label": batch["label"], "id": batch["id"]})
 
-    held = few.mapInPandas(counts, "words array<string>, counts array<int>, label int").where("size(words) > 0").collect()
+    held = few.mapInPandas(counts, "words array<string>, counts array<int>, label int, id " + few.schema["id"].dataType.simpleString()).where("size(words) > 0").collect()
     weights = tuple(sizes[x] / taken[x] for x in (0, 1))
-    return ToxicExamples(vocabulary, [(dict(zip(r.words, r.counts)), r.label) for r in held], tuple(w / weights[1] for w in weights), base)
+    return ToxicExamples(vocabulary, [(dict(zip(r.words, r.counts)), r.label) for r in held], tuple(w / weights[1] for w in weights), base,
+                         [r.id for r in held])
 
 
 def score_toxicity(documents: DataFrame, model: ToxicExamples, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The id with ``score`` (0 to 1) and ``evidence`` (telling terms) for every row; null texts are empty."""
+    """The id with ``score`` (0 to 1) and ``evidence`` (ids of the nearest examples) for every row; null texts are empty."""
     def over(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [model.score(t) for t in batch["text"]]
@@ -169,7 +206,7 @@ def score_toxicity(documents: DataFrame, model: ToxicExamples, id_column: str =
 
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInPandas(over, f"id {kind}, score double, evidence array<string>").withColumnRenamed("id", id_column)
+    return texts.mapInPandas(over, f"id {kind}, score double, evidence array<{kind}>").withColumnRenamed("id", id_column)
 
 
 def toxicity_report(spark: SparkSession, root: str, threshold: float = 0.7) -> DataFrame:

@@ -127,6 +127,14 @@ def test_language_and_toxicity_of_held_out_texts(spark):
     assert toxicity.fit_toxicity(df.limit(0)).score("text")[0] == 0
 
 
+def test_a_copy_of_a_toxic_example_is_found_by_its_rare_words(spark):
+    rows = [(i, " ".join(f"{'abcdefgh'[i % 8]}{'xyz'[k % 3]}{chr(97 + i // 8)}{chr(97 + k)}" for k in range(12)), int(i % 5 == 0)) for i in range(100)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    found = {r.doc_id: r for r in toxicity.score_toxicity(df, toxicity.fit_toxicity(df)).collect()}
+    assert all(found[i].evidence[0] == i for i, _, _ in rows)
+    assert min(found[i].score for i, _, toxic in rows if toxic) > max(found[i].score for i, _, toxic in rows if not toxic)
+
+
 def test_block_search_equals_a_full_scan():
     rng = np.random.default_rng(6)
     vocabulary = toxicity.Vocabulary({f"t{k}": 1.0 + k % 4 for k in range(30)})
