@@ -11,6 +11,7 @@ vote with their cosine as weight, and a small prior keeps scores of few or dista
 from __future__ import annotations
 
 import re
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from math import log, sqrt
@@ -84,8 +85,13 @@ class ToxicExamples:
         self.labels = np.array([label for _, label in examples], np.float64)
         self.weights = np.where(self.labels > 0, weights[1], weights[0])
         self.places: dict[str, int] = {}
-        rows = [(self.places.setdefault(t, len(self.places)), k, x) for k, (counts, _) in enumerate(examples) for t, x in self.vector(counts).items()]
-        term, at, x = (np.array(c, kind) for c, kind in zip(zip(*rows) if rows else ((), (), ()), (np.int32, np.int32, np.float64)))
+        term, at, x = array("i"), array("i"), array("d")
+        for k, (counts, _) in enumerate(examples):
+            for t, weight in self.vector(counts).items():
+                term.append(self.places.setdefault(t, len(self.places)))
+                at.append(k)
+                x.append(weight)
+        term, at, x = np.array(term, np.int32), np.array(at, np.int32), np.array(x, np.float64)
         order = np.lexsort((at, term))
         term, self.at, self.x = term[order], at[order], x[order]
         # runs of postings of one term in one block, with the largest weight of each
