@@ -38,12 +38,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 SMALL = 2_000_000
 
 
-def small(df: DataFrame) -> DataFrame:
-    """``df`` with a broadcast hint if it has few enough rows; larger tables are joined by a shuffle.
+def small(df: DataFrame, most: int = SMALL) -> DataFrame:
+    """``df`` with a broadcast hint if it has at most ``most`` rows; larger tables are joined by a shuffle.
 
     For tables of ids that meet whole texts, which then stay where they are read.
     """
-    return F.broadcast(df) if df.limit(SMALL + 1).count() <= SMALL else df
+    return F.broadcast(df) if df.limit(most + 1).count() <= most else df
 
 
 def tiles(members: DataFrame, key: str, weight: str, block: int) -> DataFrame:
