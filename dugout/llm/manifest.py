@@ -143,8 +143,8 @@ def merkle_manifest(leaves: DataFrame, group: str, order: str, leaf: str = "leaf
     the leaf up: for each level the hashes to the left and right, joined.  A table without rows stays so.
     One task holds the witnesses of ``3 ** levels`` leaves at a time.
     """
-    named = leaves.select(F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit("")).alias("tree"), F.col(order).alias("key"),
-                          F.col(leaf).alias("node"), F.struct(*leaves.columns).alias("row"))
+    named = stored(leaves.select(F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit("")).alias("tree"), F.col(order).alias("key"),
+                          F.col(leaf).alias("node"), F.struct(*leaves.columns).alias("row")), "leaves")
     own = _grown(_placed(named, ["key", "node"]), levels).select("tree", "row", "siblings", F.col("top").alias("subroot"))
     subroots = own.groupBy(F.col("tree").alias("name")).agg(F.min("subroot").alias("node")).withColumn("tree", F.lit(""))
     above = _grown(_placed(subroots, ["name"]), levels).select(F.col("name").alias("tree"), F.col("top").alias("root"), F.col("siblings").alias("_above"))
