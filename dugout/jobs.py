@@ -7,11 +7,16 @@ needed warehouse tables lazily through :class:`dugout.plans.warehouse.Warehouse`
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dugout.plans import analytics, boxscores, context, facts, gamelogs, pitches, schedule, situations
+from dugout.plans.update import update_tables
 from dugout.plans.warehouse import Warehouse
+from dugout.session import scratch_path
 
 
 def _wh(spark: SparkSession, root: str, materialize_shared: bool = False) -> Warehouse:
@@ -97,6 +102,17 @@ def player_dim(spark: SparkSession, root: str) -> DataFrame:
                  "draft_year int, mlb_debut_date date")
 
 
+def warehouse_update(spark: SparkSession, root: str, folder: str | None = None,
+                     first_load: dt.datetime = dt.datetime(2025, 7, 1)) -> DataFrame:
+    """Load what landed before ``first_load``, then bring the tables up to date with the rest.
+
+    Returns what the update changed, per table.  The tables stay under ``folder``, by default a new one under
+    the checkpoint folder; later runs of :func:`dugout.plans.update.update_tables` go on from there."""
+    folder = folder or scratch_path(spark, f"tables-{uuid.uuid4().hex}")
+    update_tables(spark, root, folder, until=first_load)
+    return update_tables(spark, root, folder)
+
+
 # ---------------------------------------------------------------- analytics
 
 def run_environment(spark: SparkSession, root: str) -> DataFrame:
