@@ -17,6 +17,7 @@ from dugout.plans import analytics, boxscores, context, facts, gamelogs, pitches
 from dugout.plans.update import update_tables
 from dugout.plans.warehouse import Warehouse
 from dugout.session import scratch_path
+from dugout.sources.landed import landed_path
 
 
 def _wh(spark: SparkSession, root: str, materialize_shared: bool = False) -> Warehouse:
@@ -703,17 +704,15 @@ def run_value_backfill(spark: SparkSession, root: str) -> DataFrame:
 
 # -------------------------------------------------------------------- live
 
-def _live_root(spark: SparkSession, root: str) -> str:
-    from dugout.sources.landed import landed_path
+def _live(spark: SparkSession, root: str, events: str) -> DataFrame:
+    """The merged table of one kind of live event, after all landed snapshots have been streamed into it."""
     from dugout.streaming import live
-    return live.run_live_ingest(spark, landed_path(root, "live_snapshots"))
+    return live.run_live_merge(spark, live.run_live_ingest(spark, landed_path(root, "live_snapshots")), events)
 
 
 def live_feed_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Staged live pitches from the streamed snapshot events."""
-    from dugout.streaming import live
-    events = live.read_events(spark, _live_root(spark, root), "pitch_events")
-    return _cast(live.live_pitches(events),
+    return _cast(_live(spark, root, "pitch_events"),
                  "game_pk bigint, at_bat_index int, pitch_number int, game_date date, inning int, "
                  "half_inning string, batter_id bigint, pitcher_id bigint, call_code string, "
                  "pitch_type string, start_speed double, zone int, is_whiff boolean, is_foul boolean, "
@@ -722,9 +721,7 @@ def live_feed_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def live_batted_balls(spark: SparkSession, root: str) -> DataFrame:
-    from dugout.streaming import live
-    events = live.read_events(spark, _live_root(spark, root), "batted_events")
-    return _cast(live.live_batted_balls(events),
+    return _cast(_live(spark, root, "batted_events"),
                  "game_pk bigint, at_bat_index int, batter_id bigint, batting_team_id int, "
                  "launch_speed double, launch_angle double, total_distance double, event_type string")
 
@@ -732,16 +729,13 @@ def live_batted_balls(spark: SparkSession, root: str) -> DataFrame:
 def live_context(spark: SparkSession, root: str) -> DataFrame:
     """Live batted balls with their place in the batter's exit-velocity history."""
     from dugout.streaming import live
-    balls = live.live_batted_balls(live.read_events(spark, _live_root(spark, root), "batted_events"))
-    return _cast(live.live_context(balls, _wh(spark, root).fact_batted_balls),
+    return _cast(live.live_context(_live(spark, root, "batted_events"), _wh(spark, root).fact_batted_balls),
                  "game_pk bigint, at_bat_index int, batter_id bigint, launch_speed double, history_count bigint, "
                  "history_max double, percentile double, caption string")
 
 
 def live_game_state(spark: SparkSession, root: str) -> DataFrame:
-    from dugout.streaming import live
-    headers = live.read_events(spark, _live_root(spark, root), "headers")
-    return _cast(live.live_game_state(headers),
+    return _cast(_live(spark, root, "headers"),
                  "game_pk bigint, home_team_id int, away_team_id int, status string, "
                  "last_ingested_at timestamp, is_active boolean")
 

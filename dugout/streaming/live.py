@@ -14,11 +14,12 @@ failure replaces its own output and the streaming checkpoint makes a restart
 resume after the last committed batch: replays and restarts never lose or
 double rows.
 
-The published tables are batch compactions of the event tables: per key each
-column takes its value from the earliest snapshot (``ingested_at``, then
-``snapshot_id``) in which it is non-NULL.  That rule is order-independent, so
-the result over all snapshots equals the batch result however the snapshots
-were split into micro-batches.
+The published tables are kept merged.  One more streaming query per table reads new events and
+aggregates them by key; its state holds, for each column, the value from the earliest snapshot
+(``ingested_at``, then ``snapshot_id``) in which it is non-NULL, and for a game the latest
+status.  Each trigger passes on only the keys that new events touched, and those are merged into the
+stored table.  The rules don't depend on the order of arrival, so the tables equal the batch result
+over all snapshots, and reading them costs no merge.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ from pyspark.sql import functions as F
 
 from dugout.functions.numeric import lenient_double, lenient_int
 from dugout.operators.dedup import first_non_null_by_key
+from dugout.operators.merge import merge_overwrite
+from dugout.operators.stored import BlockTable
 from dugout.session import checkpoint_dir
 from dugout.sources.documents import LIVE_SCHEMA, parse_payload
 
@@ -48,6 +51,8 @@ SNAPSHOT_ORDER = ("ingested_at", "snapshot_id")
 PITCH_KEY = ("game_pk", "at_bat_index", "pitch_number")
 PLAY_KEY = ("game_pk", "at_bat_index")
 EVENT_TABLES = ("pitch_events", "batted_events", "headers")
+#: Games in one block of a merged table.
+GAMES = 256
 
 
 def _in(c: Column, codes) -> Column:
@@ -263,6 +268,34 @@ def run_live_ingest(spark: SparkSession, source_path: str, root: str | None = No
     return root
 
 
+#: For each event table: the stored table made from it, the aggregation by key, and the key.
+MERGED = {
+    "pitch_events": ("live_pitches", live_pitches, PITCH_KEY),
+    "batted_events": ("live_batted_balls", live_batted_balls, PLAY_KEY),
+    "headers": ("live_game_state", live_game_state, ("game_pk",)),
+}
+
+
+def run_live_merge(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Merge the events of table ``name`` that are new into its stored table, and return that.
+
+    Like :func:`run_live_ingest` it ends when all that has landed is done, and goes on from there next time."""
+    stored, merged, keys = MERGED[name]
+    table = BlockTable(os.path.join(root, stored), keys, GAMES)
+    events = read_events(spark, root, name).drop("batch_id")
+    stream = spark.readStream.schema(events.schema).option("recursiveFileLookup", "true").parquet(os.path.join(root, name))
+
+    def keep(changed: DataFrame, batch_id: int) -> None:
+        table.merge(changed, merge_overwrite)
+
+    query = (merged(stream).writeStream.outputMode("update").foreachBatch(keep)
+             .option("checkpointLocation", os.path.join(root, "_merge", name))
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    rows = table.read(spark)
+    return merged(events.limit(0)) if rows is None else rows
+
+
 def read_events(spark: SparkSession, root: str, name: str) -> DataFrame:
     if name not in EVENT_TABLES:
         raise ValueError(f"unknown event table {name!r}")

@@ -41,17 +41,31 @@ def test_stream_in_many_batches_equals_batch_and_restart_changes_nothing(spark,
                 os.link(os.path.join(d, f), os.path.join(files_root, f"snap{i}.parquet"))
     state = str(tmp_path / "state")
     live.run_live_ingest(spark, files_root, state, max_files_per_trigger=1)
-    pitches = live.live_pitches(live.read_events(spark, state, "pitch_events"))
-    batted = live.live_batted_balls(live.read_events(spark, state, "batted_events"))
-    games = live.live_game_state(live.read_events(spark, state, "headers"))
-    want_p, want_b, want_g = _batch(spark, landed_path(odd_root, "live_snapshots"))
-    assert _same(pitches, want_p)
-    assert _same(batted, want_b)
-    assert _same(games, want_g)
+    want = dict(zip(live.MERGED, _batch(spark, landed_path(odd_root, "live_snapshots"))))
+    for name, rows in want.items():
+        assert _same(live.run_live_merge(spark, state, name), rows)
     # A restart over the same files processes nothing new and keeps the result.
+    stored = {p: p.stat().st_mtime_ns for p in (tmp_path / "state").glob("live_*/*/*.parquet")}
     live.run_live_ingest(spark, files_root, state, max_files_per_trigger=1)
-    assert _same(live.live_pitches(live.read_events(spark, state, "pitch_events")), want_p)
-    assert pitches.groupBy("game_pk", "at_bat_index", "pitch_number").count().where("count > 1").count() == 0
+    for name, rows in want.items():
+        assert _same(live.run_live_merge(spark, state, name), rows)
+    assert stored and stored == {p: p.stat().st_mtime_ns for p in (tmp_path / "state").glob("live_*/*/*.parquet")}
+
+
+def test_a_trigger_passes_on_only_the_games_that_changed(spark, tmp_path, monkeypatch):
+    # made-up headers of three games, then a late one and a correction
+    def land(batch, *rows):
+        (spark.createDataFrame(list(rows), "game_pk long, ingested_at string, snapshot_id long, is_malformed boolean, home_team_id int, away_team_id int, status string")
+         .withColumn("ingested_at", F.to_timestamp("ingested_at")).write.parquet(str(tmp_path / f"headers/batch_id={batch}")))
+
+    seen = []
+    merge = live.BlockTable.merge
+    monkeypatch.setattr(live.BlockTable, "merge", lambda self, rows, how: (seen.append(sorted(r.game_pk for r in rows.collect())), merge(self, rows, how))[1])
+    land(0, *[(g, "2025-05-01 10:00:00", g, False, 10, 20, "Live") for g in (1, 2, 3)])
+    live.run_live_merge(spark, str(tmp_path), "headers")
+    land(1, (2, "2025-05-01 11:00:00", 4, False, 10, 20, "Final"), (3, "2025-05-01 09:00:00", 5, False, 10, 20, "Preview"))
+    found = {r.game_pk: r.status for r in live.run_live_merge(spark, str(tmp_path), "headers").collect()}
+    assert [x for x in seen if x] == [[1, 2, 3], [2, 3]] and found == {1: "Live", 2: "Final", 3: "Live"}
 
 
 def test_malformed_snapshots_are_counted_not_fatal(spark, odd_root):
