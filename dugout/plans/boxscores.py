@@ -43,6 +43,7 @@ PITCHING_INT_KEYS = {
 }
 PITCHING_FLAG_KEYS = {"started": "gamesStarted", "complete_game": "completeGames",
                       "shutout": "shutouts", "finished": "gamesFinished"}
+PITCHING_RATE_KEYS = {"innings_pitched": "inningsPitched", "era": "era", "whip": "whip", "strike_pct": "strikePercentage"}
 
 BOXSCORE_BATTING_COLUMNS = [
     "game_pk", "team_id", "player_id", "player_name", "position", "side", "at_bats", "runs",
@@ -86,8 +87,7 @@ def raw_batting_lines(players: DataFrame) -> DataFrame:
 def raw_pitching_lines(players: DataFrame) -> DataFrame:
     """Raw pitching lines: players whose pitching object is non-empty; stats as text."""
     p = players.where(F.size("pitching") > 0)
-    keys = {**PITCHING_INT_KEYS, **PITCHING_FLAG_KEYS, "innings_pitched": "inningsPitched",
-            "era": "era", "whip": "whip", "strike_pct": "strikePercentage"}
+    keys = {**PITCHING_INT_KEYS, **PITCHING_FLAG_KEYS, **PITCHING_RATE_KEYS}
     return p.select(
         "load_id", "game_pk", "ingested_at", "source", "side", "team_id", "team_name",
         "player_key", "player_id", "full_name", "position",

@@ -148,10 +148,13 @@ STREAK_Z = 1.0
 
 
 def streak_indicator(player_games: DataFrame) -> DataFrame:
-    """Hot / cold / neutral per player-game from 10-game rates against season-to-date."""
+    """Hot / cold / neutral per player-game from 10-game rates against season-to-date.
+
+    A part of the plate appearances that a line lacks counts as none."""
     pg = player_games
     bat = pg.where(F.col("role") == "batter").withColumns({
-        "pa": F.col("ab") + F.col("walks") + F.col("hbp") + F.col("sf") + F.coalesce("sac_bunts", F.lit(0)),
+        "pa": sum((F.coalesce(c, F.lit(0)) for c in ("ab", "walks", "hbp", "sf", "sac_bunts")), F.lit(0)),
+        "obp_num": sum((F.coalesce(c, F.lit(0)) for c in ("hits", "walks", "hbp")), F.lit(0)),
         "tb": F.col("total_bases")})
     pit = pg.where(F.col("role") == "pitcher").groupBy("player_id", "game_pk", "game_date", "season").agg(
         F.sum("innings_pitched").alias("ip"), F.sum("earned_runs").alias("er"),
@@ -166,8 +169,7 @@ def streak_indicator(player_games: DataFrame) -> DataFrame:
     def rate(num, den, w):
         return ratio(F.sum(num).over(w), F.sum(den).over(w))
 
-    bat_obp_num = F.col("hits") + F.col("walks") + F.col("hbp")
-    b = bat.withColumn("obp_num", bat_obp_num).select(
+    b = bat.select(
         "player_id", "game_pk", F.lit("batter").alias("role"), "season",
         F.count(F.lit(1)).over(wsz).cast("int").alias("games_to_date"),
         z(rate("hits", "ab", w10), rate("hits", "ab", wsz),

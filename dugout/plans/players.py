@@ -33,14 +33,13 @@ def latest_people(people_docs: DataFrame) -> DataFrame:
 
 def player_dim(pitch_feed: DataFrame, people_docs: DataFrame, as_of: dt.date) -> DataFrame:
     """Every player seen pitching or batting, with biography where one was fetched."""
-    bio = latest_people(people_docs)
+    bio = latest_people(people_docs).withColumn("draft_year", F.coalesce("draft_year", F.lit(0)))
     p = observed_players(pitch_feed).join(bio, "player_id", "left")
     return p.select(
         "player_id", "full_name", "first_name", "last_name", "bats", "throws", "birth_date",
         completed_years(F.col("birth_date"), as_of).alias("age"),
         "height", "weight", "position_code",
-        F.when(F.col("player_id").isNotNull(), F.coalesce("draft_year", F.lit(0))).alias("draft_year"),
-        "mlb_debut_date", F.col("primary_position").alias("primary_position_abbr"),
+        "draft_year", "mlb_debut_date", F.col("primary_position").alias("primary_position_abbr"),
     )
 
 
@@ -78,7 +77,7 @@ SELECT o.player_id, p.full_name, p.first_name, p.last_name, p.bats, p.throws, p.
         - CASE WHEN month({ref}) < month(p.birth_date)
                     OR (month({ref}) = month(p.birth_date) AND day({ref}) < day(p.birth_date))
                THEN 1 ELSE 0 END)::INT AS age,
-       p.height, p.weight, p.position_code, coalesce(p.draft_year, 0) AS draft_year, p.mlb_debut_date
+       p.height, p.weight, p.position_code, CASE WHEN p.player_id IS NOT NULL THEN coalesce(p.draft_year, 0) END AS draft_year, p.mlb_debut_date
 FROM ({OBSERVED_PLAYERS_SQL}) o LEFT JOIN people p ON p.player_id = o.player_id
 """
 

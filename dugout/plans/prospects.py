@@ -143,7 +143,9 @@ def unresolved_rankings(landed_csv: DataFrame, crosswalk: DataFrame, prospects:
 
 
 def org_depth(player_games: DataFrame, rankings: DataFrame) -> DataFrame:
-    """Monthly minor-league depth per (parent org, season, month, level)."""
+    """Monthly minor-league depth per (parent org, season, month, level).
+
+    Each ranking of a player counts in the mean future value, so one ranked by two sources weighs twice."""
     pg = player_games.where(F.col("parent_org_id").isNotNull()).withColumn(
         "month_start", F.trunc("game_date", "month"))
     keys = ["parent_org_id", "season", "month_start", "level"]
@@ -164,10 +166,8 @@ def org_depth(player_games: DataFrame, rankings: DataFrame) -> DataFrame:
         F.sum(F.when(is_p, F.col("earned_runs"))).alias("_er"),
         F.sum(F.when(is_p, F.col("innings_pitched"))).alias("_ip"))
     ranked = rankings.select("player_id", "season", "future_value")
-    at_level = (pg.select("player_id", *keys).distinct()
-                .join(ranked.groupBy("player_id", "season").agg(F.avg("future_value").alias("future_value")),
-                      ["player_id", "season"])
-                .groupBy(*keys).agg(F.count(F.lit(1)).alias("ranked_at_level"),
+    at_level = (pg.select("player_id", *keys).distinct().join(ranked, ["player_id", "season"])
+                .groupBy(*keys).agg(F.count_distinct("player_id").alias("ranked_at_level"),
                                     F.avg("future_value").alias("avg_future_value")))
     org_players = pg.select("parent_org_id", "season", "player_id").distinct()
     in_org = org_players.join(ranked, ["player_id", "season"]).groupBy("parent_org_id", "season").agg(

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dugout.functions.numeric import RATE_PLACEHOLDERS, count_where
+from dugout.plans.boxscores import BATTING_KEYS, BATTING_RATE_KEYS, PITCHING_FLAG_KEYS, PITCHING_INT_KEYS, PITCHING_RATE_KEYS
 
 RAW_PITCH_KEY = ("game_pk", "at_bat_number", "pitch_number")
 # Physical ranges of raw pitch measures (inclusive); a value outside is a violation.
@@ -73,22 +74,10 @@ def statcast_quality_report(pitch_feed: DataFrame) -> DataFrame:
                        .alias("share"))
 
 
-# Raw boxscore statistics checked as unsigned integers, by table and column.
-INTEGER_STAT_COLUMNS = {
-    "batting": ("at_bats", "runs", "hits", "doubles", "triples", "home_runs", "rbi", "walks",
-                "intentional_walks", "strikeouts", "hit_by_pitch", "stolen_bases", "caught_stealing",
-                "sac_flies", "sac_bunts", "left_on_base", "errors"),
-    "pitching": ("hits", "runs", "earned_runs", "walks", "strikeouts", "home_runs", "pitches",
-                 "batters_faced", "outs", "wins", "losses", "saves", "blown_saves", "holds",
-                 "hit_batsmen", "pickoffs", "save_opportunities", "balks", "wild_pitches", "strikes",
-                 "balls", "inherited_runners", "inherited_runners_scored", "started", "complete_game",
-                 "shutout", "finished"),
-}
-# Raw boxscore statistics checked as unsigned decimals (placeholders allowed).
-RATE_STAT_COLUMNS = {
-    "batting": ("avg", "stolen_base_pct"),
-    "pitching": ("innings_pitched", "era", "whip", "strike_pct"),
-}
+# Raw boxscore statistics checked as unsigned integers, by table: column and key in the payload.
+INTEGER_STATS = {"batting": {**BATTING_KEYS, "errors": "errors"}, "pitching": {**PITCHING_INT_KEYS, **PITCHING_FLAG_KEYS}}
+# Those checked as unsigned decimals (placeholders allowed).
+RATE_STATS = {"batting": BATTING_RATE_KEYS, "pitching": PITCHING_RATE_KEYS}
 UNSIGNED_INTEGER = r"^[0-9]+$"
 UNSIGNED_DECIMAL = r"^([0-9]+(\.[0-9]+)?|\.[0-9]+)$"
 MIN_PITCHERS_PER_GAME = 2
@@ -98,10 +87,8 @@ def _stat_cells(raw_batting: DataFrame, raw_pitching: DataFrame) -> DataFrame:
     """Long form of every raw statistic text: (column, value, game_pk, player_id, is_rate)."""
     parts = []
     for table, raw in (("batting", raw_batting), ("pitching", raw_pitching)):
-        cells = [F.struct(F.lit(f"{table}.{c}").alias("column"), F.col(f"{c}_text").alias("value"),
-                          F.lit(False).alias("is_rate")) for c in INTEGER_STAT_COLUMNS[table]]
-        cells += [F.struct(F.lit(f"{table}.{c}").alias("column"), F.col(f"{c}_text").alias("value"),
-                           F.lit(True).alias("is_rate")) for c in RATE_STAT_COLUMNS[table]]
+        cells = [F.struct(F.lit(f"{table}.{key}").alias("column"), F.col(f"{c}_text").alias("value"), F.lit(is_rate).alias("is_rate"))
+                 for is_rate, stats in ((False, INTEGER_STATS), (True, RATE_STATS)) for c, key in stats[table].items()]
         parts.append(raw.select("game_pk", "player_id", F.explode(F.array(*cells)).alias("s"))
                      .select(F.col("s.column").alias("column"), F.col("s.value").alias("value"),
                              "game_pk", "player_id", F.col("s.is_rate").alias("is_rate")))
@@ -138,7 +125,7 @@ def numeric_text_violations(raw_batting: DataFrame, raw_pitching: DataFrame,
 def boxscore_quality_report(raw_batting: DataFrame, raw_pitching: DataFrame) -> DataFrame:
     """Violation counts per (check, column) over raw batting and pitching lines.
 
-    Statistic columns are named ``<table>.<stat>``; whole-row checks use ``*``
+    Statistic columns are named ``<table>.<key in the payload>``; whole-row checks use ``*``
     and add up both tables."""
     key = ["player_id", "team_id", "game_pk"]
 

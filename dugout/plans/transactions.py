@@ -139,7 +139,9 @@ WITH docs AS (
         SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY ingested_at, request_id, pos) AS rn
         FROM typed WHERE player_id IS NOT NULL AND transaction_id IS NOT NULL) WHERE rn = 1
 ), flagged AS (
-    SELECT *, coalesce(description, '') AS d, coalesce(type_code = 'SC', false) AS sc FROM first
+    SELECT *, coalesce(description, '') AS d, coalesce(type_code = 'SC', false) AS sc,
+           string_split(CASE WHEN d LIKE '%.' THEN d[:-2] ELSE d END, '.') AS sentences
+    FROM first
 )
 SELECT transaction_id, player_id, from_team_id, to_team_id, txn_date, effective_date, resolution_date,
        type_code, description,
@@ -149,7 +151,8 @@ SELECT transaction_id, player_id, from_team_id, to_team_id, txn_date, effective_
        CASE WHEN regexp_matches(d, '(?i)60-day') THEN 60 WHEN regexp_matches(d, '(?i)15-day') THEN 15
             WHEN regexp_matches(d, '(?i)10-day') THEN 10 WHEN regexp_matches(d, '(?i)7-day') THEN 7 END AS il_days,
        CASE WHEN sc AND regexp_matches(d, '(?i)placed .* on the .* injured list')
-            THEN nullif(trim(regexp_extract(d, '\\.[ ]+([A-Z][^.]+)\\.?$', 1)), '') END AS injury
+                  AND len(sentences) > 1 AND sentences[-1] LIKE ' %' AND trim(sentences[-1])[1] BETWEEN 'A' AND 'Z'
+            THEN trim(sentences[-1]) END AS injury
 FROM flagged
 """
 
