@@ -54,22 +54,29 @@ def pitch_class(description) -> Column:
             .otherwise("others"))
 
 
+# Result flags: the column each one looks at and the values that set it.
+FLAGS = {
+    "is_whiff": ("description", WHIFF_DESCRIPTIONS),
+    "is_swing": ("description", WHIFF_DESCRIPTIONS + IN_PLAY_DESCRIPTIONS + FOUL_DESCRIPTIONS + BUNT_STRIKE_DESCRIPTIONS),
+    "is_called_strike": ("description", CALLED_STRIKE_DESCRIPTIONS),
+    "is_ball": ("description", BALL_DESCRIPTIONS),
+    "is_bip": ("description", IN_PLAY_DESCRIPTIONS),
+    "is_foul": ("description", FOUL_DESCRIPTIONS),
+    "is_walk": ("events", WALK_EVENTS),
+    "is_strikeout": ("events", STRIKEOUT_EVENTS),
+    "is_homerun": ("events", HOME_RUN_EVENTS),
+}
+
+
+def pitch_flag(name: str, description="description", events="events") -> Column:
+    """One of the boolean result flags, never NULL."""
+    source, values = FLAGS[name]
+    return _in(F.lower(col(description if source == "description" else events)), values)
+
+
 def pitch_flags(description, events) -> dict[str, Column]:
     """The nine boolean result flags, never NULL."""
-    d = F.lower(col(description))
-    e = F.lower(col(events))
-    return {
-        "is_whiff": _in(d, WHIFF_DESCRIPTIONS),
-        "is_swing": _in(d, WHIFF_DESCRIPTIONS + IN_PLAY_DESCRIPTIONS + FOUL_DESCRIPTIONS
-                        + BUNT_STRIKE_DESCRIPTIONS),
-        "is_called_strike": _in(d, CALLED_STRIKE_DESCRIPTIONS),
-        "is_ball": _in(d, BALL_DESCRIPTIONS),
-        "is_bip": _in(d, IN_PLAY_DESCRIPTIONS),
-        "is_foul": _in(d, FOUL_DESCRIPTIONS),
-        "is_walk": _in(e, WALK_EVENTS),
-        "is_strikeout": _in(e, STRIKEOUT_EVENTS),
-        "is_homerun": _in(e, HOME_RUN_EVENTS),
-    }
+    return {name: pitch_flag(name, description, events) for name in FLAGS}
 
 
 def outs_on_event(events) -> Column:

@@ -761,9 +761,11 @@ def extract_manifest(spark: SparkSession, root: str) -> DataFrame:
     return pitches.extract_manifest(_wh(spark, root).pitch_feed)
 
 
-def staging_conformance_report(spark: SparkSession, root: str) -> DataFrame:
-    """Bound, rule and NULL violations that pitch staging corrects or rejects."""
-    return pitches.conformance_report(_wh(spark, root).pitch_feed)
+def staging_conformance_report(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Stage the landed pitches into ``path`` and report rows in and out and what staging changed.
+
+    The counts are gathered while the staged table is written, by default to a new folder under the checkpoint folder."""
+    return pitches.conformance_report(_wh(spark, root).pitch_feed, path or scratch_path(spark, f"staged-pitches-{uuid.uuid4().hex}"))
 
 
 def pitch_null_rates(spark: SparkSession, root: str) -> DataFrame:

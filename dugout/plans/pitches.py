@@ -8,31 +8,21 @@ numbering within a game, the pitch-to-PA join) needs clustering on a superset of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from dataclasses import replace
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from dugout.functions.numeric import between_or_null, nan_to_null
-from dugout.functions.pitch import outs_on_event, pitch_class, pitch_flags
+from dugout.functions.numeric import between_or_null
+from dugout.functions.pitch import FLAGS, outs_on_event, pitch_class, pitch_flag, pitch_flags
+from dugout.operators import conform
+from dugout.operators.conform import Derived, Field, Layout, Rule, conform_table, derive_columns
 from dugout.operators.dedup import first_non_null_by_key
 
 PITCH_KEY = ("game_pk", "game_counter", "pitch_number")
 ARRIVAL = ("extract_file", "file_row")
 
-# Inclusive physical bounds for staged pitches; a value outside becomes NULL.
-PITCH_BOUNDS = {
-    "release_speed": (20, 108),
-    "effective_speed": (60, 110),
-    "release_spin_rate": (500, 3500),
-    "spin_axis": (0, 360),
-    "pfx_x": (-5, 5),
-    "pfx_z": (-4.5, 4.5),
-    "plate_x": (-3, 3),
-    "plate_z": (0, 7),
-    "zone": (1, 14),
-    "balls": (0, 3),
-    "strikes": (0, 2),
-}
-
 # Inclusive bounds for contact measures of staged batted balls.
 BATTED_BALL_BOUNDS = {"launch_speed": (0, 130), "launch_angle": (-90, 90)}
 
@@ -51,57 +41,67 @@ STAGED_PITCH_COLUMNS = [
 ]
 
 
-def strike_zone_violation(top: str = "sz_top", bot: str = "sz_bot"):
-    """True when the zone edges are inverted, outside plausible ranges or of
-    implausible height (NULL edges are no violation)."""
-    t, b = F.col(top), F.col(bot)
-    inverted = b > t
-    absolute = (~t.between(*SZ_TOP_RANGE)) | (~b.between(*SZ_BOT_RANGE))
-    height = ~(t - b).between(*SZ_HEIGHT_RANGE)
-    return F.coalesce(inverted | absolute | height, F.lit(False))
-
-
-def effective_speed_violation(eff: str = "effective_speed", rel: str = "release_speed"):
-    return F.coalesce(F.abs(F.col(eff) - F.col(rel)) > EFFECTIVE_SPEED_MAX_GAP, F.lit(False))
-
-
-def conform_pitch_rows(pitch_feed: DataFrame) -> DataFrame:
-    """Row-level conformance of landed pitches: rename, NaN to NULL, bounds, zone
-    and effective-speed rules.  Rows stay; only values are nulled."""
-    df = pitch_feed.withColumnRenamed("at_bat_number", "game_counter")
-    doubles = [f.name for f in df.schema.fields if f.dataType.typeName() == "double"]
-    df = df.withColumns({c: nan_to_null(c) for c in doubles})
-    df = df.withColumn("game_counter", F.col("game_counter").cast("bigint"))
-    df = df.withColumns({c: between_or_null(c, lo, hi) for c, (lo, hi) in PITCH_BOUNDS.items()})
-    bad_zone = strike_zone_violation()
-    df = df.withColumns({
-        "sz_top": F.when(~bad_zone, F.col("sz_top")),
-        "sz_bot": F.when(~bad_zone, F.col("sz_bot")),
-    })
-    return df.withColumn("effective_speed",
-                         F.when(~effective_speed_violation(), F.col("effective_speed")))
+def _between(value: Column, limits: tuple[float, float]) -> Column:
+    return value.between(*limits)
+
+
+# Staged pitches: landed names, physical bounds and what values must have to do with each other.
+PITCH_LAYOUT = Layout(
+    key=PITCH_KEY,
+    fields=(
+        Field("game_pk", "bigint", required=True),
+        Field("game_counter", "bigint", source="at_bat_number", required=True),
+        Field("pitch_number", "int", required=True),
+        Field("pitcher", "bigint", required=True),
+        Field("batter", "bigint", required=True),
+        Field("game_date", "string", required=True),
+        Field("release_speed", "double", bounds=(20, 108)),
+        Field("effective_speed", "double", bounds=(60, 110)),
+        Field("release_spin_rate", "double", bounds=(500, 3500)),
+        Field("spin_axis", "double", bounds=(0, 360)),
+        Field("pfx_x", "double", bounds=(-5, 5)),
+        Field("pfx_z", "double", bounds=(-4.5, 4.5)),
+        Field("plate_x", "double", bounds=(-3, 3)),
+        Field("plate_z", "double", bounds=(0, 7)),
+        Field("sz_top", "double"),
+        Field("sz_bot", "double"),
+        Field("zone", "int", bounds=(1, 14)),
+        Field("balls", "int", bounds=(0, 3)),
+        Field("strikes", "int", bounds=(0, 2)),
+    ),
+    rules=(
+        Rule(("sz_top", "sz_bot"), {
+            "strike_zone_inverted": lambda v: v("sz_bot") > v("sz_top"),
+            "strike_zone_absolute": lambda v: ~_between(v("sz_top"), SZ_TOP_RANGE) | ~_between(v("sz_bot"), SZ_BOT_RANGE),
+            "strike_zone_height": lambda v: ~_between(v("sz_top") - v("sz_bot"), SZ_HEIGHT_RANGE)}),
+        Rule(("effective_speed",), {
+            "effective_speed_gap": lambda v: F.abs(v("effective_speed") - v("release_speed")) > EFFECTIVE_SPEED_MAX_GAP}),
+    ))
+
+# Columns made from a pitch after its arrivals have been merged.
+PITCH_DERIVED = (
+    Derived("game_date", ("game_date",), lambda: F.try_to_date(F.col("game_date"), "yyyy-MM-dd")),
+    Derived("pitch_result", ("description",), lambda: pitch_class("description")),
+    *(Derived(name, (source,), partial(pitch_flag, name)) for name, (source, _) in FLAGS.items()),
+)
 
 
-def staged_pitches(pitch_feed: DataFrame) -> DataFrame:
+def staged_pitches(pitch_feed: DataFrame, seen: Observation | None = None) -> DataFrame:
     """One row per (game_pk, game_counter, pitch_number).
 
     For a repeated key the earliest arrival (extract file, then row) supplies
     each column and later arrivals only fill its NULLs.  Adds ``pitch_result``,
     the nine result flags and ``game_date`` as a date.  A NULL key part raises.
+    ``seen`` counts what conforming changes.
     """
-    rows = conform_pitch_rows(pitch_feed)
+    rows = conform_table(pitch_feed, PITCH_LAYOUT, seen)
     null_key = F.col("game_pk").isNull() | F.col("game_counter").isNull() | F.col("pitch_number").isNull()
     rows = rows.withColumn("game_pk", F.when(null_key, F.raise_error(F.lit("pitch row with a NULL key")))
                            .otherwise(F.col("game_pk")))
     rows = rows.repartition("game_pk")
     value_cols = [c for c in rows.columns if c not in PITCH_KEY and c not in ARRIVAL]
     merged = first_non_null_by_key(rows, PITCH_KEY, ARRIVAL, value_cols)
-    flags = pitch_flags("description", "events")
-    return merged.withColumns({
-        "game_date": F.try_to_date(F.col("game_date"), "yyyy-MM-dd"),
-        "pitch_result": pitch_class("description"),
-        **flags,
-    })
+    return derive_columns(merged, PITCH_DERIVED)
 
 
 def staged_batted_balls(staged: DataFrame, *kept: str) -> DataFrame:
@@ -152,8 +152,8 @@ def at_bats(staged: DataFrame) -> DataFrame:
         F.coalesce(F.greatest(score_change, F.lit(0)), F.lit(0)).cast("int").alias("rbi"),
         outs_on_event("f.events").cast("int").alias("outs"),
         F.coalesce(F.lower(F.col("f.description")) == "hit_into_play", F.lit(False)).alias("is_bip"),
-        pitch_flags("f.description", "f.events")["is_walk"].alias("is_walk"),
-        pitch_flags("f.description", "f.events")["is_strikeout"].alias("is_strikeout"),
+        pitch_flag("is_walk", events="f.events").alias("is_walk"),
+        pitch_flag("is_strikeout", events="f.events").alias("is_strikeout"),
         F.col("f.description").alias("last_description"),
         F.col("f.pitch_type").alias("last_pitch_type"),
         F.col("f.stand").alias("last_stand"),
@@ -364,35 +364,6 @@ def extract_manifest(pitch_feed: DataFrame) -> DataFrame:
              F.sha2(F.lit(layout), 256).alias("schema_hash"))
 
 
-# Columns every landed pitch row must carry.
-REQUIRED_PITCH_COLUMNS = ("game_pk", "at_bat_number", "pitch_number", "pitcher", "batter", "game_date")
-
-
-def conformance_report(pitch_feed: DataFrame) -> DataFrame:
-    """Counts of what staging changes or rejects, one row per (check, column):
-    values nulled by bounds, rows whose zone or effective speed the rules null,
-    and NULLs in required columns.  One aggregation pass over the landed rows."""
-    doubles = {f.name for f in pitch_feed.schema.fields if f.dataType.typeName() == "double"}
-
-    def value(c):
-        return nan_to_null(c) if c in doubles else F.col(c)
-
-    t, b = value("sz_top"), value("sz_bot")
-    zone_checks = {
-        "inverted": b > t,
-        "absolute": (~t.between(*SZ_TOP_RANGE)) | (~b.between(*SZ_BOT_RANGE)),
-        "height": ~(t - b).between(*SZ_HEIGHT_RANGE),
-    }
-    eff = between_or_null(value("effective_speed"), *PITCH_BOUNDS["effective_speed"])
-    rel = between_or_null(value("release_speed"), *PITCH_BOUNDS["release_speed"])
-    checks = [("bound", c, value(c).isNotNull() & ~value(c).between(lo, hi))
-              for c, (lo, hi) in PITCH_BOUNDS.items()]
-    checks += [(f"strike_zone_{k}", "sz_top,sz_bot", v) for k, v in zone_checks.items()]
-    checks += [("effective_speed_gap", "effective_speed", F.abs(eff - rel) > EFFECTIVE_SPEED_MAX_GAP)]
-    checks += [("null", c, F.col(c).isNull()) for c in REQUIRED_PITCH_COLUMNS]
-    counts = pitch_feed.agg(*[F.count_if(F.coalesce(cond, F.lit(False))).alias(f"_{i}")
-                              for i, (_, _, cond) in enumerate(checks)])
-    return counts.select(F.explode(F.array(*[
-        F.struct(F.lit(kind).alias("check"), F.lit(col_name).alias("column"),
-                 F.col(f"_{i}").cast("bigint").alias("violations"))
-        for i, (kind, col_name, _) in enumerate(checks)])).alias("r")).select("r.*")
+def conformance_report(pitch_feed: DataFrame, path: str) -> DataFrame:
+    """Write the staged pitches to ``path`` and return counts of what staging changed or found missing."""
+    return conform.conformance_report(pitch_feed, replace(PITCH_LAYOUT, derived=PITCH_DERIVED), lambda seen: staged_pitches(pitch_feed, seen), path)

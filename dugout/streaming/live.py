@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dugout.functions.numeric import lenient_double, lenient_int
+from dugout.operators.conform import Derived, Field, Layout, conform_table
 from dugout.operators.dedup import first_non_null_by_key
 from dugout.operators.merge import merge_overwrite
 from dugout.operators.stored import BlockTable
@@ -59,6 +60,38 @@ def _in(c: Column, codes) -> Column:
     return F.coalesce(c.isin(*codes), F.lit(False))
 
 
+def _if_final(name: str) -> Derived:
+    return Derived(name, (name, "is_final"), lambda: F.when(F.col("is_final"), F.col(name)))
+
+
+def _called(name: str, codes: tuple[str, ...]) -> Derived:
+    return Derived(name, ("call_code",), lambda: _in(F.col("call_code"), codes))
+
+
+# Live pitches: where each column stands in a play (``pl``) and its pitch event (``e``).
+LIVE_PITCH_LAYOUT = Layout(
+    key=PITCH_KEY,
+    fields=(
+        Field("inning", "int", "pl.about.inning"),
+        Field("half_inning", "string", "pl.about.halfInning"),
+        Field("batter_id", "bigint", "pl.matchup.batter.id"),
+        Field("pitcher_id", "bigint", "pl.matchup.pitcher.id"),
+        Field("call_code", "string", "e.details.call.code"),
+        Field("pitch_type", "string", "e.details.type.code"),
+        Field("start_speed", "double", "e.pitchData.startSpeed"),
+        Field("zone", "int", "e.pitchData.zone"),
+        Field("launch_speed", "double", "e.hitData.launchSpeed"),
+        Field("launch_angle", "double", "e.hitData.launchAngle"),
+        Field("event_type", "string", "pl.result.eventType"),
+    ),
+    derived=(
+        _called("is_whiff", WHIFF_CODES), _called("is_foul", FOUL_CODES), _called("is_in_play", IN_PLAY_CODES),
+        _called("is_swing", SWING_CODES), _called("is_called_strike", CALLED_STRIKE_CODES),
+        # the outcome of a play belongs to its last pitch
+        *map(_if_final, ("launch_speed", "launch_angle", "event_type")),
+    ))
+
+
 def parse_snapshots(snapshots: DataFrame) -> DataFrame:
     """Snapshots with the parsed feed in ``doc`` and ``is_malformed``."""
     return parse_payload(snapshots, LIVE_SCHEMA)
@@ -82,31 +115,11 @@ def pitch_events(parsed: DataFrame) -> DataFrame:
     """Pitch events of completed plays, numbered from 1 after dropping non-pitch events."""
     plays = completed_plays(parsed).withColumn(
         "pitches", F.filter("pl.playEvents", lambda e: F.coalesce(e["isPitch"], F.lit(False))))
-    ev = plays.select("snapshot_id", "game_pk", "game_date", "ingested_at", "at_bat_index", "pl",
-                      F.size("pitches").alias("n"),
-                      F.posexplode("pitches").alias("pos", "e"))
-    final = (F.col("pos") + 1) == F.col("n")
-    code = F.col("e.details.call.code")
-    return ev.select(
-        "game_pk", "at_bat_index", (F.col("pos") + 1).cast("int").alias("pitch_number"),
-        *SNAPSHOT_ORDER, "game_date",
-        lenient_int("pl.about.inning").alias("inning"),
-        F.col("pl.about.halfInning").alias("half_inning"),
-        lenient_int("pl.matchup.batter.id", "bigint").alias("batter_id"),
-        lenient_int("pl.matchup.pitcher.id", "bigint").alias("pitcher_id"),
-        code.alias("call_code"),
-        F.col("e.details.type.code").alias("pitch_type"),
-        lenient_double("e.pitchData.startSpeed").alias("start_speed"),
-        lenient_int("e.pitchData.zone").alias("zone"),
-        _in(code, WHIFF_CODES).alias("is_whiff"),
-        _in(code, FOUL_CODES).alias("is_foul"),
-        _in(code, IN_PLAY_CODES).alias("is_in_play"),
-        _in(code, SWING_CODES).alias("is_swing"),
-        _in(code, CALLED_STRIKE_CODES).alias("is_called_strike"),
-        F.when(final, lenient_double("e.hitData.launchSpeed")).alias("launch_speed"),
-        F.when(final, lenient_double("e.hitData.launchAngle")).alias("launch_angle"),
-        F.when(final, F.col("pl.result.eventType")).alias("event_type"),
-    )
+    events = plays.select(*SNAPSHOT_ORDER, "game_pk", "game_date", "at_bat_index", "pl", F.size("pitches").alias("n"),
+                          F.posexplode("pitches").alias("pos", "e"))
+    numbered = events.withColumn("pitch_number", (F.col("pos") + 1).cast("int"))
+    return conform_table(numbered.withColumn("is_final", F.col("pitch_number") == F.col("n")), LIVE_PITCH_LAYOUT).select(
+        *PITCH_KEY, *SNAPSHOT_ORDER, *[c for c in LIVE_PITCH_COLUMNS if c not in PITCH_KEY])
 
 
 def batted_events(parsed: DataFrame) -> DataFrame:
