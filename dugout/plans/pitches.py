@@ -19,6 +19,7 @@ from dugout.functions.pitch import FLAGS, outs_on_event, pitch_class, pitch_flag
 from dugout.operators import conform
 from dugout.operators.conform import Derived, Field, Layout, Rule, conform_table, derive_columns
 from dugout.operators.dedup import first_non_null_by_key
+from dugout.sources.extracts import layout_hash
 
 PITCH_KEY = ("game_pk", "game_counter", "pitch_number")
 ARRIVAL = ("extract_file", "file_row")
@@ -350,18 +351,15 @@ SELECT *, {_PITCH_FLAGS_SQL} FROM merged
 
 def extract_manifest(pitch_feed: DataFrame) -> DataFrame:
     """One manifest row per landed extract: game-date range, row count and a
-    SHA-256 of the extract's ``name:type`` column list.
-
-    Landed extracts share one table, so the column list is the table's; the
-    hash changes when an extract arrives with a different layout."""
-    layout = ",".join(f"{f.name}:{f.dataType.simpleString()}" for f in pitch_feed.schema.fields)
-    return pitch_feed.groupBy("extract_file").agg(
-        F.min("game_date").alias("start_date"),
-        F.max("game_date").alias("end_date"),
-        F.count(F.lit(1)).alias("row_count"),
-    ).select("extract_file", F.try_to_date("start_date", "yyyy-MM-dd").alias("start_date"),
-             F.try_to_date("end_date", "yyyy-MM-dd").alias("end_date"), "row_count",
-             F.sha2(F.lit(layout), 256).alias("schema_hash"))
+    SHA-256 of the ``name:type`` list of the columns that it has values for.
+
+    Landed extracts share one table, so a column that a download lacked is NULL in all of its rows."""
+    columns = [f for f in pitch_feed.schema.fields if f.name not in ARRIVAL]
+    held = pitch_feed.groupBy("extract_file").agg(
+        F.min("game_date").alias("start_date"), F.max("game_date").alias("end_date"), F.count(F.lit(1)).alias("row_count"),
+        F.array_compact(F.array(*[F.when(F.count(f.name) > 0, F.lit(f"{f.name}:{f.dataType.simpleString()}")) for f in columns])).alias("columns"))
+    return held.select("extract_file", F.try_to_date("start_date", "yyyy-MM-dd").alias("start_date"),
+                       F.try_to_date("end_date", "yyyy-MM-dd").alias("end_date"), "row_count", layout_hash("columns").alias("schema_hash"))
 
 
 def conformance_report(pitch_feed: DataFrame, path: str) -> DataFrame:
