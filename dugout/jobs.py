@@ -13,7 +13,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dugout.plans import analytics, boxscores, context, facts, gamelogs, pitches, schedule, situations
+from dugout.operators.stored import aside
+from dugout.plans import analytics, boxscores, context, facts, gamelogs, pitches, projections, schedule, situations
 from dugout.plans.update import update_tables
 from dugout.plans.warehouse import Warehouse
 from dugout.session import scratch_path
@@ -360,6 +361,22 @@ def dk_pitcher_scores(spark: SparkSession, root: str) -> DataFrame:
                  "shutout boolean, no_hitter boolean, points double")
 
 
+def projection_backtest(spark: SparkSession, root: str, folder: str | None = None, start: dt.date = dt.date(2025, 1, 1)) -> DataFrame:
+    """Project fantasy points for every day from ``start`` on and set them against what happened.
+
+    Writes ``projections`` and ``model_runs`` under ``folder``, by default a new one under the checkpoint folder."""
+    wh = _wh(spark, root)
+    points = projections.daily_points(gamelogs.dk_batter_scores(wh.mlb_batting, wh.dim_game), "dk_batter").unionByName(
+        projections.daily_points(gamelogs.dk_pitcher_scores(wh.mlb_pitching, wh.dim_game), "dk_pitcher"))
+    folder = folder or scratch_path(spark, f"projections-{uuid.uuid4().hex}")
+    found, run = projections.backtest(aside(points), start)
+    found.write.parquet(f"{folder}/projections")
+    run.write.mode("append").parquet(f"{folder}/model_runs")
+    return _cast(spark.read.parquet(f"{folder}/projections"),
+                 "player_id bigint, target_date date, metric string, predicted_value double, p10 double, p90 double, "
+                 "actual_value double, error double, within_p10_p90 boolean")
+
+
 def espn_batter_scores(spark: SparkSession, root: str) -> DataFrame:
     wh = _wh(spark, root)
     return _cast(gamelogs.espn_batter_scores(wh.mlb_batting, wh.dim_game),
