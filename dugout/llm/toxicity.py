@@ -13,7 +13,7 @@ from __future__ import annotations
 import re
 from array import array
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from math import log, sqrt
 
 import numpy as np
@@ -72,22 +72,35 @@ def _ranges(start: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) + np.repeat(start - np.cumsum(sizes) + sizes, sizes)
 
 
+class PackedExamples(Sequence):
+    """Word counts and labels of examples, kept as numbers and unpacked one at a time."""
+
+    def __init__(self, names: list[str], terms: list[np.ndarray], counts: list[np.ndarray], labels: list[int]):
+        self.names, self.terms, self.counts, self.labels = [*names, OTHER], terms, counts, labels
+
+    def __len__(self) -> int:
+        return len(self.labels)
+
+    def __getitem__(self, k: int) -> tuple[dict[str, int], int]:
+        return dict(zip(map(self.names.__getitem__, self.terms[k].tolist()), self.counts[k].tolist())), self.labels[k]
+
+
 class ToxicExamples:
     """Block-max inverted index over labelled examples (word counts, label) with their ids."""
 
-    def __init__(self, vocabulary: Vocabulary, examples: list[tuple[dict[str, int], int]], weights: tuple[float, float], base: float,
+    def __init__(self, vocabulary: Vocabulary, examples: Sequence[tuple[dict[str, int], int]], weights: tuple[float, float], base: float,
                  ids: list | None = None):
         self.vocabulary, self.base = vocabulary, base
         # examples of like content lie in the same blocks, which keeps the bounds of other blocks low
-        first = [min((vocabulary.order.get(t, len(vocabulary.order)) for t in counts), default=0) for counts, _ in examples]
-        turn = sorted(range(len(examples)), key=lambda k: (first[k], examples[k][1]))
-        examples, self.ids = [examples[k] for k in turn], [ids[k] if ids else k for k in turn]
-        self.labels = np.array([label for _, label in examples], np.float64)
+        first = [(min((vocabulary.order.get(t, len(vocabulary.order)) for t in counts), default=0), label) for counts, label in examples]
+        turn = sorted(range(len(examples)), key=first.__getitem__)
+        self.ids = [ids[k] if ids else k for k in turn]
+        self.labels = np.array([first[k][1] for k in turn], np.float64)
         self.weights = np.where(self.labels > 0, weights[1], weights[0])
         self.places: dict[str, int] = {}
         term, at, x = array("i"), array("i"), array("d")
-        for k, (counts, _) in enumerate(examples):
-            for t, weight in self.vector(counts).items():
+        for k, example in enumerate(turn):
+            for t, weight in self.vector(examples[example][0]).items():
                 term.append(self.places.setdefault(t, len(self.places)))
                 at.append(k)
                 x.append(weight)
@@ -195,11 +208,13 @@ def fit_toxicity(examples: DataFrame, sample: int = SAMPLE, words: int = WORDS,
     def counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [vocabulary.counts(t) for t in batch["text"]]
-            yield pd.DataFrame({"words": [list(c) for c in found], "counts": [list(c.values()) for c in found], "label": batch["label"], "id": batch["id"]})
+            terms = [np.array([vocabulary.order.get(t, len(vocabulary.order)) for t in c], np.int32).tobytes() for c in found]
+            yield pd.DataFrame({"terms": terms, "counts": [np.array([*c.values()], np.int32).tobytes() for c in found], "label": batch["label"], "id": batch["id"]})
 
-    held = few.mapInPandas(counts, "words array<string>, counts array<int>, label int, id " + few.schema["id"].dataType.simpleString()).where("size(words) > 0").collect()
+    held = few.mapInPandas(counts, "terms binary, counts binary, label int, id " + few.schema["id"].dataType.simpleString()).where("length(terms) > 0").collect()
     weights = tuple(sizes[x] / taken[x] for x in (0, 1))
-    return ToxicExamples(vocabulary, [(dict(zip(r.words, r.counts)), r.label) for r in held], tuple(w / weights[1] for w in weights), base,
+    packed = PackedExamples([*vocabulary.idf], *([np.frombuffer(r[c], np.int32) for r in held] for c in ("terms", "counts")), [r.label for r in held])
+    return ToxicExamples(vocabulary, packed, tuple(w / weights[1] for w in weights), base,
                          [r.id for r in held])
 
 

@@ -104,15 +104,14 @@ def edit_distance(one, other):
     return row[-1]
 
 
-@pytest.mark.parametrize("long,block", [(200, 2000), (20, 2000), (200, 7)])
-def test_all_lines_within_the_threshold_are_found(spark, monkeypatch, long, block):
-    monkeypatch.setattr(line_dedup, "LONG", long)
+@pytest.mark.parametrize("block", [2000, 7])
+def test_all_lines_within_the_threshold_are_found(spark, monkeypatch, block):
     monkeypatch.setattr(line_dedup, "KEY_BLOCK", block)
     rng = random.Random(8)
     word = lambda: f"w{int(rng.paretovariate(0.4)) % 3000}"
     lines = []
     for _ in range(90):
-        base = [word() for _ in range(rng.choice([5, 6, 9, 10, 14, 15, 20, 31, 60]))]
+        base = [word() for _ in range(rng.choice([5, 6, 9, 10, 14, 15, 20, 31, 60, 300]))]
         lines.append(base)
         for _ in range(2):  # as many edits as the threshold allows, or one more
             copy = list(base)
