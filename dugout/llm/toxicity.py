@@ -14,6 +14,7 @@ import re
 from array import array
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from functools import cached_property
 from math import log, sqrt
 
 import numpy as np
@@ -27,6 +28,10 @@ from dugout.llm.labelled import bounded_sample, held_out
 #: Examples of each label that the index holds, about, and words it covers at most.
 SAMPLE, WORDS = 5000, 5000
 NEIGHBOURS, BLOCK = 15, 64
+#: A term is frequent if more than one in so many examples has it.
+OFTEN = 16
+#: Texts that are scored at a time.
+TEXTS = 64
 #: Votes of weight 1 that the share of toxic texts counts for.
 PRIOR = 0.5
 #: Beginnings of words that count as terms, in characters, and words whose terms a worker keeps at most.
@@ -127,6 +132,18 @@ class ToxicExamples:
             found[term] = self.blocks[a:b], self.most[a:b], np.split(self.at[rows], cuts), np.split(self.x[rows], cuts)
         return found
 
+    @cached_property
+    def frequent(self) -> tuple[np.ndarray, np.ndarray]:
+        """Terms that many examples have, as rows of a full table: the row of each term, or -1, and the weights.
+
+        Their postings would reach most blocks, so adding up whole rows costs less."""
+        term = np.repeat(np.arange(len(self.places)), np.diff(self.runs[self.first]))
+        many = np.bincount(term, minlength=len(self.places)) > len(self.labels) / OFTEN
+        row = np.where(many, np.cumsum(many) - 1, -1)
+        table, held = np.zeros((int(many.sum()), len(self.labels))), many[term]
+        table[row[term[held]], self.at[held]] = self.x[held]
+        return row, table
+
     def vector(self, counts: dict[str, int]) -> dict[str, float]:
         """TF-IDF weights of length one."""
         raw = {t: (1 + log(n)) * self.vocabulary.idf[t] if t else 2 * log(1 + n) for t, n in counts.items()}
@@ -135,15 +152,31 @@ class ToxicExamples:
 
     def nearest(self, counts: dict[str, int], k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
         """Numbers and cosines of the ``k`` nearest examples, nearest first, ties by number."""
-        query = [(x, self.places[t]) for t, x in self.vector(counts).items() if t in self.places]
+        return next(self.nearest_each([counts], k))
+
+    def nearest_each(self, texts: list[dict[str, int]], k: int = NEIGHBOURS) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """:meth:`nearest` for each text; the frequent terms of all are added up at once."""
+        row, table = self.frequent
+        queries, full = [], np.zeros((len(texts), len(table)))
+        for text, counts in zip(full, texts):
+            query = [(x, self.places[t]) for t, x in self.vector(counts).items() if t in self.places]
+            weights, terms = np.array([x for x, _ in query]), np.array([t for _, t in query], np.int64)
+            often = row[terms] >= 0
+            text[row[terms[often]]] = weights[often]
+            queries.append((weights[~often], terms[~often]))
+        for query, known in zip(queries, full @ table):
+            yield self._best(*query, known, k)
+
+    def _best(self, weights: np.ndarray, terms: np.ndarray, known: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Search the blocks for the best sums of ``known`` scores and those of further terms."""
         ids, scores = np.empty(0, np.int64), np.empty(0)
-        if not query:
+        if not len(known):
             return ids, scores
-        terms = np.array([t for _, t in query])
         sizes = self.first[terms + 1] - self.first[terms]
         runs = _ranges(self.first[terms], sizes)
-        x = np.repeat([x for x, _ in query], sizes)
-        bound = np.bincount(self.blocks[runs], x * self.most[runs], len(self.labels) // BLOCK + 1)
+        x = np.repeat(weights, sizes)
+        block = np.arange(len(self.labels)) // BLOCK
+        bound = np.bincount(self.blocks[runs], x * self.most[runs], block[-1] + 1) + np.maximum.reduceat(known, np.arange(0, len(known), BLOCK))
         order, done, step = np.argsort(-bound, kind="stable"), 0, 4
         while done < len(order):
             chosen = np.zeros(len(bound), bool)
@@ -151,12 +184,13 @@ class ToxicExamples:
             chosen &= bound > (max(0, scores[k - 1] - 1e-12) if len(scores) >= k else 0)
             if not chosen.any():
                 break
-            done, step = done + step, 2 * step
+            done, step = done + step, len(order)
             some = chosen[self.blocks[runs]]
             sizes = self.runs[runs[some] + 1] - self.runs[runs[some]]
             rows = _ranges(self.runs[runs[some]], sizes)
-            dots = np.bincount(self.at[rows], np.repeat(x[some], sizes) * self.x[rows], len(self.labels))
-            more = np.flatnonzero(dots)
+            dots = np.bincount(self.at[rows], np.repeat(x[some], sizes) * self.x[rows], len(self.labels)) + known * chosen[block]
+            more = np.flatnonzero(dots > (np.partition(dots, -k - 1)[-k - 1] - 1e-12 if len(dots) > k and dots.any() else 0))
+            more = more[dots[more] > 0]
             ids, scores = np.append(ids, more), np.append(scores, dots[more])
             best = np.lexsort((ids, -scores))[:k]
             ids, scores = ids[best], scores[best]
@@ -164,12 +198,14 @@ class ToxicExamples:
 
     def score(self, text: str | None) -> tuple[float, list]:
         """Probability that the text is toxic, and the ids of the nearest examples, nearest first."""
-        counts = self.vocabulary.counts(text) if text else {}
-        if not counts:
-            return self.base * PRIOR / (1 + PRIOR), []
-        ids, scores = self.nearest(counts)
-        votes = scores * self.weights[ids]
-        return float(((votes * self.labels[ids]).sum() + PRIOR * self.base) / (votes.sum() + PRIOR)), [self.ids[k] for k in ids]
+        return next(self.score_each([text]))
+
+    def score_each(self, texts: list[str | None]) -> Iterator[tuple[float, list]]:
+        counts = [self.vocabulary.counts(text) if text else {} for text in texts]
+        for known, (ids, scores) in zip(counts, self.nearest_each(counts)):
+            votes = scores * self.weights[ids]
+            score = self.base * PRIOR / (1 + PRIOR) if not known else ((votes * self.labels[ids]).sum() + PRIOR * self.base) / (votes.sum() + PRIOR)
+            yield float(score), [self.ids[k] for k in ids]
 
 
 def _frequencies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -222,7 +258,8 @@ def score_toxicity(documents: DataFrame, model: ToxicExamples, id_column: str =
     """The id with ``score`` (0 to 1) and ``evidence`` (ids of the nearest examples) for every row; null texts are empty."""
     def over(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [model.score(t) for t in batch["text"]]
+            texts = batch["text"].tolist()
+            found = [x for k in range(0, len(texts), TEXTS) for x in model.score_each(texts[k:k + TEXTS])]
             yield pd.DataFrame({"id": batch["id"], "score": [x for x, _ in found], "evidence": [x for _, x in found]})
 
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
