@@ -62,3 +62,13 @@ def test_weather_wind_and_umpire_from_info(spark):
     assert (w.temperature, w.condition, w.is_dome) == (73, "Roof Closed", True)
     assert (w.wind_speed, w.wind_direction, w.wind_category) == (0, "Out To CF", "out")
     assert boxscores.umpires(first).collect()[0].hp_umpire == "J"
+
+
+def test_boxscores_are_sorted_as_text_to_find_the_first(spark):
+    # Made-up documents: the earliest can't be parsed, so the next one counts.
+    docs = spark.createDataFrame([(k, 1, dt.datetime(2025, 5, k), "feed", text) for k, text in ((1, "{broken"), (2, '{"info": []}'), (3, "{}"))],
+                                 "load_id long, game_pk long, ingested_at timestamp, source string, payload string")
+    first = boxscores.first_boxscores(docs)
+    assert [(r.load_id, r.doc.info, r.is_malformed) for r in first.collect()] == [(2, [], False)]
+    plan = first._jdf.queryExecution().optimizedPlan().toString()
+    assert "doc#" in plan and "doc#" not in plan[plan.index("Window ["):]
