@@ -125,6 +125,22 @@ def test_all_lines_within_the_threshold_are_found(spark, monkeypatch, block):
     assert len(expected) > 80 and {r.doc_id for r in line_dedup.repeated_lines(df).collect()} == expected
 
 
+def test_unlike_long_lines_are_told_apart_without_edit_distances(monkeypatch):
+    """Long lines of one language share many words; edit distances of all pairs would take the square of the lines."""
+    draw = np.random.default_rng(5)
+    lines = [(2000 * draw.random(300) ** 3).astype(np.uint16) for _ in range(60)]
+    for i in range(20):  # copies with a fifth of the words replaced, which must still be found
+        copy = lines[i].copy()
+        copy[draw.choice(300, 60, replace=False)] = draw.integers(3000, 4000, 60)
+        lines.append(copy)
+    compared, within = [], line_dedup.within
+    monkeypatch.setattr(line_dedup, "DISTANCE", 64)
+    monkeypatch.setattr(line_dedup, "within", lambda *pair: compared.append(pair) or within(*pair))
+    found = line_dedup._similar(0.8)({"id": np.arange(80), "words": np.array([x.tobytes() for x in lines], object)})
+    assert sorted(zip(*(x.tolist() for x in found))) == [(60 + i, i) for i in range(20)]
+    assert len(compared) < 100
+
+
 def test_vectors_link_as_by_brute_force(spark):
     rng = np.random.default_rng(4)
     bases = rng.standard_normal((8, 24))
