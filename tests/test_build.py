@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dugout import jobs
-from dugout.plans.build import stored_warehouse
+from dugout.plans.build import sized_in_memory, stored_warehouse
 
 
 def test_build_can_be_opened_and_has_late_run_values(spark, small_root, tmp_path):
@@ -17,3 +17,17 @@ def test_build_can_be_opened_and_has_late_run_values(spark, small_root, tmp_path
     both = facts.join(late, ["game_pk", "game_counter", "pitch_number"])
     assert both.count() == facts.count()
     assert both.where("not (delta_run_exp <=> late)").count() == 0
+
+
+def test_tables_with_small_files_are_not_sent_whole_during_a_build(spark, tmp_path):
+    path, limit = str(tmp_path / "rows"), "spark.sql.autoBroadcastJoinThreshold"
+    spark.range(20_000).write.parquet(path)
+    size, before = sum(p.stat().st_size for p in (tmp_path / "rows").glob("*.parquet")), spark.conf.get(limit)
+    plan = lambda: spark.read.parquet(path).join(spark.read.parquet(path), "id")._jdf.queryExecution().executedPlan().toString()
+    spark.conf.set(limit, str(2 * size))
+    try:
+        with sized_in_memory(spark):
+            assert "BroadcastHashJoin" not in plan()
+        assert "BroadcastHashJoin" in plan()
+    finally:
+        spark.conf.set(limit, before)
