@@ -25,14 +25,18 @@ from dugout.llm.groups import stored
 CACHE = 500_000
 #: Parts of the pieces of each length that are ranked apart.
 PARTS = 256
+#: Words that are tokenised in one text.
+JOINED = 64
 _UNSAFE = re.compile(r"\s\s")
+_PLAIN = re.compile(r" ?\S+")
 
 
 class WordTokenizer:
     """Token ids of whole texts as little-endian unsigned 32-bit integers, with a cache of words.
 
-    Byte-level tokenizers split a text before every space that follows other characters, so a
-    text is the sequence of its space-led words.  Texts with white space in a row are not cut.
+    Byte-level tokenizers split a text before every space that follows other characters, and around
+    single line breaks, so a text is the sequence of its space-led words and line breaks.  Texts with
+    white space in a row are not cut.
     """
 
     def __init__(self, path: str):
@@ -40,17 +44,31 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer, self.words = Tokenizer.from_file(path), {}
+        self.line_break = self.encode(["\n"])[0]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(x.ids, "<u4").tobytes() for x in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
 
+    def encode_words(self, words: list[str]) -> dict[str, bytes]:
+        """Token ids of each word.  Many are tokenised as the lines of one text, which costs far less than one at a time."""
+        plain = [w for w in words if _PLAIN.fullmatch(w)] if len(self.line_break) == 4 else []
+        groups = [plain[k:k + JOINED] for k in range(0, len(plain), JOINED)]
+        found = {}
+        for group, ids in zip(groups, self.encode(["\n".join(g) for g in groups])):
+            breaks = (4 * np.flatnonzero(np.frombuffer(ids, "<u4") == np.frombuffer(self.line_break, "<u4"))).tolist()
+            if len(breaks) == len(group) - 1:
+                found.update(zip(group, [ids[a:b] for a, b in zip([0, *(x + 4 for x in breaks)], [*breaks, len(ids)])]))
+        rest = [w for w in words if w not in found]
+        found.update(zip(rest, self.encode(rest)))
+        return found
+
     def __call__(self, texts: list[str]) -> list[bytes]:
-        cut = [[t] if _UNSAFE.search(t) or "\0" in t else t.replace(" ", "\0 ").split("\0") for t in texts]
+        cut = [[t] if _UNSAFE.search(t) or "\0" in t else t.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0") for t in texts]
         whole = {words[0] for words in cut if len(words) == 1}
         if len(self.words) > CACHE:
             self.words.clear()
         new = [w for w in set().union(*cut) if w not in self.words]
-        self.words.update(zip(new, self.encode(new)))
+        self.words.update(self.encode_words(new))
         ids = [b"".join(map(self.words.__getitem__, words)) for words in cut]
         for text in whole:
             del self.words[text]

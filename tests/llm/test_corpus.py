@@ -166,3 +166,12 @@ def test_unlabelled_documents_with_letters_stay(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     kept = corpus_pipeline.keep_known_languages(spark, docs, "")
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 2]
+
+
+def test_unseen_words_are_tokenised_together(monkeypatch):
+    """Words tokenised one at a time took most of the time; the texts are made up for the test."""
+    tokenizer, sizes = packing.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")), []
+    texts = [" ".join(f"word{k}x," for k in range(640)), "line one.\nIt's line two", " <|endoftext|> a\tb \n c", "", " ", "a \x85b"]
+    expected, encode = tokenizer.encode(texts), tokenizer.encode
+    monkeypatch.setattr(tokenizer, "encode", lambda some: sizes.append(len(some)) or encode(some))
+    assert tokenizer(texts) == expected and sum(sizes) < 40

@@ -152,3 +152,12 @@ def test_vectors_link_as_by_brute_force(spark):
     found = vector_duplicates.near_duplicate_vectors(df).collect()
     assert {r.vec_id: r.component_id for r in found} == components([r[0] for r in rows], links)
     assert {r.vec_id: r.n_links for r in found} == {r[0]: sum(r[0] in pair for pair in links) for r in rows}
+
+
+def test_words_of_lines_are_stored_once(spark, monkeypatch):
+    """Storing them again for every copy took more room than the texts themselves."""
+    tables = []
+    monkeypatch.setattr(line_dedup, "stored", lambda df, name: tables.append(df.columns) or groups.stored(df, name))
+    texts = [(i, f"a line of six words {i % 2}\nthese words stand in every text") for i in range(4)]
+    found = line_dedup.repeated_lines(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert len(found) == 6 and sum("words" in columns for columns in tables) == 1
