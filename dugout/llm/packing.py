@@ -21,12 +21,12 @@ from pyspark.sql import functions as F
 
 from dugout.llm.groups import stored
 
-#: Distinct words whose token ids a worker keeps at most.
-CACHE = 500_000
+#: Distinct words after which a worker lets go of the token ids of those that it has not met since the last time.
+CACHE = 250_000
 #: Parts of the pieces of each length that are ranked apart.
 PARTS = 256
-#: Words that are tokenised in one text.
-JOINED = 64
+#: Words that are tokenised in one text, and texts that are tokenised at once.
+JOINED, AT_ONCE = 64, 64
 _UNSAFE = re.compile(r"\s\s")
 _PLAIN = re.compile(r" ?\S+")
 
@@ -43,15 +43,17 @@ class WordTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.words = Tokenizer.from_file(path), {}
+        self.tokenizer, self.words, self.earlier = Tokenizer.from_file(path), {}, {}
         self.line_break = self.encode(["\n"])[0]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(x.ids, "<u4").tobytes() for x in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        """Token ids of each text.  A few texts at a time, because the tokenizer's own results take many times their room."""
+        return [np.array(x.ids, "<u4").tobytes() for k in range(0, len(texts), AT_ONCE)
+                for x in self.tokenizer.encode_batch_fast(texts[k:k + AT_ONCE], add_special_tokens=False)]
 
     def encode_words(self, words: list[str]) -> dict[str, bytes]:
         """Token ids of each word.  Many are tokenised as the lines of one text, which costs far less than one at a time."""
-        plain = [w for w in words if _PLAIN.fullmatch(w)] if len(self.line_break) == 4 else []
+        plain = [*filter(_PLAIN.fullmatch, words)] if len(self.line_break) == 4 else []
         groups = [plain[k:k + JOINED] for k in range(0, len(plain), JOINED)]
         found = {}
         for group, ids in zip(groups, self.encode(["\n".join(g) for g in groups])):
@@ -66,9 +68,10 @@ class WordTokenizer:
         cut = [[t] if _UNSAFE.search(t) or "\0" in t else t.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0") for t in texts]
         whole = {words[0] for words in cut if len(words) == 1}
         if len(self.words) > CACHE:
-            self.words.clear()
-        new = [w for w in set().union(*cut) if w not in self.words]
-        self.words.update(self.encode_words(new))
+            self.words, self.earlier = {}, self.words
+        new = set().union(*cut).difference(self.words)
+        self.words.update((w, self.earlier[w]) for w in new.intersection(self.earlier))
+        self.words.update(self.encode_words([*new.difference(self.earlier)]))
         ids = [b"".join(map(self.words.__getitem__, words)) for words in cut]
         for text in whole:
             del self.words[text]

@@ -168,6 +168,17 @@ def test_unlabelled_documents_with_letters_stay(spark):
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 2]
 
 
+def test_words_in_use_are_tokenised_once(monkeypatch):
+    tokenizer, asked = packing.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")), []
+    encode_words = tokenizer.encode_words
+    monkeypatch.setattr(packing, "CACHE", 3)
+    monkeypatch.setattr(tokenizer, "encode_words", lambda words: asked.extend(words) or encode_words(words))
+    for k in range(20):
+        text = f"always here new{k}"
+        assert tokenizer([text]) == [np.array(tokenizer.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()]
+    assert asked.count(" here") == 1
+
+
 def test_unseen_words_are_tokenised_together(monkeypatch):
     """Words tokenised one at a time took most of the time; the texts are made up for the test."""
     tokenizer, sizes = packing.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")), []
