@@ -109,9 +109,15 @@ class ToxicExamples:
                 term.append(self.places.setdefault(t, len(self.places)))
                 at.append(k)
                 x.append(weight)
-        term, at, x = np.array(term, np.int32), np.array(at, np.int32), np.array(x, np.float64)
-        order = np.lexsort((at, term))
-        term, self.at, self.x = term[order], at[order], x[order]
+        # views of the arrays, each let go once it is in order: the postings take most of the room
+        term, at, x = map(np.asarray, (term, at, x))
+        order = np.argsort(term, kind="stable").astype(np.int32)  # examples were added in order
+        self.x = x[order]
+        del x
+        self.at = at[order]
+        del at
+        term = term[order]
+        del order
         # runs of postings of one term in one block, with the largest weight of each
         new = np.ones(len(term), bool)
         new[1:] = (term[1:] != term[:-1]) | (self.at[1:] // BLOCK != self.at[:-1] // BLOCK)
