@@ -141,6 +141,25 @@ def test_unlike_long_lines_are_told_apart_without_edit_distances(monkeypatch):
     assert len(compared) < 100
 
 
+def test_lines_that_are_joined_already_give_no_further_links():
+    """Near copies meet under many keys; a link for every line and key would make far more links than lines."""
+    line = np.arange(100, dtype=np.uint16)
+    lines = [np.where(line == i, 5000, line).astype(np.uint16) for i in range(50)]
+    rows = {"id": np.arange(50), "component": np.array([0] * 40 + [40] * 10), "words": np.array([x.tobytes() for x in lines], object)}
+    assert [x.tolist() for x in line_dedup._similar(0.8)(rows)] == [[40], [0]]
+    assert line_dedup._similar(0.8)(rows | {"component": np.zeros(50, int)}) is None
+
+
+def test_crowded_keys_link_as_one_group(spark, monkeypatch):
+    """Near copies in several blocks of a crowded key still end in one group."""
+    monkeypatch.setattr(line_dedup, "CROWDED", 8)
+    monkeypatch.setattr(line_dedup, "BUCKET_BLOCK", 200)
+    texts = [(i, " ".join(f"w{k}" if k != i % 20 else f"own{i}" for k in range(20))) for i in range(60)]  # made up for the test
+    texts.append((99, " ".join(f"other{k}" for k in range(20))))
+    found = line_dedup.repeated_lines(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert sorted(r.doc_id for r in found) == list(range(1, 60))
+
+
 def test_vectors_link_as_by_brute_force(spark):
     rng = np.random.default_rng(4)
     bases = rng.standard_normal((8, 24))
